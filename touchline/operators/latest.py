@@ -33,7 +33,7 @@ def newest_capture(df: DataFrame, capture_col: str = "captured_at", distinct: bo
     The newest capture value is a one-row aggregate, so broadcasting it is bounded.
     """
     newest = df.agg(F.max(capture_col).alias(capture_col))
-    out = df.join(F.broadcast(newest), capture_col, "left_semi")
+    out = df.join(F.broadcast(newest), capture_col, "left_semi").select(*df.columns)
     return out.distinct() if distinct else out
 
 
@@ -49,4 +49,4 @@ def nth_newest_capture(df: DataFrame, n: int, capture_col: str = "captured_at")
                 .withColumn("__rank", F.row_number().over(Window.orderBy(F.col(capture_col).desc())))
                 .filter(F.col("__rank") == n)
                 .select(capture_col))
-    return df.join(F.broadcast(captures), capture_col, "left_semi")
+    return df.join(F.broadcast(captures), capture_col, "left_semi").select(*df.columns)

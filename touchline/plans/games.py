@@ -232,3 +232,46 @@ def game_detail(spark: SparkSession, tables_dir: str, game_id: str | None = None
             .join(first_plays, "game_id", "left")
             .join(possession, "game_id", "left")
             .join(spot, "game_id", "left"))
+
+
+HISTORY_COLUMNS = ["season", "game_type", "week", "gameday", "gametime", "away_team", "away_score", "home_team",
+                   "home_score", "location", "stadium"]
+
+
+def capture_history(snapshots: DataFrame, capture_col: str = "captured_at") -> DataFrame:
+    """Versioned game history (type-2 slowly changing rows) from successive captures.
+
+    A game's value at a capture is its set of distinct rows there.  A version starts where
+    the value is present and differs from the previous capture's value (absence counts as
+    a value) and ends at the next capture, if any, whose value differs.  Each game is
+    ordered over the few captures it appears in, so no game x capture grid is built:
+    a gap in capture ranks is the absence."""
+    cols = [c for c in snapshots.columns if c != capture_col and c != "game_id"]
+    captures = (snapshots.select(capture_col).distinct()
+                .withColumn("__r", F.row_number().over(Window.orderBy(capture_col))))
+    rows = snapshots.select("game_id", capture_col, *cols).distinct()
+    from touchline.operators.changes import row_digest
+    sig = (rows.withColumn("__d", row_digest(cols))
+           .groupBy("game_id", capture_col).agg(F.array_sort(F.collect_list("__d")).alias("__sig"))
+           .join(captures, capture_col))
+    w = Window.partitionBy("game_id").orderBy("__r")
+    marked = (sig.withColumn("__pr", F.lag("__r").over(w)).withColumn("__ps", F.lag("__sig").over(w))
+              .withColumn("__nr", F.lead("__r").over(w)).withColumn("__ns", F.lead("__sig").over(w)))
+    starts = (F.col("__pr").isNull() | (F.col("__pr") != F.col("__r") - 1) | (F.col("__ps") != F.col("__sig")))
+    ends = (F.col("__nr").isNull() | (F.col("__nr") != F.col("__r") + 1) | (F.col("__ns") != F.col("__sig")))
+    marked = marked.withColumn("__start", starts).withColumn("__end", ends)
+    marked = marked.withColumn("__version", F.sum(F.col("__start").cast("int")).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    versions = (marked.groupBy("game_id", "__version")
+                .agg(F.min("__r").alias("__from_r"), F.max("__r").alias("__to_r")))
+    cap_from = captures.select(F.col("__r").alias("__from_r"), F.col(capture_col).alias("valid_from"))
+    cap_to = captures.select((F.col("__r") - 1).alias("__to_r"), F.col(capture_col).alias("valid_to"))
+    spans = versions.join(cap_from, "__from_r").join(cap_to, "__to_r", "left")
+    value_rows = rows.withColumnRenamed(capture_col, "valid_from")
+    out = spans.join(value_rows, ["game_id", "valid_from"])
+    return out.select("game_id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), *cols)
+
+
+def schedule_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versioned history of the games file with validity ranges across its captures."""
+    return capture_history(RawTables(spark, tables_dir).schedule_snapshots)

@@ -264,3 +264,62 @@ def player_detail(spark: SparkSession, tables_dir: str, player_id: str | None =
         "rank", "label", "value"))).alias("career_totals"))
     return (base.join(prof, "player_id", "left").join(hist, "player_id", "left").join(log, "player_id", "left")
             .join(seasons, "player_id", "left").join(career, "player_id", "left"))
+
+
+def stints_for_weeks(player_weeks: DataFrame, rosters: DataFrame) -> DataFrame:
+    """Every weekly row with each roster stint valid in that week (or one row with NULL).
+
+    An equi-join on (player_id, season) with the week range as a join condition; the
+    candidates per key are a player's stints of one season, a handful at most."""
+    w = player_weeks.select("player_id", "season", "week", "recent_team")
+    r = rosters.select(F.col("player_id").alias("r_player_id"), F.col("season").alias("r_season"),
+                       F.col("team").alias("roster_team"), "first_week", "last_week")
+    cond = ((w["player_id"] == r["r_player_id"]) & (w["season"] == r["r_season"])
+            & (r["first_week"] <= w["week"]) & (w["week"] <= r["last_week"]))
+    j = w.join(r, cond, "left")
+    return j.select("player_id", "season", "week", "recent_team", "roster_team",
+                    (F.col("roster_team") == F.col("recent_team")).alias("matches"))
+
+
+def roster_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly player rows with the roster stint valid that week and whether teams agree."""
+    t = RawTables(spark, tables_dir)
+    return stints_for_weeks(t.player_weeks, t.rosters)
+
+
+def _num_text(c: Column) -> Column:
+    return F.coalesce(c.cast("string"), F.lit("n/a"))
+
+
+def season_documents(player_weeks: DataFrame) -> DataFrame:
+    """One text document per (player, season): a header from the latest row, then one
+    line per distinct weekly row in week order."""
+    rows = player_weeks.distinct()
+    ppr = F.when(F.col("fantasy_points_ppr").isNull(), F.lit("n/a")).otherwise(
+        F.round(F.col("fantasy_points_ppr").cast("decimal(30,10)"), 2).cast("decimal(30,2)").cast("string"))
+    line = F.concat(F.lit("Week "), _num_text(F.col("week")), F.lit(" vs "), _num_text(F.col("opponent_team")),
+                    F.lit(": "), _num_text(F.col("passing_yards")), F.lit(" pass, "),
+                    _num_text(F.col("rushing_yards")), F.lit(" rush, "), _num_text(F.col("receiving_yards")),
+                    F.lit(" rec, "), ppr, F.lit(" PPR"))
+    latest = F.min(F.struct(F.col("week").isNull().alias("wn"), (-F.col("week")).alias("w"),
+                            F.col("recent_team").isNull().alias("tn"), F.col("recent_team").alias("t"),
+                            F.col("player_display_name").alias("name"), F.col("position").alias("position"),
+                            F.col("recent_team").alias("team")))
+    order = F.struct(F.col("week").isNull().alias("wn"), F.col("week").alias("w"),
+                     F.col("opponent_team").isNull().alias("on"), F.col("opponent_team").alias("o"),
+                     F.col("fantasy_points_ppr").isNull().alias("fn"), F.col("fantasy_points_ppr").alias("f"),
+                     line.alias("line"))
+    agg = rows.groupBy("player_id", "season").agg(latest.alias("h"), F.array_sort(F.collect_list(order)).alias("ls"))
+
+    def txt(c):
+        return F.coalesce(F.col(c).cast("string"), F.lit(""))
+
+    header = F.concat(txt("h.name"), F.lit(" ("), txt("h.position"), F.lit(", "), txt("h.team"),
+                      F.lit(") season "), txt("season"))
+    doc = F.array_join(F.concat(F.array(header), F.transform("ls", lambda x: x["line"])), "\n")
+    return agg.select("player_id", "season", F.size("ls").cast("bigint").alias("weeks"), doc.alias("doc_text"))
+
+
+def player_season_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One plain-text document per player and season from the weekly statistic lines."""
+    return season_documents(RawTables(spark, tables_dir).player_weeks)
