@@ -29,8 +29,9 @@ def fingerprint(cols: Sequence[str]) -> Column:
 
 
 def change_counts(incoming: DataFrame, existing: DataFrame | None, key_cols: Sequence[str],
-                  compare_cols: Sequence[str] | None = None) -> DataFrame:
-    """One row: incoming_rows, existing_rows, inserted, updated, deleted.
+                  compare_cols: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """One row (per value of the ``by`` columns): incoming_rows, existing_rows, inserted,
+    updated, deleted.
 
     * inserted: incoming rows whose key has no existing row;
     * updated: (incoming, existing) pairs with equal key and any differing value, so
@@ -49,22 +50,24 @@ def change_counts(incoming: DataFrame, existing: DataFrame | None, key_cols: Seq
     if not compare_cols:
         raise ValueError("change_counts needs at least one column to compare")
     key = F.struct(*[F.col(f"`{c}`") for c in key_cols]).alias("__key")
+    by = list(by)
 
     def reduce(df: DataFrame, n: str) -> DataFrame:
-        return (df.select(key, row_digest(compare_cols).alias("__digest"))
-                .groupBy("__key", "__digest").agg(F.count(F.lit(1)).alias(n)))
+        return (df.select(*by, key, row_digest(compare_cols).alias("__digest"))
+                .groupBy(*by, "__key", "__digest").agg(F.count(F.lit(1)).alias(n)))
 
     inc = reduce(incoming, "n_in")
     if existing is None:
-        ex = inc.limit(0).select("__key", "__digest", F.col("n_in").alias("n_ex"))
+        ex = inc.limit(0).select(*by, "__key", "__digest", F.col("n_in").alias("n_ex"))
     else:
         ex = reduce(existing, "n_ex")
-    both = inc.join(ex, ["__key", "__digest"], "full_outer")
-    per_key = (both.groupBy("__key")
+    both = inc.join(ex, [*by, "__key", "__digest"], "full_outer")
+    per_key = (both.groupBy(*by, "__key")
                .agg(F.sum(F.coalesce("n_in", F.lit(0))).alias("ti"),
                     F.sum(F.coalesce("n_ex", F.lit(0))).alias("te"),
                     F.sum(F.coalesce(F.col("n_in") * F.col("n_ex"), F.lit(0))).alias("same")))
-    return per_key.agg(
+    grouped = per_key.groupBy(*by) if by else per_key
+    return grouped.agg(
         F.coalesce(F.sum("ti"), F.lit(0)).cast("bigint").alias("incoming_rows"),
         F.coalesce(F.sum("te"), F.lit(0)).cast("bigint").alias("existing_rows"),
         F.coalesce(F.sum(F.when(F.col("te") == 0, F.col("ti"))), F.lit(0)).cast("bigint").alias("inserted"),

@@ -51,26 +51,48 @@ class RunLedger:
         self.wh = wh
         self.spark = wh.spark
 
+    @staticmethod
+    def new_id() -> str:
+        return new_run_id()
+
     def start(self, component: str, source: str, params: dict) -> str:
         run_id = new_run_id()
-        row = [(run_id, component, source, _now(), json.dumps(params, separators=(",", ":"), sort_keys=True))]
-        df = self.spark.createDataFrame(row, "run_id string, component string, source string, started_at string, "
-                                             "params_json string")
+        self.start_many([(run_id, component, source, params)])
+        return run_id
+
+    def start_many(self, runs: list[tuple[str, str, str, dict]]) -> None:
+        """Append start events (run_id, component, source, params) in one write."""
+        now = _now()
+        rows = [(run_id, component, source, now, json.dumps(params, separators=(",", ":"), sort_keys=True))
+                for run_id, component, source, params in runs]
+        df = self.spark.createDataFrame(rows, "run_id string, component string, source string, started_at string, "
+                                              "params_json string")
         self.wh.append_audit("run_start", df.withColumn("started_at", F.to_timestamp_ntz("started_at"))
                              .coalesce(1))
-        return run_id
 
     def finish(self, run_id: str, outcome: str, counts: dict | None = None, retry_count: int = 0,
                error: BaseException | None = None) -> None:
+        self.finish_many([(run_id, outcome, counts, error)], retry_count)
+
+    def finish_many(self, finishes: list[tuple], retry_count: int = 0) -> None:
+        """Append finish events (run_id, outcome, counts[, error]); a run id that never
+        started raises :class:`UnknownRunError` and nothing is written."""
+        ids = [f[0] for f in finishes]
         starts = self.wh.read_audit("run_start", START_EVENT_SCHEMA)
-        if starts.filter(F.col("run_id") == run_id).limit(1).count() == 0:
-            raise UnknownRunError(f"unknown run id {run_id}")
-        err_class = type(error).__name__ if error is not None else None
-        err_code = getattr(error, "code", None) if error is not None else None
-        row = [(run_id, _now(), outcome, json.dumps(counts or {}, separators=(",", ":"), sort_keys=True), retry_count,
-                err_class, None if err_code is None else str(err_code),
-                None if error is None else str(error)[:2000])]
-        df = self.spark.createDataFrame(row, FINISH_EVENT_SCHEMA.replace("ended_at timestamp_ntz", "ended_at string"))
+        known = {r.run_id for r in starts.filter(F.col("run_id").isin(ids)).select("run_id").distinct().collect()}
+        unknown = [i for i in ids if i not in known]
+        if unknown:
+            raise UnknownRunError(f"unknown run id(s) {unknown}")
+        now = _now()
+        rows = []
+        for f in finishes:
+            run_id, outcome, counts = f[:3]
+            error = f[3] if len(f) > 3 else None
+            err_code = getattr(error, "code", None) if error is not None else None
+            rows.append((run_id, now, outcome, json.dumps(counts or {}, separators=(",", ":"), sort_keys=True),
+                         retry_count, type(error).__name__ if error is not None else None,
+                         None if err_code is None else str(err_code), None if error is None else str(error)[:2000]))
+        df = self.spark.createDataFrame(rows, FINISH_EVENT_SCHEMA.replace("ended_at timestamp_ntz", "ended_at string"))
         self.wh.append_audit("run_finish", df.withColumn("ended_at", F.to_timestamp_ntz("ended_at")).coalesce(1))
 
     def ledger(self) -> DataFrame:
@@ -78,15 +100,18 @@ class RunLedger:
                                self.wh.read_audit("run_finish", FINISH_EVENT_SCHEMA))
 
 
-def record_source_files(wh: Warehouse, run_id: str, source: str, dataset: str, df: DataFrame) -> None:
+def record_source_files(wh: Warehouse, run_id: str | list[str], source: str, dataset: str, df: DataFrame) -> None:
     """Provenance of the files behind ``df``: a ``binaryFile`` scan computes SHA-256 and
-    size on the executors and the rows are appended to the source-file audit table."""
+    size on the executors and the rows are appended to the source-file audit table (once
+    per run when several runs read the same files)."""
     files = df.inputFiles()
     if not files:
         return
+    run_ids = [run_id] if isinstance(run_id, str) else list(run_id)
     scan = wh.spark.read.format("binaryFile").load(files)
     rows = scan.select(
-        F.expr("uuid()").alias("file_id"), F.lit(run_id).alias("run_id"), F.lit(source).alias("source"),
+        F.explode(F.array(*[F.lit(r) for r in run_ids])).alias("run_id"), "path", "content", "length").select(
+        F.expr("uuid()").alias("file_id"), "run_id", F.lit(source).alias("source"),
         F.lit(dataset).alias("dataset"), F.col("path").alias("url"), F.col("path").alias("local_path"),
         F.to_timestamp_ntz(F.lit(_now())).alias("retrieved_at"), F.sha2("content", 256).alias("sha256"),
         F.col("length").cast("bigint").alias("size_bytes"))
@@ -206,49 +231,110 @@ def current_season_plays(plays: DataFrame, season: int) -> DataFrame:
     return latest_versions(plays.filter(F.col("season") == season), PLAY_KEY, "received_at")
 
 
-def load_plays_season_run(wh: Warehouse, plays: DataFrame, season: int, min_rows: int = 10000,
-                          staged: DataFrame | None = None) -> DataFrame:
-    """Load one season of the play feed into core.pbp and core.scoring_event, replacing
-    only that season of both tables, together, and only when every gate passed.
+def load_plays_seasons_run(wh: Warehouse, plays: DataFrame, seasons: list[int], min_rows: int = 10000,
+                           staged: DataFrame | None = None) -> DataFrame:
+    """Load several seasons of the play feed, one audited run per season.
 
-    ``staged`` lets a backfill stage the feed once for all its seasons."""
+    Each season is its own load (own run record, own gates, own commit of core.pbp and
+    core.scoring_event for that season), but the work is shared: the feed is staged once,
+    change counts and duplicate keys are computed for all seasons in one grouped job each,
+    and the passing seasons are written in one partitioned write.  Returns one row per
+    (season, table) with the counts and the outcome of that season's load."""
     spark = wh.spark
+    if not seasons:
+        return spark.createDataFrame([], "season int, " + RESULT_SCHEMA)
     ledger = RunLedger(wh)
-    run_id = ledger.start("load_plays_season", "plays", {"season": season, "min_rows": min_rows})
+    runs = {s: ledger.new_id() for s in seasons}
+    ledger.start_many([(runs[s], "load_plays_season", "plays", {"season": s, "min_rows": min_rows}) for s in seasons])
     try:
-        record_source_files(wh, run_id, "league_pbp", f"pbp_{season}", plays)
+        record_source_files(wh, list(runs.values()), "league_pbp", "pbp", plays)
         if staged is None:
             staged = wh.stage("pbp", plays)
         check_required(staged, list(PLAY_KEY), "plays")
         n_feed = staged.count()
-        incoming = wh.stage(f"pbp_current_{season}", current_season_plays(staged, season))
+        wanted = staged.filter(F.col("season").isin(seasons))
+        incoming = wh.stage("pbp_current", latest_versions(wanted, PLAY_KEY, "received_at"))
         inc_events = derive_scoring_events(incoming)
         existing = wh.read("core.pbp")
-        existing = existing.filter(F.col("season") == season) if existing is not None else None
+        existing = existing.filter(F.col("season").isin(seasons)) if existing is not None else None
         ex_events = wh.read("core.scoring_event")
-        ex_events = ex_events.filter(F.col("season") == season) if ex_events is not None else None
+        ex_events = ex_events.filter(F.col("season").isin(seasons)) if ex_events is not None else None
         cmp_plays = [c for c in incoming.columns if c != "received_at"]
-        pbp = measure("core.pbp", incoming, existing, PLAY_KEY, cmp_plays)
-        ev = measure("core.scoring_event", inc_events, ex_events, SCORING_KEY, list(inc_events.columns))
-        ok = n_feed >= min_rows and pbp.duplicate_keys == 0 and ev.duplicate_keys == 0
-        outcome = "ok" if ok else "fail"
-        if ok:
-            p_path = wh.write_version("core.pbp", incoming, run_id, by_season=True)
-            e_path = wh.write_version("core.scoring_event", inc_events, run_id, by_season=True)
-            wh.commit(run_id, [("core.pbp", season, p_path, incoming.schema, True),
-                               ("core.scoring_event", season, e_path, inc_events.schema, True)])
-            prefix = f"season={season}"
-            record_table_stats(wh, run_id, [
-                ("core.pbp", wh.read("core.pbp").filter(F.col("season") == season), pbp.note(prefix)),
-                ("core.scoring_event", wh.read("core.scoring_event").filter(F.col("season") == season),
-                 ev.note(prefix))])
-        ledger.finish(run_id, outcome, {"pbp": pbp.__dict__, "scoring_event": ev.__dict__, "feed_rows": n_feed})
-        return results_frame(spark, [pbp, ev], outcome)
+        metrics = {}
+        for fqn, inc, ex, key, cmp in (("core.pbp", incoming, existing, PLAY_KEY, cmp_plays),
+                                       ("core.scoring_event", inc_events, ex_events, SCORING_KEY,
+                                        list(inc_events.columns))):
+            cc = {r.season: r for r in change_counts(inc, ex, list(key), cmp, by=["season"]).collect()}
+            dup = (inc.groupBy("season", *key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+                   .groupBy("season").agg(F.count(F.lit(1)).alias("d")))
+            dups = {r.season: r.d for r in dup.collect()}
+            for s in seasons:
+                r = cc.get(s)
+                metrics[(s, fqn)] = TableLoad(fqn, r.incoming_rows if r else 0, r.existing_rows if r else 0,
+                                              r.inserted if r else 0, r.updated if r else 0, r.deleted if r else 0,
+                                              dups.get(s, 0))
+        passing = [s for s in seasons
+                   if n_feed >= min_rows and all(metrics[(s, f)].duplicate_keys == 0
+                                                 for f in ("core.pbp", "core.scoring_event"))]
+        if passing:
+            batch_id = new_run_id()
+            p_path = wh.write_version("core.pbp", incoming.filter(F.col("season").isin(passing)), batch_id, True)
+            e_path = wh.write_version("core.scoring_event", inc_events.filter(F.col("season").isin(passing)),
+                                      batch_id, True)
+            wh.commit(batch_id, [entry for s in passing for entry in (
+                ("core.pbp", s, p_path, incoming.schema, True, runs[s]),
+                ("core.scoring_event", s, e_path, inc_events.schema, True, runs[s]))])
+            record_season_stats(wh, runs, passing, metrics)
+        finishes = []
+        for s in seasons:
+            outcome = "ok" if s in passing else "fail"
+            counts = {"pbp": metrics[(s, "core.pbp")].__dict__,
+                      "scoring_event": metrics[(s, "core.scoring_event")].__dict__, "feed_rows": n_feed}
+            finishes.append((runs[s], outcome, counts))
+        ledger.finish_many(finishes)
+        rows = [(s, *_result_tuple(metrics[(s, f)], "ok" if s in passing else "fail"))
+                for s in seasons for f in ("core.pbp", "core.scoring_event")]
+        return spark.createDataFrame(rows, "season int, " + RESULT_SCHEMA)
     except Exception as exc:
-        ledger.finish(run_id, "fail", error=exc)
+        ledger.finish_many([(runs[s], "fail", None, exc) for s in seasons])
         raise
 
 
+def _result_tuple(t: TableLoad, outcome: str) -> tuple:
+    return (t.table_fqn, t.incoming_rows, t.existing_rows, t.inserted, t.updated, t.deleted, t.duplicate_keys, outcome)
+
+
+def record_season_stats(wh: Warehouse, runs: dict, seasons: list[int], metrics: dict) -> None:
+    """Per table and published season: visible rows, the previous count recorded for that
+    season, the delta and the change note; one grouped count per table."""
+    spark = wh.spark
+    counts = {}
+    for fqn in ("core.pbp", "core.scoring_event"):
+        df = wh.read(fqn)
+        for r in (df.filter(F.col("season").isin(seasons)).groupBy("season").agg(F.count(F.lit(1)).alias("n"))
+                  .collect()):
+            counts[(fqn, r.season)] = r.n
+    rows = [(runs[s], fqn, counts.get((fqn, s), 0), metrics[(s, fqn)].note(f"season={s}"), f"season={s};")
+            for s in seasons for fqn in ("core.pbp", "core.scoring_event")]
+    new = spark.createDataFrame(rows, "run_id string, table_fqn string, row_count bigint, note string, prefix string")
+    prev = wh.read_audit("ingest_table_stat", TABLE_STAT_SCHEMA)
+    newest = (prev.withColumn("prefix", F.regexp_extract("note", r"^(season=[^;]*;)", 1))
+              .groupBy("table_fqn", "prefix").agg(F.max(F.struct("captured_at", "stat_id", "row_count")).alias("p"))
+              .select("table_fqn", "prefix", F.col("p.row_count").alias("previous_row_count")))
+    out = (new.join(newest, ["table_fqn", "prefix"], "left")
+           .select(F.expr("uuid()").alias("stat_id"), "run_id", "table_fqn",
+                   F.to_timestamp_ntz(F.lit(_now())).alias("captured_at"), "row_count", "previous_row_count",
+                   (F.col("row_count") - F.col("previous_row_count")).alias("delta_row_count"), "note"))
+    wh.append_audit("ingest_table_stat", out.coalesce(1))
+
+
+def load_plays_season_run(wh: Warehouse, plays: DataFrame, season: int, min_rows: int = 10000,
+                          staged: DataFrame | None = None) -> DataFrame:
+    """Load one season of the play feed into core.pbp and core.scoring_event, replacing
+    only that season of both tables, together, and only when every gate passed."""
+    return load_plays_seasons_run(wh, plays, [season], min_rows, staged).drop("season")
+
+
 # ---------------------------------------------------------------------------- player statistics
 
 def load_player_stats_run(wh: Warehouse, player_weeks: DataFrame, season_min: int = 2011,
@@ -320,11 +406,10 @@ def full_backfill_run(wh: Warehouse, t: RawTables) -> DataFrame:
     staged = wh.stage("pbp", plays)
     seasons = [r.season for r in staged.select("season").distinct().orderBy("season").collect()
                if r.season is not None]
-    for season in seasons:
-        try:
-            load_plays_season_run(wh, plays, season, staged=staged)
-        except Exception:
-            pass
+    try:
+        load_plays_seasons_run(wh, plays, seasons, staged=staged)
+    except Exception:
+        pass
     try:
         load_player_stats_run(wh, t.player_weeks)
     except Exception:

@@ -96,7 +96,8 @@ def scoring_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def preview_plays(current: DataFrame, k: int = 25) -> DataFrame:
     order = [F.col("play_id").asc_nulls_last(), F.col("received_at").asc_nulls_last(),
              F.col("desc").asc_nulls_last(), F.col("epa").asc_nulls_last(), F.col("posteam").asc_nulls_last(),
-             F.col("down").asc_nulls_last(), F.col("qtr").asc_nulls_last()]
+             F.col("down").asc_nulls_last(), F.col("qtr").asc_nulls_last(), F.col("ydstogo").asc_nulls_last(),
+             F.col("yardline_100").asc_nulls_last()]
     top = top_k_per_group(current, ["game_id"], order, k)
     return top.select("game_id", F.col("rank").cast("int").alias("rank"), "play_id",
                       F.col("qtr").alias("quarter"), "posteam", "down", "ydstogo", "yardline_100",

@@ -90,17 +90,20 @@ class Warehouse:
         writer.parquet(target)
         return target
 
-    def commit(self, run_id: str, entries: Iterable[tuple[str, int | None, str, T.StructType, bool]]) -> None:
+    def commit(self, run_id: str, entries: Iterable[tuple]) -> None:
         """Make versions visible together: one commit file for all (table, season) entries.
 
         An entry is (table_fqn, season or None for the whole table, version path, schema,
-        partitioned by season).  A season entry replaces exactly that season."""
+        partitioned by season[, run id of that entry]).  A season entry replaces exactly
+        that season."""
         seq = time.time_ns()
         now = time.strftime("%Y-%m-%d %H:%M:%S", time.gmtime())
         rows = []
-        for table_fqn, season, path, schema, by_season in entries:
+        for entry in entries:
+            table_fqn, season, path, schema, by_season = entry[:5]
+            entry_run = entry[5] if len(entry) > 5 else run_id
             meta = {"schema": schema.json(), "by_season": by_season}
-            rows.append((seq, run_id, table_fqn, season, season is None, path, json.dumps(meta), now))
+            rows.append((seq, entry_run, table_fqn, season, season is None, path, json.dumps(meta), now))
         df = self.spark.createDataFrame(rows, "seq bigint, run_id string, table_fqn string, season int, "
                                               "whole_table boolean, path string, schema_json string, committed_at string")
         (df.withColumn("committed_at", F.to_timestamp_ntz("committed_at"))
