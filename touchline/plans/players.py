@@ -149,10 +149,11 @@ def _text(c: Column) -> Column:
 
 def profiles(players: DataFrame, rosters: DataFrame, player_weeks: DataFrame) -> DataFrame:
     """Per player, each attribute from the first source with a non-blank value:
-    dimension row, newest roster row, newest weekly row."""
-    dim_pick = F.min(F.struct(*[_text(F.col(a)).alias(a) for a in PROFILE_ATTRS],
-                              _text(F.col("player_name")).alias("player_name")))
-    dim = players.groupBy("player_id").agg(dim_pick.alias("d"))
+    dimension, newest roster row, newest weekly row.  When the dimension repeats a player,
+    each attribute takes the smallest non-blank value among those rows."""
+    dim = (players.groupBy("player_id")
+           .agg(F.struct(*[F.min(_text(F.col(a))).alias(a) for a in PROFILE_ATTRS],
+                         F.min(_text(F.col("player_name"))).alias("player_name")).alias("d")))
     ros = (rosters.groupBy("player_id")
            .agg(F.max(F.struct(F.col("season"), F.col("last_week"), _text(F.col("status")).alias("status"),
                                _text(F.col("player_name")).alias("player_name"))).alias("r")))
