@@ -494,8 +494,8 @@ def gated_publish_run(wh: Warehouse, season: int, incoming_plays: DataFrame) ->
     events = derive_scoring_events(rows)
     p_path = wh.write_version("core.pbp", rows, run_id, by_season=True)
     e_path = wh.write_version("core.scoring_event", events, run_id, by_season=True)
-    written_plays = spark.read.parquet(p_path).drop("_season")
-    written_events = spark.read.parquet(e_path).drop("_season")
+    written_plays = wh.read_version(p_path, rows.schema, True)
+    written_events = wh.read_version(e_path, events.schema, True)
     dup_p = duplicate_key_stats(written_plays, list(PLAY_KEY)).first().duplicate_groups
     dup_e = duplicate_key_stats(written_events, list(SCORING_KEY)).first().duplicate_groups
     published = dup_p == 0 and dup_e == 0

@@ -90,6 +90,15 @@ class Warehouse:
         writer.parquet(target)
         return target
 
+    def read_version(self, path: str, schema: T.StructType, by_season: bool) -> DataFrame:
+        """One written (not necessarily committed) version, read with its declared schema so
+        that an empty version reads as an empty table."""
+        full = T.StructType(list(schema.fields))
+        if by_season:
+            full = full.add(SEASON_PART, T.IntegerType())
+        df = self.spark.read.schema(full).parquet(path)
+        return df.drop(SEASON_PART) if by_season else df
+
     def commit(self, run_id: str, entries: Iterable[tuple]) -> None:
         """Make versions visible together: one commit file for all (table, season) entries.
 

@@ -3,9 +3,9 @@
 ``upsert_feed`` reads the feed as a stream with a declared schema and merges every
 micro-batch into a current-plays table keyed by (game_id, play_id).  Without a table
 format that offers MERGE, the table is merge-on-read: each micro-batch writes the latest
-version of each key it carried into its own ``batch=<id>`` folder, replacing that folder
-if the batch is replayed after a failure, and readers take the latest version per key
-over all folders (:func:`read_current`).  Because "latest per key" is idempotent and
+version of each key it carried into its own folder (named by the stream's checkpoint and
+the batch id), replacing that folder if the batch is replayed after a failure, and
+readers take the latest version per key over all folders (:func:`read_current`).  Because "latest per key" is idempotent and
 associative, a restart from the checkpoint yields the same table as one uninterrupted
 run, late rows of any delay still win when newer, and an older version arriving late
 never replaces a newer one.  :func:`compact` folds the folders into one base version.
@@ -13,6 +13,8 @@ never replaces a newer one.  :func:`compact` folds the folders into one base ver
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +34,6 @@ PLAYS_SCHEMA = (
     "receiver_player_id string, received_at timestamp_ntz"
 )
 
-BATCH_COL = "batch"
-
-
 def feed_stream(spark: SparkSession, feed_dir: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed folder as a stream of Parquet files (optionally only names matching
@@ -47,18 +46,19 @@ def feed_stream(spark: SparkSession, feed_dir: str, file_glob: str | None = None
     return reader.parquet(feed_dir)
 
 
-def _merge_batch(target: str):
+def _merge_batch(target: str, stream_tag: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         latest = latest_versions(batch, PLAY_KEY, "received_at")
-        latest.write.mode("overwrite").parquet(f"{target}/{BATCH_COL}={batch_id}")
+        latest.write.mode("overwrite").parquet(f"{target}/{stream_tag}-{batch_id:010d}")
     return merge
 
 
 def upsert_feed(spark: SparkSession, feed_dir: str, target: str, checkpoint: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start (and with ``available_now`` run to the end of) the upsert stream."""
+    stream_tag = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
     writer = (feed_stream(spark, feed_dir, file_glob, max_files_per_trigger).writeStream
-              .foreachBatch(_merge_batch(target))
+              .foreachBatch(_merge_batch(target, stream_tag))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
@@ -69,7 +69,7 @@ def upsert_feed(spark: SparkSession, feed_dir: str, target: str, checkpoint: str
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
     """The current-plays table: latest version per key over every merged batch."""
-    merged = spark.read.schema(PLAYS_SCHEMA + f", {BATCH_COL} bigint").parquet(target).drop(BATCH_COL)
+    merged = spark.read.schema(PLAYS_SCHEMA).option("recursiveFileLookup", "true").parquet(target)
     return latest_versions(merged, PLAY_KEY, "received_at")
 
 
