@@ -195,40 +195,49 @@ def lead_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lead_changes_df(timeline_events(current_plays(RawTables(spark, tables_dir).plays)))
 
 
+def _final_pick() -> Column:
+    """Aggregate picking the totals of the greatest play_id with both totals present
+    (ties: the smallest totals); NULL when a game has no such play."""
+    scored = F.col("total_home_score").isNotNull() & F.col("total_away_score").isNotNull()
+    return F.max(F.when(scored, F.struct(F.col("play_id"), (-F.col("total_home_score")).alias("nh"),
+                                         (-F.col("total_away_score")).alias("na"),
+                                         F.col("total_home_score").alias("h"), F.col("total_away_score").alias("a"))))
+
+
 def play_finals(current: DataFrame) -> DataFrame:
-    """Per game, the totals of the greatest play_id with both totals present."""
-    scored = current.filter(F.col("total_home_score").isNotNull() & F.col("total_away_score").isNotNull())
-    pick = F.max(F.struct(F.col("play_id"), (-F.col("total_home_score")).alias("nh"),
-                          (-F.col("total_away_score")).alias("na"), F.col("total_home_score").alias("h"),
-                          F.col("total_away_score").alias("a")))
-    return (scored.groupBy("game_id").agg(pick.alias("p"))
+    """Per game of the current plays: final totals (NULL when no play has both)."""
+    return (current.groupBy("game_id").agg(_final_pick().alias("p"))
             .select("game_id", F.col("p.h").alias("final_home"), F.col("p.a").alias("final_away")))
 
 
 def consistency_df(current: DataFrame) -> DataFrame:
-    """Per game: final totals, event point sums and whether the board never falls."""
-    w = Window.partitionBy("game_id").orderBy("play_id", "received_at").rowsBetween(Window.unboundedPreceding, -1)
-    mono = (current.select("game_id", "play_id", "received_at", "total_home_score", "total_away_score")
-            .withColumn("ph", F.last("total_home_score", ignorenulls=True).over(w))
-            .withColumn("pa", F.last("total_away_score", ignorenulls=True).over(w))
-            .groupBy("game_id")
-            .agg(F.count_if((F.col("total_home_score") < F.col("ph")) | (F.col("total_away_score") < F.col("pa")))
-                 .alias("falls")))
-    teams = current.groupBy("game_id").agg(F.min("home_team").alias("home_team"), F.min("away_team").alias("away_team"))
-    ev = derive_scoring_events(current).select("game_id", "scoring_team", "points")
-    ev_sums = (ev.join(teams, "game_id")
-               .groupBy("game_id")
-               .agg(F.sum(F.when(F.col("scoring_team") == F.col("home_team"), F.col("points")).otherwise(0))
-                    .cast("bigint").alias("event_home"),
-                    F.sum(F.when(F.col("scoring_team") == F.col("away_team"), F.col("points")).otherwise(0))
-                    .cast("bigint").alias("event_away")))
-    finals = play_finals(current)
-    out = (mono.join(finals, "game_id", "left").join(ev_sums, "game_id", "left")
-           .select("game_id", F.col("final_home").cast("int").alias("final_home"),
-                   F.col("final_away").cast("int").alias("final_away"),
-                   F.coalesce("event_home", F.lit(0)).cast("bigint").alias("event_home"),
-                   F.coalesce("event_away", F.lit(0)).cast("bigint").alias("event_away"),
-                   (F.col("falls") == 0).alias("monotone")))
+    """Per game: final totals, event point sums and whether the board never falls.
+
+    One shuffle by game: a window pass carries the last non-NULL totals before each play
+    and the game's teams, and the per-game aggregate that follows reuses that partitioning."""
+    rules = scoring_rules(current)
+    team = points = None
+    for cond, _, pts, tm in rules:
+        team = F.when(cond, tm) if team is None else team.when(cond, tm)
+        points = F.when(cond, F.lit(pts)) if points is None else points.when(cond, F.lit(pts))
+    ordered = Window.partitionBy("game_id").orderBy("play_id", "received_at")
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("game_id")
+    rows = (current.select("game_id", "play_id", "received_at", "total_home_score", "total_away_score",
+                           "home_team", "away_team", team.alias("scoring_team"), points.alias("points"))
+            .withColumn("ph", F.last("total_home_score", ignorenulls=True).over(before))
+            .withColumn("pa", F.last("total_away_score", ignorenulls=True).over(before))
+            .withColumn("game_home", F.min("home_team").over(whole))
+            .withColumn("game_away", F.min("away_team").over(whole)))
+    agg = rows.groupBy("game_id").agg(
+        F.count_if((F.col("total_home_score") < F.col("ph")) | (F.col("total_away_score") < F.col("pa"))).alias("falls"),
+        _final_pick().alias("p"),
+        F.sum(F.when(F.col("scoring_team") == F.col("game_home"), F.col("points")).otherwise(0)).alias("eh"),
+        F.sum(F.when(F.col("scoring_team") == F.col("game_away"), F.col("points")).otherwise(0)).alias("ea"))
+    out = agg.select("game_id", F.col("p.h").cast("int").alias("final_home"), F.col("p.a").cast("int").alias("final_away"),
+                     F.coalesce("eh", F.lit(0)).cast("bigint").alias("event_home"),
+                     F.coalesce("ea", F.lit(0)).cast("bigint").alias("event_away"),
+                     (F.col("falls") == 0).alias("monotone"))
     consistent = F.coalesce(F.col("monotone") & (F.col("event_home") == F.col("final_home"))
                             & (F.col("event_away") == F.col("final_away")), F.lit(False))
     return out.withColumn("consistent", consistent)
@@ -245,8 +254,7 @@ def reconcile_df(games: DataFrame, current: DataFrame) -> DataFrame:
                              F.col("away_score").isNull().alias("an"), F.col("away_score").alias("a"))).alias("g"))
          .select("game_id", F.col("g.h").alias("game_home_score"), F.col("g.a").alias("game_away_score"),
                  F.lit(True).alias("has_game")))
-    p = (current.select("game_id").distinct()
-         .join(play_finals(current), "game_id", "left")
+    p = (play_finals(current)
          .select("game_id", F.col("final_home").alias("play_home_score"),
                  F.col("final_away").alias("play_away_score"), F.lit(True).alias("has_plays")))
     j = g.join(p, "game_id", "full_outer")
