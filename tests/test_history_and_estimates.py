@@ -56,3 +56,19 @@ def test_approximate_distinct_games(spark, data_root):
     assert set(est) == set(exact)
     for k, n in exact.items():
         assert abs(est[k] - n) <= 0.05 * n, (k, est[k], n)
+
+
+def test_incremental_merges_equal_batch_history(spark, data_root):
+    import tempfile
+    tables = os.path.join(data_root, "sf0.01")
+    snaps = spark.read.parquet(os.path.join(tables, "schedule_snapshots.parquet"))
+    caps = [r.captured_at for r in snaps.select("captured_at").distinct().orderBy("captured_at").collect()]
+    work = tempfile.mkdtemp(prefix="touchline-history-")
+    history = None
+    for i, c in enumerate(caps + caps[-1:]):          # the newest capture is applied twice
+        merged = games.merge_capture(history, snaps.filter(F.col("captured_at") == c), c)
+        merged.write.parquet(f"{work}/v{i}")           # each merge is written once and read back
+        history = spark.read.parquet(f"{work}/v{i}")
+    batch = games.schedule_history(spark, tables)
+    assert sorted(map(tuple, history.select(*batch.columns).collect()), key=repr) == \
+        sorted(map(tuple, batch.collect()), key=repr)

@@ -116,3 +116,14 @@ def test_stage_csv_round_trip(spark, sf_small):
                               if dict(newest.dtypes)[c] == "string" else F.col(c) for c in newest.columns])
     assert sorted(map(tuple, staged.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
     assert dt is not None
+
+
+def test_quality_run_records_findings(spark, sf_small):
+    from touchline.plans import findings
+    wh_dir = tempfile.mkdtemp(prefix="touchline-quality-")
+    results = findings.quality_run(spark, sf_small, wh_dir)
+    assert results.count() == 6
+    wh = Warehouse(spark, wh_dir)
+    quarantined = wh.read_audit("quarantine_player_weeks")
+    assert quarantined is not None and "failed" in quarantined.columns
+    assert wh.read_audit("data_quality").count() == 6

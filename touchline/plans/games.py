@@ -275,3 +275,44 @@ def capture_history(snapshots: DataFrame, capture_col: str = "captured_at") -> D
 def schedule_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versioned history of the games file with validity ranges across its captures."""
     return capture_history(RawTables(spark, tables_dir).schedule_snapshots)
+
+
+def merge_capture(history: DataFrame | None, capture: DataFrame, captured_at, capture_col: str = "captured_at"
+                  ) -> DataFrame:
+    """Apply one capture of the games file to a versioned history (a type-2 merge).
+
+    Open versions whose game is absent or has a different value in the capture are
+    closed at ``captured_at``; games whose value is new or changed open a version there.
+    Re-applying the newest capture changes nothing.  Values are compared as sets of
+    distinct rows through per-game signatures, so only one row per game is shuffled for
+    the comparison."""
+    from touchline.operators.changes import row_digest
+
+    cols = [c for c in capture.columns if c not in (capture_col, "game_id")]
+    at = F.lit(captured_at).cast("timestamp_ntz")
+    rows = capture.select("game_id", *cols).distinct()
+
+    def signature(df: DataFrame, name: str) -> DataFrame:
+        return (df.withColumn("__d", row_digest(cols)).groupBy("game_id")
+                .agg(F.array_sort(F.collect_list("__d")).alias(name)))
+
+    new_sig = signature(rows, "__new")
+    if history is None:
+        return rows.select("game_id", at.alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+                           F.lit(True).alias("is_current"), *cols)
+    open_rows = history.filter(F.col("valid_to").isNull())
+    closed_rows = history.filter(F.col("valid_to").isNotNull())
+    old_sig = signature(open_rows, "__old")
+    cmp = old_sig.join(new_sig, "game_id", "full_outer")
+    changed = cmp.filter(~F.coalesce(F.col("__old") == F.col("__new"), F.lit(False)))
+    closing = changed.filter(F.col("__old").isNotNull()).select("game_id")
+    opening = changed.filter(F.col("__new").isNotNull()).select("game_id")
+    kept_open = open_rows.join(closing, "game_id", "left_anti")
+    now_closed = (open_rows.join(closing, "game_id", "left_semi")
+                  .withColumn("valid_to", at).withColumn("is_current", F.lit(False)))
+    opened = (rows.join(opening, "game_id", "left_semi")
+              .select("game_id", at.alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+                      F.lit(True).alias("is_current"), *cols))
+    out_cols = ["game_id", "valid_from", "valid_to", "is_current", *cols]
+    return (closed_rows.select(*out_cols).unionByName(kept_open.select(*out_cols))
+            .unionByName(now_closed.select(*out_cols)).unionByName(opened.select(*out_cols)))
