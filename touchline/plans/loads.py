@@ -260,19 +260,9 @@ def load_plays_seasons_run(wh: Warehouse, plays: DataFrame, seasons: list[int],
         ex_events = wh.read("core.scoring_event")
         ex_events = ex_events.filter(F.col("season").isin(seasons)) if ex_events is not None else None
         cmp_plays = [c for c in incoming.columns if c != "received_at"]
-        metrics = {}
-        for fqn, inc, ex, key, cmp in (("core.pbp", incoming, existing, PLAY_KEY, cmp_plays),
-                                       ("core.scoring_event", inc_events, ex_events, SCORING_KEY,
-                                        list(inc_events.columns))):
-            cc = {r.season: r for r in change_counts(inc, ex, list(key), cmp, by=["season"]).collect()}
-            dup = (inc.groupBy("season", *key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-                   .groupBy("season").agg(F.count(F.lit(1)).alias("d")))
-            dups = {r.season: r.d for r in dup.collect()}
-            for s in seasons:
-                r = cc.get(s)
-                metrics[(s, fqn)] = TableLoad(fqn, r.incoming_rows if r else 0, r.existing_rows if r else 0,
-                                              r.inserted if r else 0, r.updated if r else 0, r.deleted if r else 0,
-                                              dups.get(s, 0))
+        metrics = season_metrics(seasons, [
+            ("core.pbp", incoming, existing, PLAY_KEY, cmp_plays),
+            ("core.scoring_event", inc_events, ex_events, SCORING_KEY, list(inc_events.columns))])
         passing = [s for s in seasons
                    if n_feed >= min_rows and all(metrics[(s, f)].duplicate_keys == 0
                                                  for f in ("core.pbp", "core.scoring_event"))]
@@ -300,21 +290,39 @@ def load_plays_seasons_run(wh: Warehouse, plays: DataFrame, seasons: list[int],
         raise
 
 
+def season_metrics(seasons: list[int], targets: list[tuple]) -> dict:
+    """Change counts and duplicate keys per (season, table) for every target, computed as
+    one union of grouped aggregates and collected once (one small row per season and
+    table)."""
+    parts = []
+    for fqn, inc, ex, key, cmp in targets:
+        cc = change_counts(inc, ex, list(key), cmp, by=["season"])
+        dup = (inc.groupBy("season", *key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+               .groupBy("season").agg(F.count(F.lit(1)).alias("duplicate_keys")))
+        parts.append(cc.join(dup, "season", "full_outer").withColumn("table_fqn", F.lit(fqn)))
+    allm = parts[0]
+    for p in parts[1:]:
+        allm = allm.unionByName(p)
+    got = {(r.season, r.table_fqn): r for r in allm.collect()}
+    out = {}
+    for s in seasons:
+        for fqn, *_ in targets:
+            r = got.get((s, fqn))
+            val = (lambda name: (getattr(r, name) or 0) if r is not None else 0)
+            out[(s, fqn)] = TableLoad(fqn, val("incoming_rows"), val("existing_rows"), val("inserted"),
+                                      val("updated"), val("deleted"), val("duplicate_keys"))
+    return out
+
+
 def _result_tuple(t: TableLoad, outcome: str) -> tuple:
     return (t.table_fqn, t.incoming_rows, t.existing_rows, t.inserted, t.updated, t.deleted, t.duplicate_keys, outcome)
 
 
 def record_season_stats(wh: Warehouse, runs: dict, seasons: list[int], metrics: dict) -> None:
-    """Per table and published season: visible rows, the previous count recorded for that
-    season, the delta and the change note; one grouped count per table."""
+    """Per table and published season: the rows now visible (exactly the published
+    incoming rows), the previous count recorded for that season, the delta and the note."""
     spark = wh.spark
-    counts = {}
-    for fqn in ("core.pbp", "core.scoring_event"):
-        df = wh.read(fqn)
-        for r in (df.filter(F.col("season").isin(seasons)).groupBy("season").agg(F.count(F.lit(1)).alias("n"))
-                  .collect()):
-            counts[(fqn, r.season)] = r.n
-    rows = [(runs[s], fqn, counts.get((fqn, s), 0), metrics[(s, fqn)].note(f"season={s}"), f"season={s};")
+    rows = [(runs[s], fqn, metrics[(s, fqn)].incoming_rows, metrics[(s, fqn)].note(f"season={s}"), f"season={s};")
             for s in seasons for fqn in ("core.pbp", "core.scoring_event")]
     new = spark.createDataFrame(rows, "run_id string, table_fqn string, row_count bigint, note string, prefix string")
     prev = wh.read_audit("ingest_table_stat", TABLE_STAT_SCHEMA)

@@ -182,9 +182,9 @@ def team_history(player_weeks: DataFrame) -> DataFrame:
 
 
 def player_team_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per player and team: first and last season, weekly rows and name."""
-    h = team_history(RawTables(spark, tables_dir).player_weeks)
-    return h.orderBy("player_id", F.col("last_season").desc_nulls_last(), F.col("team").asc_nulls_last())
+    """Per player and team: first and last season, weekly rows and name (a player page
+    shows them by last season desc, then team)."""
+    return team_history(RawTables(spark, tables_dir).player_weeks)
 
 
 def week_log(player_weeks: DataFrame) -> DataFrame:
@@ -193,9 +193,8 @@ def week_log(player_weeks: DataFrame) -> DataFrame:
 
 
 def player_week_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each player's weekly lines, newest first."""
-    log = week_log(RawTables(spark, tables_dir).player_weeks)
-    return log.orderBy("player_id", F.col("season").desc_nulls_last(), F.col("week").desc_nulls_last())
+    """Each player's weekly lines (a player page shows them newest first)."""
+    return week_log(RawTables(spark, tables_dir).player_weeks)
 
 
 def season_totals(player_weeks: DataFrame) -> DataFrame:

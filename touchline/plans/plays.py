@@ -118,9 +118,9 @@ def possession_summary_df(current: DataFrame) -> DataFrame:
 
 
 def possession_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per game and team in possession: plays, mean and total EPA (3 decimals)."""
-    df = possession_summary_df(current_plays(RawTables(spark, tables_dir).plays))
-    return df.orderBy("game_id", F.col("plays").desc(), F.col("posteam").asc_nulls_last())
+    """Per game and team in possession: plays, mean and total EPA (3 decimals).  A game
+    page shows its rows by plays desc, then team; the table itself is keyed, not sorted."""
+    return possession_summary_df(current_plays(RawTables(spark, tables_dir).plays))
 
 
 def drive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

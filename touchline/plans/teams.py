@@ -16,8 +16,8 @@ METRICS = ("passing_yards", "rushing_yards", "receiving_yards", "fantasy_points_
 def player_source(rosters: DataFrame, player_weeks: DataFrame) -> DataFrame:
     """(team, player_id) pairs: rosters, or weekly statistics when rosters name no team.
 
-    Whether rosters carry any team is a one-row aggregate; both candidates are built
-    lazily and the choice is a filter on that flag, so no data passes the driver."""
+    Whether rosters carry any team is decided by a probe that stops at the first such row
+    (``limit(1)``) before the plan is built; only that one flag reaches the driver."""
     from_rosters = rosters.select(F.col("team"), "player_id").filter(F.col("team").isNotNull())
     from_weeks = player_weeks.select(F.col("recent_team").alias("team"), "player_id").filter(F.col("team").isNotNull())
     has_roster = rosters.filter(F.col("team").isNotNull()).limit(1).count() > 0
@@ -89,9 +89,9 @@ def week_log(games: DataFrame) -> DataFrame:
 
 
 def team_week_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per team one line per game with opponent and points (display: newest first)."""
-    log = week_log(current_games(RawTables(spark, tables_dir).schedule_snapshots))
-    return log.orderBy("team", F.col("season").desc_nulls_last(), F.col("week").desc_nulls_last(), "game_id")
+    """Per team one line per game with opponent and points.  A team page shows its lines
+    newest first (season, week desc, then game id); the table itself is keyed, not sorted."""
+    return week_log(current_games(RawTables(spark, tables_dir).schedule_snapshots))
 
 
 def team_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

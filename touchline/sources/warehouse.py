@@ -47,6 +47,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._commit_cache: list | None = None
 
     # ------------------------------------------------------------------ paths
     def path(self, *parts: str) -> str:
@@ -117,12 +118,16 @@ class Warehouse:
                                               "whole_table boolean, path string, schema_json string, committed_at string")
         (df.withColumn("committed_at", F.to_timestamp_ntz("committed_at"))
          .coalesce(1).write.mode("append").parquet(self.path("_commits")))
-
-    def commits(self) -> list:
-        """The commit log (metadata: one row per committed table version)."""
-        if not self.exists(self.path("_commits")):
-            return []
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path("_commits")).collect()
+        self._commit_cache = None
+
+    def commits(self, refresh: bool = False) -> list:
+        """The commit log (metadata: one row per committed table version), read once per
+        handle and again after this handle commits or when ``refresh`` is asked for."""
+        if self._commit_cache is None or refresh:
+            if not self.exists(self.path("_commits")):
+                return []
+            self._commit_cache = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path("_commits")).collect()
+        return self._commit_cache
 
     def read(self, table_fqn: str) -> DataFrame | None:
         """The visible rows of a core table: its newest whole-table version with every
