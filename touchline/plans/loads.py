@@ -255,10 +255,8 @@ def load_plays_seasons_run(wh: Warehouse, plays: DataFrame, seasons: list[int],
         wanted = staged.filter(F.col("season").isin(seasons))
         incoming = wh.stage("pbp_current", latest_versions(wanted, PLAY_KEY, "received_at"))
         inc_events = derive_scoring_events(incoming)
-        existing = wh.read("core.pbp")
-        existing = existing.filter(F.col("season").isin(seasons)) if existing is not None else None
-        ex_events = wh.read("core.scoring_event")
-        ex_events = ex_events.filter(F.col("season").isin(seasons)) if ex_events is not None else None
+        existing = wh.read("core.pbp", only_seasons=seasons)
+        ex_events = wh.read("core.scoring_event", only_seasons=seasons)
         cmp_plays = [c for c in incoming.columns if c != "received_at"]
         metrics = season_metrics(seasons, [
             ("core.pbp", incoming, existing, PLAY_KEY, cmp_plays),
@@ -514,8 +512,8 @@ def gated_publish_run(wh: Warehouse, season: int, incoming_plays: DataFrame) ->
                   {"duplicate_play_keys": dup_p, "duplicate_event_keys": dup_e})
     parts = []
     for fqn in ("core.pbp", "core.scoring_event"):
-        df = wh.read(fqn)
-        visible = df.filter(F.col("season") == season) if df is not None else rows.limit(0)
+        df = wh.read(fqn, only_seasons=[season])
+        visible = df if df is not None else rows.limit(0)
         parts.append(visible.agg(F.count(F.lit(1)).alias("visible_rows"))
                      .select(F.lit(fqn).alias("table_fqn"), F.lit(season).cast("int").alias("season"),
                              F.lit(published).alias("published"), "visible_rows"))

@@ -38,11 +38,14 @@ def search_filter(df: DataFrame, q: str) -> DataFrame:
 
 def aggregate_players(rows: DataFrame) -> DataFrame:
     """Per player career aggregates and the name, team and position of the latest row.
-    One hash aggregate; the latest row is a ``min`` over a struct key (map-side combinable)."""
+
+    One object-hash aggregate with map-side combine and a single exchange: the latest row
+    is a ``min`` over a struct key, distinct seasons a per-player set (at most one entry
+    per season) instead of a distinct-rewrite that would add a second shuffle."""
     sums = [F.sum(F.coalesce(F.col(m).cast("bigint"), F.lit(0))).alias(m) for m in METRICS[:3]]
     ppr = F.sum(F.coalesce(F.col("fantasy_points_ppr").cast("decimal(28,10)"), F.lit(0)))
     agg = rows.groupBy("player_id").agg(
-        F.countDistinct("season").alias("seasons"), F.min("season").alias("first_season"),
+        F.size(F.collect_set("season")).cast("bigint").alias("seasons"), F.min("season").alias("first_season"),
         F.count(F.lit(1)).alias("rows"), *sums, ppr.alias("__ppr"),
         F.min(F.struct(_latest_row_key().alias("k"), F.col("player_name").alias("player_name"),
                        F.col("recent_team").alias("team"), F.col("position").alias("position"),

@@ -129,9 +129,12 @@ class Warehouse:
             self._commit_cache = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path("_commits")).collect()
         return self._commit_cache
 
-    def read(self, table_fqn: str) -> DataFrame | None:
+    def read(self, table_fqn: str, only_seasons: list[int] | None = None) -> DataFrame | None:
         """The visible rows of a core table: its newest whole-table version with every
-        season overridden by a newer season commit swapped for that commit's rows."""
+        season overridden by a newer season commit swapped for that commit's rows.
+
+        ``only_seasons`` restricts the read to those seasons through the season partition
+        folders (partition pruning), so a season load never lists or scans other seasons."""
         entries = sorted((c for c in self.commits() if c.table_fqn == table_fqn), key=lambda c: c.seq)
         if not entries:
             return None
@@ -142,6 +145,9 @@ class Warehouse:
                 base, seasons = c, {}
             else:
                 seasons[c.season] = c
+        if only_seasons is not None:
+            wanted = set(only_seasons)
+            seasons = {k: v for k, v in seasons.items() if k in wanted}
         parts = []
 
         def load(c):
@@ -155,10 +161,14 @@ class Warehouse:
             df, by_season = load(base)
             if seasons and by_season:
                 df = df.filter(F.col(SEASON_PART).isNull() | ~F.col(SEASON_PART).isin(list(seasons)))
+            if only_seasons is not None:
+                df = df.filter((F.col(SEASON_PART) if by_season else F.col("season")).isin(list(only_seasons)))
             parts.append(df.drop(SEASON_PART) if by_season else df)
         for season, c in seasons.items():
             df, by_season = load(c)
             parts.append(df.filter(F.col(SEASON_PART) == season).drop(SEASON_PART) if by_season else df)
+        if not parts:
+            return None
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
