@@ -65,3 +65,39 @@ def test_resolve_and_diagnose(spark, data_root):
     assert diag["Rosters"].missing_required == []
     assert diag["Player Dimension"].row_count == pq.ParquetFile(
         os.path.join(data_root, "sf0.01", "players.parquet")).metadata.num_rows
+
+
+def test_alternative_audit_layouts(spark):
+    import datetime as dt
+    from touchline.plans.audit import latest_runs_df, latest_table_stats_df
+    t = dt.datetime(2024, 1, 1, 12)
+    # Made-up audit rows in the layout that stores duration_ms and no run id.
+    runs = spark.createDataFrame([(t, "nfldata", "csv", "ok", 1234, "{}", None, None),
+                                  (t + dt.timedelta(hours=1), "pbp", "parquet", "fail", 420, "{}", "E", "boom")],
+                                 "started_at timestamp_ntz, component string, source string, outcome string, "
+                                 "duration_ms bigint, counts_json string, error_class string, error_message string")
+    got = [(r.rank, r.component, r.duration_ms, r.run_id) for r in latest_runs_df(runs).collect()]
+    assert got == [(1, "pbp", 420, None), (2, "nfldata", 1234, None)]
+    # Made-up statistics in the layout with schema and table name but no fqn.
+    stats = spark.createDataFrame([(t, "x", "s", "core", "game", 10), (t + dt.timedelta(days=1), "x", "s", "core", "game", 12),
+                                   (t, "x", "s", "stg", "pbp", 5)],
+                                  "started_at timestamp_ntz, component string, source string, table_schema string, "
+                                  "table_name string, row_count bigint")
+    got = {r.table_fqn: (r.table_schema, r.table_name, r.row_count) for r in latest_table_stats_df(stats).collect()}
+    assert got == {"core.game": ("core", "game", 12), "stg.pbp": ("stg", "pbp", 5)}
+    # Made-up statistics in the layout without row_count.
+    stats2 = spark.createDataFrame([(1, t, "core.pbp", 3, "n1"), (2, t + dt.timedelta(days=1), "core.pbp", 4, "n2")],
+                                   "stat_id bigint, captured_at timestamp_ntz, table_fqn string, delta_row_count bigint, "
+                                   "note string")
+    r = latest_table_stats_df(stats2).collect()[0]
+    assert (r.note, r.row_count, r.delta_row_count) == ("n2", None, 4)
+
+
+def test_plays_fallbacks(spark, sf_small):
+    from touchline.plans import games
+    from touchline.sources.tables import RawTables
+    plays = RawTables(spark, sf_small).plays
+    ov = {(r.season, r.season_type, r.week): r.games for r in games.week_overview_from_plays(plays).collect()}
+    assert sum(ov.values()) == plays.select("game_id").distinct().count()
+    f = games.facets_from_plays(plays).collect()[0]
+    assert f.seasons == sorted(f.seasons, reverse=True) and f.teams == sorted(f.teams)

@@ -46,12 +46,38 @@ def warehouse_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFram
 
 # ---------------------------------------------------------------- runs and statistics
 
+def _col_or_null(df: DataFrame, name: str, typ: str):
+    return F.col(name).cast(typ) if name in df.columns else F.lit(None).cast(typ)
+
+
+def conform_runs(runs: DataFrame) -> DataFrame:
+    """Runs in one layout whatever the audit table carries: a stored ``duration_ms`` is
+    used when present, else it is derived from ``started_at`` and ``ended_at``; absent
+    columns are typed NULLs."""
+    if "duration_ms" in runs.columns:
+        duration = F.col("duration_ms").cast("bigint")
+    elif "ended_at" in runs.columns:
+        duration = millis_between(F.col("started_at"), F.col("ended_at")).cast("bigint")
+    else:
+        duration = F.lit(None).cast("bigint")
+    return runs.select(_col_or_null(runs, "run_id", "string").alias("run_id"),
+                       F.col("started_at").alias("started_at"),
+                       _col_or_null(runs, "ended_at", "timestamp_ntz").alias("ended_at"),
+                       _col_or_null(runs, "component", "string").alias("component"),
+                       _col_or_null(runs, "source", "string").alias("source"),
+                       _col_or_null(runs, "outcome", "string").alias("outcome"),
+                       duration.alias("duration_ms"),
+                       _col_or_null(runs, "counts_json", "string").alias("counts_json"),
+                       _col_or_null(runs, "error_class", "string").alias("error_class"),
+                       _col_or_null(runs, "error_message", "string").alias("error_message"))
+
+
 def latest_runs_df(runs: DataFrame, limit: int = 25) -> DataFrame:
+    runs = conform_runs(runs)
     order = [F.col("started_at").desc_nulls_last(), F.col("component").asc_nulls_last(), F.col("run_id").asc_nulls_last()]
     top = ranked_top_k(runs, order, int(limit))
     return top.select(F.col("rank").cast("int").alias("rank"), "run_id", "started_at", "component", "source", "outcome",
-                      millis_between(F.col("started_at"), F.col("ended_at")).cast("bigint").alias("duration_ms"),
-                      "counts_json", "error_class", "error_message")
+                      "duration_ms", "counts_json", "error_class", "error_message")
 
 
 def latest_runs(spark: SparkSession, tables_dir: str, limit: int = 25) -> DataFrame:
@@ -59,8 +85,25 @@ def latest_runs(spark: SparkSession, tables_dir: str, limit: int = 25) -> DataFr
     return latest_runs_df(RawTables(spark, tables_dir).ingest_runs, limit)
 
 
+def conform_table_stats(stats: DataFrame) -> DataFrame:
+    """Statistics in one layout: ``table_fqn`` is rebuilt from ``table_schema`` and
+    ``table_name`` when absent, the time is ``captured_at`` else ``started_at``, and
+    absent columns (``row_count`` in some layouts) are typed NULLs."""
+    if "table_fqn" in stats.columns:
+        fqn = F.col("table_fqn")
+    else:
+        fqn = F.concat_ws(".", _col_or_null(stats, "table_schema", "string"), _col_or_null(stats, "table_name", "string"))
+    when = F.col("captured_at") if "captured_at" in stats.columns else _col_or_null(stats, "started_at", "timestamp_ntz")
+    return stats.select(fqn.alias("table_fqn"), when.cast("timestamp_ntz").alias("captured_at"),
+                        _col_or_null(stats, "stat_id", "string").alias("stat_id"),
+                        _col_or_null(stats, "run_id", "string").alias("run_id"),
+                        _col_or_null(stats, "row_count", "bigint").alias("row_count"),
+                        _col_or_null(stats, "delta_row_count", "bigint").alias("delta_row_count"),
+                        _col_or_null(stats, "note", "string").alias("note"))
+
+
 def latest_table_stats_df(table_stats: DataFrame) -> DataFrame:
-    s = newest_stat_per_table(table_stats)
+    s = newest_stat_per_table(conform_table_stats(table_stats))
     return s.select("table_fqn", F.split_part(F.col("table_fqn"), F.lit("."), F.lit(1)).alias("table_schema"),
                     F.split_part(F.col("table_fqn"), F.lit("."), F.lit(2)).alias("table_name"),
                     "captured_at", "run_id", "row_count", "delta_row_count", "note")

@@ -106,6 +106,22 @@ def week_overview(games: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("games")))
 
 
+def week_overview_from_plays(plays: DataFrame) -> DataFrame:
+    """Fallback without a game table: distinct game ids per season, type and week of the
+    play feed (exact; see ``season_week_overview_approx`` for a bounded-memory estimate)."""
+    return (plays.groupBy("season", "season_type", "week")
+            .agg(F.countDistinct("game_id").alias("games")))
+
+
+def facets_from_plays(plays: DataFrame) -> DataFrame:
+    """Fallback filter values from the play feed when no game table exists."""
+    values = plays.select("season", "week", "season_type", F.explode(F.array("home_team", "away_team")).alias("code"))
+    return values.agg(F.sort_array(F.collect_set("season"), asc=False).alias("seasons"),
+                      F.sort_array(F.collect_set("week")).alias("weeks"),
+                      F.sort_array(F.collect_set("season_type")).alias("season_types"),
+                      F.sort_array(F.collect_set("code")).alias("teams"))
+
+
 def season_week_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games per season, season type and week (display order: season desc, type, week)."""
     ov = week_overview(current_games(RawTables(spark, tables_dir).schedule_snapshots))
