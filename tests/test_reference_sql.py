@@ -81,6 +81,8 @@ PLANS = {
     "row_fingerprint": audit.row_fingerprint,
     "player_stat_quarantine": audit.player_stat_quarantine,
     "data_quality_checks": audit.data_quality_checks,
+    "team_standings": teams.team_standings,
+    "player_stat_categories": players.player_stat_categories,
     "load_games_teams": loads.load_games_teams,
     "load_player_stats": loads.load_player_stats,
     "full_backfill": loads.full_backfill,

@@ -12,6 +12,7 @@ WITH games AS (
   UNION ALL
   SELECT away_team AS team, season, week, game_id, home_team AS opponent,
          away_score AS points_for, home_score AS points_against FROM games
+  WHERE away_team IS DISTINCT FROM home_team
 ),
 people AS (
   SELECT team, player_id FROM rosters WHERE team IS NOT NULL

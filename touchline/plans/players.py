@@ -326,3 +326,29 @@ def season_documents(player_weeks: DataFrame) -> DataFrame:
 def player_season_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One plain-text document per player and season from the weekly statistic lines."""
     return season_documents(RawTables(spark, tables_dir).player_weeks)
+
+
+# Statistic categories of a weekly line and the counts that belong to each.
+STAT_CATEGORIES = [
+    ("passing", ["completions", "attempts", "passing_yards", "passing_tds", "interceptions"]),
+    ("rushing", ["carries", "rushing_yards", "rushing_tds"]),
+    ("receiving", ["receptions", "targets", "receiving_yards", "receiving_tds"]),
+]
+
+
+def stat_categories(player_weeks: DataFrame) -> DataFrame:
+    """Weekly lines split into one row per statistic category that has any value, with the
+    category's counts as a JSON object: a union view of per-category statistics in one
+    projection (``inline`` of an array of structs, no shuffle)."""
+    items = [F.struct(F.lit(cat).alias("category"),
+                      F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}).alias("stats_json"),
+                      F.greatest(*[F.col(c).isNotNull().cast("int") for c in cols]).alias("present"))
+             for cat, cols in STAT_CATEGORIES]
+    long = player_weeks.select("player_id", "season", "season_type", "week", "recent_team",
+                               F.inline(F.array(*items)))
+    return long.filter(F.col("present") == 1).drop("present")
+
+
+def player_stat_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weekly line and statistic category: the category's counts as JSON."""
+    return stat_categories(RawTables(spark, tables_dir).player_weeks)

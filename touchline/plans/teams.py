@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import is_blank
@@ -28,8 +28,9 @@ def team_list(t: RawTables, search: str | None = None) -> DataFrame:
     games = current_games(t.schedule_snapshots)
     names = team_names(t.team_seasons)
     people = player_source(t.rosters, t.player_weeks)
-    sides = game_sides(games.select("game_id", "season", "week", "home_team", "away_team",
-                                    "home_score", "away_score"))
+    # one row per (game row, code playing in it): a code on both sides counts once
+    sides = games.select("game_id", "season", "week",
+                         F.explode(F.array_distinct(F.array("home_team", "away_team"))).alias("team"))
     codes = (t.team_seasons.select(F.col("team_abbr").alias("code"))
              .unionByName(sides.select(F.col("team").alias("code")))
              .unionByName(people.select(F.col("team").alias("code")))
@@ -176,3 +177,38 @@ def team_detail(spark: SparkSession, tables_dir: str, team_code: str | None = No
             .join(records, listing["team_code"] == records["team"], "left").drop("team")
             .join(roster, listing["team_code"] == roster["team"], "left").drop("team")
             .join(lead, listing["team_code"] == lead["team"], "left").drop("team"))
+
+
+def standings(games: DataFrame, team_seasons: DataFrame) -> DataFrame:
+    """Division standings per season from played games (both scores present).
+
+    Records are one aggregate over game sides; the division of a team is its team_seasons
+    row of that season (NULL conference and division for teams without one), and the rank
+    and games behind are a window over each division, a handful of teams."""
+    sides = game_sides(games).filter(F.col("team").isNotNull() & F.col("points_for").isNotNull()
+                                     & F.col("points_against").isNotNull())
+    pf, pa = F.col("points_for"), F.col("points_against")
+    rec = (sides.groupBy("season", "team")
+           .agg(F.count(F.lit(1)).alias("games"), F.count_if(pf > pa).alias("wins"),
+                F.count_if(pf < pa).alias("losses"), F.count_if(pf == pa).alias("ties")))
+    div = (team_seasons.groupBy(F.col("team_abbr").alias("team"), "season")
+           .agg(F.min(F.struct("team_conf", "team_division")).alias("d"))
+           .select("team", "season", F.col("d.team_conf").alias("team_conf"),
+                   F.col("d.team_division").alias("team_division")))
+    j = rec.join(div, ["team", "season"], "left")
+    pct = F.round((F.col("wins").cast("decimal(20,1)") + F.col("ties") * F.lit(0.5).cast("decimal(2,1)"))
+                  / F.col("games"), 3).cast("double")
+    w = Window.partitionBy("season", "team_conf", "team_division").orderBy(
+        F.col("win_pct").desc(), F.col("wins").desc(), F.col("team").asc())
+    ranked = j.withColumn("win_pct", pct).withColumn("division_rank", F.row_number().over(w).cast("int"))
+    lead = Window.partitionBy("season", "team_conf", "team_division")
+    leader_diff = F.max(F.col("wins") - F.col("losses")).over(lead)
+    behind = ((leader_diff - (F.col("wins") - F.col("losses"))).cast("double") / 2)
+    return ranked.select("season", "team_conf", "team_division", "team", "games", "wins", "losses", "ties", "win_pct",
+                         "division_rank", behind.alias("games_behind"))
+
+
+def team_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season and division: records, win percentage, rank and games behind the leader."""
+    t = RawTables(spark, tables_dir)
+    return standings(current_games(t.schedule_snapshots), t.team_seasons)
