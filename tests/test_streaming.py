@@ -49,3 +49,12 @@ def test_scoreboard_matches_batch(spark, sf_small):
     for r in (cur.filter(F.col("total_home_score").isNotNull() & F.col("total_away_score").isNotNull())
               .groupBy("game_id").agg(F.max("play_id").alias("p")).collect()):
         assert last[r.game_id].last_play_id == r.p
+
+
+def test_late_arrivals_stream_equals_batch(spark, sf_small):
+    from touchline.plans.plays import late_play_arrivals
+    work = tempfile.mkdtemp(prefix="touchline-late-")
+    got = feed.late_arrivals_stream(spark, sf_small, f"{work}/out", f"{work}/chk", file_glob="plays.parquet")
+    assert rows_of(got) == rows_of(late_play_arrivals(spark, sf_small))
+    again = feed.late_arrivals_stream(spark, sf_small, f"{work}/out", f"{work}/chk", file_glob="plays.parquet")
+    assert rows_of(again) == rows_of(got)

@@ -3,7 +3,7 @@ and append-only audit tables, all plain Parquet.
 
 Layout under ``root``::
 
-    stg/<name>/                         staging tables, replaced by every run
+    stg/<name>/v=<time>/                staging tables; each run adds a newer version
     core/<table>/run=<run_id>/          one version of a core table written by one run
                                         (season tables carry a ``_season`` partition)
     _commits/                           append-only commit log: (table, season, run) entries
@@ -72,20 +72,31 @@ class Warehouse:
     # ------------------------------------------------------------------ staging
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Replace staging table ``name`` with ``df`` and return it read back, which cuts
-        the lineage of the raw read for everything downstream."""
-        target = self.path("stg", name)
-        df.write.mode("overwrite").parquet(target)
+        the lineage of the raw read for everything downstream.
+
+        Each staging write goes to a new version folder named by time; the newest folder
+        is the staging table, so replacing never deletes files and a reader never sees a
+        half-written table."""
+        target = self.path("stg", name, f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+        df.write.parquet(target)
         return self.spark.read.schema(df.schema).parquet(target)
 
-    def read_stage(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path("stg", name))
+    def read_stage(self, name: str) -> DataFrame | None:
+        """The newest staging version of ``name`` (None if never staged)."""
+        fs, jvm = self._fs()
+        base = jvm.org.apache.hadoop.fs.Path(self.path("stg", name))
+        if not fs.exists(base):
+            return None
+        versions = sorted(st.getPath().getName() for st in fs.listStatus(base)
+                          if st.isDirectory() and st.getPath().getName().startswith("v="))
+        return self.spark.read.parquet(self.path("stg", name, versions[-1])) if versions else None
 
     # ------------------------------------------------------------------ versions and commits
     def write_version(self, table_fqn: str, df: DataFrame, run_id: str, by_season: bool) -> str:
         """Write one run's version of a core table (not yet visible)."""
         target = self.path("core", table_fqn, f"run={run_id}")
         w = df.withColumn(SEASON_PART, F.col("season")) if by_season else df
-        writer = w.write.mode("overwrite")
+        writer = w.write
         if by_season:
             writer = writer.partitionBy(SEASON_PART)
         writer.parquet(target)

@@ -3,9 +3,9 @@
 ``upsert_feed`` reads the feed as a stream with a declared schema and merges every
 micro-batch into a current-plays table keyed by (game_id, play_id).  Without a table
 format that offers MERGE, the table is merge-on-read: each micro-batch writes the latest
-version of each key it carried into its own folder (named by the stream's checkpoint and
-the batch id), replacing that folder if the batch is replayed after a failure, and
-readers take the latest version per key over all folders (:func:`read_current`).  Because "latest per key" is idempotent and
+version of each key it carried into a new folder (named by the stream's checkpoint and
+the batch id; a batch replayed after a failure adds a copy, never deletes), and readers
+take the latest version per key over all folders (:func:`read_current`).  Because "latest per key" is idempotent and
 associative, a restart from the checkpoint yields the same table as one uninterrupted
 run, late rows of any delay still win when newer, and an older version arriving late
 never replaces a newer one.  :func:`compact` folds the folders into one base version.
@@ -14,6 +14,7 @@ never replaces a newer one.  :func:`compact` folds the folders into one base ver
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +50,9 @@ def feed_stream(spark: SparkSession, feed_dir: str, file_glob: str | None = None
 def _merge_batch(target: str, stream_tag: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         latest = latest_versions(batch, PLAY_KEY, "received_at")
-        latest.write.mode("overwrite").parquet(f"{target}/{stream_tag}-{batch_id:010d}")
+        # A batch replayed after a failure writes a second folder with the same rows;
+        # readers take the latest version per key, so the copy changes nothing.
+        latest.write.parquet(f"{target}/{stream_tag}-{batch_id:010d}-{uuid.uuid4().hex[:8]}")
     return merge
 
 
@@ -75,7 +78,7 @@ def read_current(spark: SparkSession, target: str) -> DataFrame:
 
 def compact(spark: SparkSession, target: str, base: str) -> DataFrame:
     """Write the current table once as a new base version (to a new folder) and return it."""
-    read_current(spark, target).write.mode("overwrite").parquet(base)
+    read_current(spark, target).write.parquet(base)
     return spark.read.schema(PLAYS_SCHEMA).parquet(base)
 
 
@@ -119,9 +122,17 @@ def late_arrivals_stream(spark: SparkSession, feed_dir: str, target: str, checkp
     agg = late_arrivals_df(feed_stream(spark, feed_dir, file_glob), threshold_seconds)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.filter(F.col("late_rows") > 0).write.mode("overwrite").parquet(target)
+        batch.filter(F.col("late_rows") > 0).write.parquet(f"{target}/batch-{batch_id:010d}-{uuid.uuid4().hex[:8]}")
 
     q = (agg.writeStream.outputMode("complete").foreachBatch(write)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(target)
+    # complete mode: the newest batch folder holds the whole result
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(target)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()) if fs.exists(root) else []
+    schema = "game_id string, late_rows bigint, max_delay_seconds bigint, total_rows bigint"
+    if not names:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{target}/{names[-1]}")
