@@ -1,8 +1,7 @@
 """Latest versions of keyed rows and the newest capture of a snapshot table.
 
-Both are written so that a hot key cannot pin one task with all of its rows: the
-maximum per key is found with a partially aggregated ``groupBy`` (map-side combine), and
-only the rows that carry that maximum are joined back and de-duplicated.
+Repeated deliveries of a row are removed by an aggregate that combines map-side, before
+any shuffle by key, so a key delivered many times cannot pin one task with its copies.
 """
 
 from __future__ import annotations
@@ -18,13 +17,17 @@ def latest_versions(df: DataFrame, keys: Sequence[str], version_col: str) -> Dat
 
     Exact repeats collapse to one row; distinct rows that tie at the greatest version are
     all kept.  NULL key parts form a group like any value.
-    """
-    top = (df.groupBy(*keys)
-           .agg(F.max(version_col).alias("__top_version"))
-           .select(*[F.col(k).alias(f"__key_{i}") for i, k in enumerate(keys)], "__top_version"))
-    cond = [df[k].eqNullSafe(top[f"__key_{i}"]) for i, k in enumerate(keys)]
-    cond.append(df[version_col] == top["__top_version"])
-    return df.join(top, cond, "left_semi").distinct()
+
+    The repeats are removed first by a ``distinct`` whose partial aggregation runs before
+    the shuffle, so a play delivered many times costs one row per map task; the greatest
+    version is then a window maximum over the remaining versions of each key."""
+    from pyspark.sql import Window
+
+    unique = df.distinct()
+    top = F.max(version_col).over(Window.partitionBy(*keys))
+    return (unique.withColumn("__top_version", top)
+            .filter(F.col(version_col) == F.col("__top_version"))
+            .drop("__top_version"))
 
 
 def newest_capture(df: DataFrame, capture_col: str = "captured_at", distinct: bool = True) -> DataFrame:
