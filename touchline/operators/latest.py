@@ -12,18 +12,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_versions(df: DataFrame, keys: Sequence[str], version_col: str) -> DataFrame:
+def latest_versions(df: DataFrame, keys: Sequence[str], version_col: str,
+                    cluster_by: Sequence[str] | None = None) -> DataFrame:
     """Per key, the distinct rows carrying the greatest ``version_col``.
 
     Exact repeats collapse to one row; distinct rows that tie at the greatest version are
     all kept.  NULL key parts form a group like any value.
 
     The repeats are removed first by a ``distinct`` whose partial aggregation runs before
-    the shuffle, so a play delivered many times costs one row per map task; the greatest
-    version is then a window maximum over the remaining versions of each key."""
+    the shuffle, so a row delivered many times costs one row per map task; the greatest
+    version is then a window maximum over the remaining versions of each key.
+
+    ``cluster_by`` (a subset of ``keys``) shuffles by those columns only: the per-key
+    window is satisfied by that partitioning, and so is any later window or aggregate
+    keyed by a superset of them (for plays, everything per game)."""
     from pyspark.sql import Window
 
     unique = df.distinct()
+    if cluster_by:
+        unique = unique.repartition(*cluster_by)
     top = F.max(version_col).over(Window.partitionBy(*keys))
     return (unique.withColumn("__top_version", top)
             .filter(F.col(version_col) == F.col("__top_version"))

@@ -18,8 +18,9 @@ def current_games(schedule_snapshots: DataFrame) -> DataFrame:
 
 def current_plays(plays: DataFrame) -> DataFrame:
     """Per (game_id, play_id) the distinct feed rows with the latest ``received_at``:
-    corrections replace older versions and exact repeats count once."""
-    return latest_versions(plays, PLAY_KEY, "received_at")
+    corrections replace older versions and exact repeats count once.  The result is
+    clustered by game, which every per-game window and aggregate downstream reuses."""
+    return latest_versions(plays, PLAY_KEY, "received_at", cluster_by=("game_id",))
 
 
 def team_names(team_seasons: DataFrame) -> DataFrame:
