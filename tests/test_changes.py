@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from touchline.operators.changes import change_counts, fingerprint
 
 SCHEMA = "id int, a int, b string"
@@ -74,4 +72,3 @@ def test_grouped_counts(spark):
     ex = spark.createDataFrame([(2020, 1, "a"), (2021, 1, "x"), (2021, 2, "y")], "season int, k int, v string")
     got = {r.season: tuple(r)[1:] for r in change_counts(inc, ex, ["k"], ["v"], by=["season"]).collect()}
     assert got == {2020: (2, 1, 1, 0, 0), 2021: (1, 2, 0, 1, 1)}
-    assert F is not None

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import tempfile
 
@@ -115,7 +114,6 @@ def test_stage_csv_round_trip(spark, sf_small):
     expected = newest.select([F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c)
                               if dict(newest.dtypes)[c] == "string" else F.col(c) for c in newest.columns])
     assert sorted(map(tuple, staged.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
-    assert dt is not None
 
 
 def test_quality_run_records_findings(spark, sf_small):

@@ -12,11 +12,6 @@ def text_or_empty(c: Column | str) -> Column:
     return F.coalesce(c.cast("string"), F.lit(""))
 
 
-def null_as_zero(c: Column | str) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(c, F.lit(0))
-
-
 def exact_double_sum(c: Column | str, scale: int = 18) -> Column:
     """Sum of doubles carried out in DECIMAL so that the total does not depend on the
     order in which partial sums arrive from the shuffle."""
@@ -35,12 +30,6 @@ def is_blank(c: Column) -> Column:
     return c.isNull() | (F.trim(c.cast("string")) == "")
 
 
-def sql_like_escaped(pattern: Column) -> Column:
-    """Escape a user pattern for ``LIKE ... ESCAPE '!'`` keeping ``%`` and ``_`` as
-    wildcards and every other character (a backslash included) literal."""
-    return F.regexp_replace(pattern, "!", "!!")
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from start to end, truncated toward zero (NULL if either is NULL)."""
     return F.timestamp_diff("SECOND", start, end)

@@ -11,7 +11,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Logical datasets and their candidate tables, first existing candidate wins.
 DATASET_CANDIDATES = [
@@ -192,10 +191,3 @@ def column_inventory(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Da
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string, "
                                        "nullable boolean")
 
-
-def table_inventory(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    meta = spark.createDataFrame([(n, len(df.columns)) for n, df in tables.items()],
-                                 T.StructType([T.StructField("table_name", T.StringType()),
-                                               T.StructField("column_count", T.IntegerType())]))
-    return (meta.join(count_rows(spark, tables), "table_name", "left")
-            .select("table_name", "row_count", "column_count"))

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import millis_between, seconds_between
 
-LEDGER_COLUMNS = ["run_id", "component", "source", "started_at", "ended_at", "outcome", "duration_ms",
-                  "params_json", "counts_json", "retry_count", "error_class", "error_code", "error_message"]
-
 START_EVENT_SCHEMA = "run_id string, component string, source string, started_at timestamp_ntz, params_json string"
 FINISH_EVENT_SCHEMA = ("run_id string, ended_at timestamp_ntz, outcome string, counts_json string, retry_count int, "
                        "error_class string, error_code string, error_message string")

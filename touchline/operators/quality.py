@@ -8,10 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-class GateFailed(RuntimeError):
-    """A load gate failed; nothing was published."""
-
-
 def duplicate_key_stats(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
     """One row: duplicate_groups (key values held by more than one row) and surplus_rows
     (rows beyond the first per key).  NULL key parts group like any value; the count per
@@ -22,13 +18,6 @@ def duplicate_key_stats(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
                        .alias("surplus_rows"))
 
 
-def rows_in_duplicate_keys(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
-    """One row: rows whose key occurs more than once (all of them, not the surplus)."""
-    per_key = df.groupBy(*[F.col(f"`{c}`") for c in key_cols]).agg(F.count(F.lit(1)).alias("n"))
-    return per_key.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("bigint")
-                       .alias("failed_rows"))
-
-
 def failed_checks(checks: Sequence[tuple[str, Column]]) -> Column:
     """Array of the names of the checks whose condition is true, in the order given.
     A condition that evaluates to NULL (a NULL operand) does not fail."""

@@ -250,10 +250,6 @@ def game_detail(spark: SparkSession, tables_dir: str, game_id: str | None = None
             .join(spot, "game_id", "left"))
 
 
-HISTORY_COLUMNS = ["season", "game_type", "week", "gameday", "gametime", "away_team", "away_score", "home_team",
-                   "home_score", "location", "stadium"]
-
-
 def capture_history(snapshots: DataFrame, capture_col: str = "captured_at") -> DataFrame:
     """Versioned game history (type-2 slowly changing rows) from successive captures.
 

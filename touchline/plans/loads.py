@@ -31,8 +31,6 @@ from touchline.session import new_run_dir
 
 RESULT_SCHEMA = ("table_fqn string, incoming_rows bigint, existing_rows bigint, inserted bigint, updated bigint, "
                  "deleted bigint, duplicate_keys bigint, outcome string")
-SOURCE_FILE_SCHEMA = ("file_id string, run_id string, source string, dataset string, url string, local_path string, "
-                      "retrieved_at timestamp_ntz, sha256 string, size_bytes bigint")
 TABLE_STAT_SCHEMA = ("stat_id string, run_id string, table_fqn string, captured_at timestamp_ntz, row_count bigint, "
                      "previous_row_count bigint, delta_row_count bigint, note string")
 SCORING_KEY = ("game_id", "play_id", "scoring_type")

@@ -11,11 +11,6 @@ from touchline.operators.topk import top_k_per_group
 from touchline.plans.common import current_games, current_plays
 from touchline.sources.tables import RawTables
 
-SCORING_COLUMNS = ["season", "season_type", "week", "game_id", "play_id", "qtr", "game_seconds_remaining",
-                   "quarter_seconds_remaining", "posteam", "defteam", "play_desc", "home_score", "away_score",
-                   "scoring_team", "scoring_type", "points"]
-
-
 def _has(df: DataFrame, name: str) -> bool:
     return name in df.columns
 
