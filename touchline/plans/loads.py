@@ -185,12 +185,11 @@ def load_games_teams_run(wh: Warehouse, snapshots: DataFrame, team_seasons: Data
     try:
         record_source_files(wh, run_id, "league_schedule", "games", snapshots)
         record_source_files(wh, run_id, "league_schedule", "teams", team_seasons)
-        games_stg = wh.stage("games", nth_newest_capture(snapshots, 1))
+        check_required(snapshots, ["game_id"], "games")
+        check_required(team_seasons, ["season"], "teams")
+        games_stg, n_games = wh.stage_counted("games", nth_newest_capture(snapshots, 1))
         prev_stg = wh.stage("games_previous", nth_newest_capture(snapshots, 2))
-        teams_stg = wh.stage("teams", team_seasons)
-        check_required(games_stg, ["game_id"], "games")
-        check_required(teams_stg, ["season"], "teams")
-        n_games, n_teams = games_stg.count(), teams_stg.count()
+        teams_stg, n_teams = wh.stage_counted("teams", team_seasons)
         games_in = season_slice(games_stg, season_min=season_min)
         games_ex = season_slice(prev_stg, season_min=season_min)
         teams_in = season_slice(teams_stg, season_min=season_min)
@@ -230,7 +229,7 @@ def current_season_plays(plays: DataFrame, season: int) -> DataFrame:
 
 
 def load_plays_seasons_run(wh: Warehouse, plays: DataFrame, seasons: list[int], min_rows: int = 10000,
-                           staged: DataFrame | None = None) -> DataFrame:
+                           staged: tuple[DataFrame, int] | None = None) -> DataFrame:
     """Load several seasons of the play feed, one audited run per season.
 
     Each season is its own load (own run record, own gates, own commit of core.pbp and
@@ -246,10 +245,11 @@ def load_plays_seasons_run(wh: Warehouse, plays: DataFrame, seasons: list[int],
     ledger.start_many([(runs[s], "load_plays_season", "plays", {"season": s, "min_rows": min_rows}) for s in seasons])
     try:
         record_source_files(wh, list(runs.values()), "league_pbp", "pbp", plays)
+        check_required(plays, list(PLAY_KEY), "plays")
         if staged is None:
-            staged = wh.stage("pbp", plays)
-        check_required(staged, list(PLAY_KEY), "plays")
-        n_feed = staged.count()
+            staged, n_feed = wh.stage_counted("pbp", plays)
+        else:
+            staged, n_feed = staged
         wanted = staged.filter(F.col("season").isin(seasons))
         incoming = wh.stage("pbp_current", latest_versions(wanted, PLAY_KEY, "received_at"))
         inc_events = derive_scoring_events(incoming)
@@ -333,7 +333,7 @@ def record_season_stats(wh: Warehouse, runs: dict, seasons: list[int], metrics:
 
 
 def load_plays_season_run(wh: Warehouse, plays: DataFrame, season: int, min_rows: int = 10000,
-                          staged: DataFrame | None = None) -> DataFrame:
+                          staged: tuple[DataFrame, int] | None = None) -> DataFrame:
     """Load one season of the play feed into core.pbp and core.scoring_event, replacing
     only that season of both tables, together, and only when every gate passed."""
     return load_plays_seasons_run(wh, plays, [season], min_rows, staged).drop("season")
@@ -349,11 +349,10 @@ def load_player_stats_run(wh: Warehouse, player_weeks: DataFrame, season_min: in
     run_id = ledger.start("load_player_stats", "player_weeks", {"season_min": season_min, "min_rows": min_rows})
     try:
         record_source_files(wh, run_id, "league_player_stats", "player_stats", player_weeks)
-        staged = wh.stage("player_stats", player_weeks)
-        key, missing = infer_player_key(staged.columns)
+        key, missing = infer_player_key(player_weeks.columns)
         if key is None:
-            check_required(staged, missing, "player_stats")
-        n_rows = staged.count()
+            check_required(player_weeks, missing, "player_stats")
+        staged, n_rows = wh.stage_counted("player_stats", player_weeks)
         incoming = season_slice(staged, season_min=season_min)
         existing = wh.read("core.player_week_stats")
         stats = measure("core.player_week_stats", incoming, existing, key, list(incoming.columns))
@@ -407,8 +406,8 @@ def full_backfill_run(wh: Warehouse, t: RawTables) -> DataFrame:
         load_games_teams_run(wh, t.schedule_snapshots, t.team_seasons)
     except Exception:
         pass
-    staged = wh.stage("pbp", plays)
-    seasons = [r.season for r in staged.select("season").distinct().orderBy("season").collect()
+    staged = wh.stage_counted("pbp", plays)
+    seasons = [r.season for r in staged[0].select("season").distinct().orderBy("season").collect()
                if r.season is not None]
     try:
         load_plays_seasons_run(wh, plays, seasons, staged=staged)
@@ -432,12 +431,11 @@ def stage_parquet(spark: SparkSession, tables_dir: str, warehouse_dir: str | Non
     """Stage the raw play feed with all columns (replacing the staging table) and record
     its row count for the row-floor gate; returns the staging table."""
     wh = warehouse_for(spark, warehouse_dir)
-    staged = wh.stage("pbp", RawTables(spark, tables_dir).plays)
     ledger = RunLedger(wh)
     run_id = ledger.start("stage_parquet", "plays", {})
+    staged, rows = wh.stage_counted("pbp", RawTables(spark, tables_dir).plays)
     record_table_stats(wh, run_id, [("stg.pbp", staged, "staged")])
-    ledger.finish(run_id, "ok", {"rows": wh.read_audit("ingest_table_stat").filter(F.col("run_id") == run_id)
-                                 .first().row_count})
+    ledger.finish(run_id, "ok", {"rows": rows})
     return staged
 
 
@@ -500,8 +498,10 @@ def gated_publish_run(wh: Warehouse, season: int, incoming_plays: DataFrame) ->
     e_path = wh.write_version("core.scoring_event", events, run_id, by_season=True)
     written_plays = wh.read_version(p_path, rows.schema, True)
     written_events = wh.read_version(e_path, events.schema, True)
-    dup_p = duplicate_key_stats(written_plays, list(PLAY_KEY)).first().duplicate_groups
-    dup_e = duplicate_key_stats(written_events, list(SCORING_KEY)).first().duplicate_groups
+    checks = (duplicate_key_stats(written_plays, list(PLAY_KEY)).withColumn("t", F.lit("p"))
+              .unionByName(duplicate_key_stats(written_events, list(SCORING_KEY)).withColumn("t", F.lit("e"))))
+    found = {r.t: r.duplicate_groups for r in checks.collect()}
+    dup_p, dup_e = found["p"], found["e"]
     published = dup_p == 0 and dup_e == 0
     if published:
         wh.commit(run_id, [("core.pbp", season, p_path, rows.schema, True),

@@ -77,9 +77,17 @@ class Warehouse:
         Each staging write goes to a new version folder named by time; the newest folder
         is the staging table, so replacing never deletes files and a reader never sees a
         half-written table."""
+        return self.stage_counted(name, df)[0]
+
+    def stage_counted(self, name: str, df: DataFrame) -> tuple[DataFrame, int]:
+        """Stage ``df`` and return it with its row count, observed during the write itself
+        (no second pass over the input)."""
+        from pyspark.sql import Observation
+
         target = self.path("stg", name, f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
-        df.write.parquet(target)
-        return self.spark.read.schema(df.schema).parquet(target)
+        seen = Observation(f"stage_{name}_{uuid.uuid4().hex[:8]}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target), int(seen.get["rows"])
 
     def read_stage(self, name: str) -> DataFrame | None:
         """The newest staging version of ``name`` (None if never staged)."""
