@@ -6,7 +6,7 @@ Layout under ``root``::
     stg/<name>/v=<time>/                staging tables; each run adds a newer version
     core/<table>/run=<run_id>/          one version of a core table written by one run
                                         (season tables carry a ``_season`` partition)
-    _commits/                           append-only commit log: (table, season, run) entries
+    _commits/<seq>.json                 append-only commit log: (table, season, run) entries
     audit/<name>/                       append-only audit tables
 
 Publishing is write-audit-publish: a run writes its versions first, checks them, and
@@ -22,6 +22,7 @@ import json
 import time
 import uuid
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,16 +30,18 @@ from pyspark.sql import types as T
 
 SEASON_PART = "_season"
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("run_id", T.StringType()),
-    T.StructField("table_fqn", T.StringType()),
-    T.StructField("season", T.IntegerType()),
-    T.StructField("whole_table", T.BooleanType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("schema_json", T.StringType()),
-    T.StructField("committed_at", T.TimestampNTZType()),
-])
+
+@dataclass(frozen=True)
+class CommitEntry:
+    """One committed table version: which run wrote it, for which table and season."""
+    seq: int
+    run_id: str
+    table_fqn: str
+    season: int | None
+    whole_table: bool
+    path: str
+    schema_json: str
+    committed_at: str
 
 
 class Warehouse:
@@ -124,28 +127,49 @@ class Warehouse:
 
         An entry is (table_fqn, season or None for the whole table, version path, schema,
         partitioned by season[, run id of that entry]).  A season entry replaces exactly
-        that season."""
+        that season.  The commit file is a few lines of JSON written under a temporary
+        name and renamed into the log, so it appears whole or not at all."""
         seq = time.time_ns()
         now = time.strftime("%Y-%m-%d %H:%M:%S", time.gmtime())
-        rows = []
+        lines = []
         for entry in entries:
             table_fqn, season, path, schema, by_season = entry[:5]
             entry_run = entry[5] if len(entry) > 5 else run_id
-            meta = {"schema": schema.json(), "by_season": by_season}
-            rows.append((seq, entry_run, table_fqn, season, season is None, path, json.dumps(meta), now))
-        df = self.spark.createDataFrame(rows, "seq bigint, run_id string, table_fqn string, season int, "
-                                              "whole_table boolean, path string, schema_json string, committed_at string")
-        (df.withColumn("committed_at", F.to_timestamp_ntz("committed_at"))
-         .coalesce(1).write.mode("append").parquet(self.path("_commits")))
+            lines.append(json.dumps({"seq": seq, "run_id": entry_run, "table_fqn": table_fqn, "season": season,
+                                     "whole_table": season is None, "path": path,
+                                     "schema_json": json.dumps({"schema": schema.json(), "by_season": by_season}),
+                                     "committed_at": now}))
+        fs, jvm = self._fs()
+        name = f"{seq:020d}-{uuid.uuid4().hex[:8]}.json"
+        tmp = jvm.org.apache.hadoop.fs.Path(self.path("_commits", f".{name}.tmp"))
+        out = fs.create(tmp, False)
+        out.write(bytearray("\n".join(lines) + "\n", "utf-8"))
+        out.close()
+        if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(self.path("_commits", name))):
+            raise OSError(f"could not publish commit {name}")
         self._commit_cache = None
 
     def commits(self, refresh: bool = False) -> list:
-        """The commit log (metadata: one row per committed table version), read once per
+        """The commit log (metadata: one entry per committed table version), read once per
         handle and again after this handle commits or when ``refresh`` is asked for."""
         if self._commit_cache is None or refresh:
-            if not self.exists(self.path("_commits")):
-                return []
-            self._commit_cache = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path("_commits")).collect()
+            fs, jvm = self._fs()
+            base = jvm.org.apache.hadoop.fs.Path(self.path("_commits"))
+            entries = []
+            if fs.exists(base):
+                for st in fs.listStatus(base):
+                    name = st.getPath().getName()
+                    if not name.endswith(".json") or name.startswith("."):
+                        continue
+                    stream = fs.open(st.getPath())
+                    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+                    line = reader.readLine()
+                    while line is not None:
+                        if line.strip():
+                            entries.append(CommitEntry(**json.loads(line)))
+                        line = reader.readLine()
+                    reader.close()
+            self._commit_cache = entries
         return self._commit_cache
 
     def read(self, table_fqn: str, only_seasons: list[int] | None = None) -> DataFrame | None:
