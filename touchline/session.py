@@ -19,6 +19,30 @@ DEFAULT_CONF = {
 }
 
 
+# Sizing for a large cluster reading the whole history (tens of TB and more): many shuffle
+# partitions that adaptive execution coalesces to ~256 MB each, 256 MB scan splits, skewed
+# join partitions split at 5x the median, and a broadcast threshold that adaptive execution
+# checks against measured (not estimated) sizes.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(64 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+}
+
+
+def cluster_conf() -> dict:
+    """The settings the jobs assume plus the large-cluster sizing above."""
+    conf = dict(DEFAULT_CONF)
+    conf.update(CLUSTER_CONF)
+    return conf
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "touchline",
                   extra: dict | None = None) -> SparkSession:
     """Return a SparkSession with the settings the jobs assume."""
