@@ -47,3 +47,12 @@ def test_top_k_per_group_is_limited_before_shuffle(spark, sf_small):
 def test_column_pruning_on_wide_scan(spark, sf_small):
     text = physical(plays.late_play_arrivals(spark, sf_small))
     assert "ReadSchema: struct<game_id:string,time_of_day:timestamp_ntz,received_at:timestamp_ntz>" in text
+
+
+@pytest.mark.parametrize("plan", [plays.drive_summary, plays.play_preview, plays.possession_summary,
+                                  plays.scoring_consistency_check, plays.game_documents],
+                         ids=lambda f: f.__name__)
+def test_per_game_steps_reuse_the_game_partitioning(spark, sf_small, plan):
+    """Two shuffles of the feed (dedupe, then by game); nothing per game adds another."""
+    text = physical(plan(spark, sf_small))
+    assert text.count("Exchange hashpartitioning") + text.count("Exchange RoundRobin") <= 2, text
