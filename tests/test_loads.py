@@ -125,3 +125,16 @@ def test_quality_run_records_findings(spark, sf_small):
     quarantined = wh.read_audit("quarantine_player_weeks")
     assert quarantined is not None and "failed" in quarantined.columns
     assert wh.read_audit("data_quality").count() == 6
+
+
+def test_season_version_with_new_column_reads_beside_older_ones(spark, sf_small):
+    plays = RawTables(spark, sf_small).plays
+    cur = current_plays(plays)
+    wh = fresh_warehouse(spark)
+    loads.publish_snapshot_run(wh, "core.pbp", cur, by_season=True)
+    season = cur.agg(F.max("season")).first()[0]
+    newer = cur.filter(F.col("season") == season).withColumn("weather", F.lit("clear"))
+    loads.replace_partition_run(wh, "core.pbp", season, newer)
+    table = wh.read("core.pbp")
+    assert "weather" in table.columns
+    assert table.filter(F.col("weather").isNull()).count() == cur.filter(F.col("season") != season).count()

@@ -38,7 +38,8 @@ def change_counts(incoming: DataFrame, existing: DataFrame | None, key_cols: Seq
       repeated keys multiply;
     * deleted: existing rows whose key has no incoming row.
 
-    NULL keys match each other (the key is compared as one struct).  Each side is first
+    Sides are aligned by column name (a column only the incoming side has is NULL on the
+    existing side).  NULL keys match each other (the key is compared as one struct).  Each side is first
     reduced to counts per (key, digest) with a map-side combined aggregate, so a hot key
     never materialises its pairs: per key, differing pairs = n_in * n_ex - sum over equal
     digests of n_in(d) * n_ex(d).
@@ -56,6 +57,9 @@ def change_counts(incoming: DataFrame, existing: DataFrame | None, key_cols: Seq
         return (df.select(*by, key, row_digest(compare_cols).alias("__digest"))
                 .groupBy(*by, "__key", "__digest").agg(F.count(F.lit(1)).alias(n)))
 
+    if existing is not None:
+        from touchline.operators.contracts import align_to
+        existing = align_to(existing, incoming.schema)
     inc = reduce(incoming, "n_in")
     if existing is None:
         ex = inc.limit(0).select(*by, "__key", "__digest", F.col("n_in").alias("n_ex"))

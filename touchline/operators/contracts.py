@@ -89,14 +89,24 @@ def resolve_datasets(spark: SparkSession, catalog: Mapping[str, DataFrame],
 
 
 def conform(df: DataFrame, fields=PLAY_FIELDS) -> DataFrame:
-    """One select: each logical field from its first present alias, else a typed NULL."""
+    """One select: each logical field from its first present alias, else a typed NULL.
+    Values that do not convert to the field's type become NULL (``try_cast``)."""
     cols = []
     for name, typ, aliases in fields:
         src = first_present(df.columns, aliases)
-        cols.append((F.col(f"`{src}`").cast(typ) if src else F.lit(None).cast(typ)).alias(name))
+        cols.append((F.col(f"`{src}`").try_cast(typ) if src else F.lit(None).cast(typ)).alias(name))
     return df.select(*cols)
 
 
+def align_to(df: DataFrame, schema) -> DataFrame:
+    """``df`` with exactly the columns of ``schema``, by name and in its order: columns it
+    lacks become typed NULLs and columns ``schema`` lacks are dropped.  Lets an incoming
+    snapshot with a new upstream column be compared with, or read beside, an older one."""
+    present = set(df.columns)
+    return df.select(*[(F.col(f"`{f.name}`") if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+                       for f in schema.fields])
+
+
 def infer_player_key(columns: Sequence[str]) -> tuple[list[str] | None, list[str]]:
     """Unique key of weekly player rows from a column list: season, then season_type or
     game_type, then week or game_id, then player_id; season and player_id are required."""

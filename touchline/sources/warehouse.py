@@ -214,7 +214,7 @@ class Warehouse:
             return None
         out = parts[0]
         for p in parts[1:]:
-            out = out.unionByName(p)
+            out = out.unionByName(p, allowMissingColumns=True)
         return out
 
     # ------------------------------------------------------------------ audit
