@@ -380,9 +380,18 @@ def data_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     recon = reconcile_df(current_games(t.schedule_snapshots), current_plays(plays))
     flagged = pw.select(F.size(failed_checks(implausible_checks())).alias("n_failed"))
+    # one pass over the feed serves both of its checks: counts per play key, with the
+    # NULL-EPA rows of each key summed alongside
+    per_play = (plays.groupBy("game_id", "play_id")
+                .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("epa").isNull()).alias("null_epa")))
+    feed = per_play.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("dup_rows"),
+                        F.coalesce(F.sum("null_epa"), F.lit(0)).alias("null_epa"))
+    feed_checks = feed.select(F.explode(F.array(
+        check_result("plays_duplicate_key", "error", F.col("rows"), F.col("dup_rows")),
+        check_result("plays_null_epa", "warn", F.col("rows"), F.col("null_epa")))).alias("r"))
     parts = [
-        key_check("plays_duplicate_key", plays, ["game_id", "play_id"]),
-        plays.agg(check_result("plays_null_epa", "warn", F.count(F.lit(1)), F.count_if(F.col("epa").isNull())).alias("r")),
+        feed_checks,
         key_check("games_duplicate_key", nth_newest_capture(t.schedule_snapshots, 1), ["game_id"]),
         key_check("team_seasons_duplicate_key", t.team_seasons, ["season", "team_abbr"]),
         recon.agg(check_result("games_score_mismatch", "warn", F.count(F.lit(1)),
