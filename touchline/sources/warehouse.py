@@ -5,7 +5,8 @@ Layout under ``root``::
 
     stg/<name>/v=<time>/                staging tables; each run adds a newer version
     core/<table>/run=<run_id>/          one version of a core table written by one run
-                                        (season tables carry a ``_season`` partition)
+                                        (partitioned tables carry a ``_part`` partition,
+                                        the season for league tables)
     _commits/<seq>.json                 append-only commit log: (table, season, run) entries
     audit/<name>/                       append-only audit tables
 
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SEASON_PART = "_season"
+PART_COL = "_part"
 
 
 @dataclass(frozen=True)
@@ -103,13 +104,16 @@ class Warehouse:
         return self.spark.read.parquet(self.path("stg", name, versions[-1])) if versions else None
 
     # ------------------------------------------------------------------ versions and commits
-    def write_version(self, table_fqn: str, df: DataFrame, run_id: str, by_season: bool) -> str:
-        """Write one run's version of a core table (not yet visible)."""
+    def write_version(self, table_fqn: str, df: DataFrame, run_id: str, by_season: bool,
+                      part_col: str = "season") -> str:
+        """Write one run's version of a core table (not yet visible).  A partitioned
+        version is laid out by ``part_col`` (the season for league tables), so that later
+        commits can replace single partitions of it."""
         target = self.path("core", table_fqn, f"run={run_id}")
-        w = df.withColumn(SEASON_PART, F.col("season")) if by_season else df
+        w = df.withColumn(PART_COL, F.col(part_col).cast("int")) if by_season else df
         writer = w.write
         if by_season:
-            writer = writer.partitionBy(SEASON_PART)
+            writer = writer.partitionBy(PART_COL)
         writer.parquet(target)
         return target
 
@@ -118,11 +122,14 @@ class Warehouse:
         that an empty version reads as an empty table."""
         full = T.StructType(list(schema.fields))
         if by_season:
-            full = full.add(SEASON_PART, T.IntegerType())
+            full = full.add(PART_COL, T.IntegerType())
         df = self.spark.read.schema(full).parquet(path)
-        return df.drop(SEASON_PART) if by_season else df
+        return df.drop(PART_COL) if by_season else df
 
     def commit(self, run_id: str, entries: Iterable[tuple]) -> None:
+        self._commit_entries(run_id, list(entries))
+
+    def _commit_entries(self, run_id: str, entries: list[tuple]) -> None:
         """Make versions visible together: one commit file for all (table, season) entries.
 
         An entry is (table_fqn, season or None for the whole table, version path, schema,
@@ -147,7 +154,9 @@ class Warehouse:
         out.close()
         if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(self.path("_commits", name))):
             raise OSError(f"could not publish commit {name}")
-        self._commit_cache = None
+        if self._commit_cache is not None:
+            # this handle is the writer: extend its view instead of listing the log again
+            self._commit_cache = self._commit_cache + [CommitEntry(**json.loads(line)) for line in lines]
 
     def commits(self, refresh: bool = False) -> list:
         """The commit log (metadata: one entry per committed table version), read once per
@@ -197,19 +206,19 @@ class Warehouse:
             meta = json.loads(c.schema_json)
             schema = T.StructType.fromJson(json.loads(meta["schema"]))
             if meta["by_season"]:
-                schema = schema.add(SEASON_PART, T.IntegerType())
+                schema = schema.add(PART_COL, T.IntegerType())
             return self.spark.read.schema(schema).parquet(c.path), meta["by_season"]
 
         if base is not None:
             df, by_season = load(base)
             if seasons and by_season:
-                df = df.filter(F.col(SEASON_PART).isNull() | ~F.col(SEASON_PART).isin(list(seasons)))
+                df = df.filter(F.col(PART_COL).isNull() | ~F.col(PART_COL).isin(list(seasons)))
             if only_seasons is not None:
-                df = df.filter((F.col(SEASON_PART) if by_season else F.col("season")).isin(list(only_seasons)))
-            parts.append(df.drop(SEASON_PART) if by_season else df)
+                df = df.filter((F.col(PART_COL) if by_season else F.col("season")).isin(list(only_seasons)))
+            parts.append(df.drop(PART_COL) if by_season else df)
         for season, c in seasons.items():
             df, by_season = load(c)
-            parts.append(df.filter(F.col(SEASON_PART) == season).drop(SEASON_PART) if by_season else df)
+            parts.append(df.filter(F.col(PART_COL) == season).drop(PART_COL) if by_season else df)
         if not parts:
             return None
         out = parts[0]

@@ -1,19 +1,20 @@
 """Structured Streaming over the play feed.
 
 ``upsert_feed`` reads the feed as a stream with a declared schema and merges every
-micro-batch into a current-plays table keyed by (game_id, play_id).  Without a table
-format that offers MERGE, the table is merge-on-read: each micro-batch writes the latest
-version of each key it carried into a new folder (named by the stream's checkpoint and
-the batch id; a batch replayed after a failure adds a copy, never deletes), and readers
-take the latest version per key over all folders (:func:`read_current`).  Because "latest per key" is idempotent and
-associative, a restart from the checkpoint yields the same table as one uninterrupted
-run, late rows of any delay still win when newer, and an older version arriving late
-never replaces a newer one.  :func:`compact` folds the folders into one base version.
+micro-batch into a current-plays table keyed by (game_id, play_id).  The table lives in a
+warehouse folder, split into buckets by a hash of the game id.  A micro-batch keeps the
+latest version of each key it carries, reads only the buckets it touches (partition
+pruning), merges them with its rows, writes the merged buckets as a new version and
+commits them in one commit-log entry.  Readers take the newest committed version of each
+bucket, so they never see a half-merged batch, and the work of a batch is bounded by the
+buckets it touches, not by the history of the stream.  Replaying a batch after a failure
+recomputes the same merged rows (latest-per-key is idempotent), so a restart from the
+checkpoint yields the same table as one uninterrupted run; a version written but not
+committed is never read.
 """
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from touchline.operators.latest import latest_versions
 from touchline.plans.common import PLAY_KEY
 from touchline.plans.plays import late_arrivals_df
 from touchline.session import new_run_dir
+from touchline.sources.warehouse import Warehouse
 
 # Declared schema of the play feed.
 PLAYS_SCHEMA = (
@@ -35,6 +37,10 @@ PLAYS_SCHEMA = (
     "receiver_player_id string, received_at timestamp_ntz"
 )
 
+CURRENT_TABLE = "current_plays"
+BUCKET_COL = "game_bucket"
+
+
 def feed_stream(spark: SparkSession, feed_dir: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed folder as a stream of Parquet files (optionally only names matching
@@ -47,21 +53,28 @@ def feed_stream(spark: SparkSession, feed_dir: str, file_glob: str | None = None
     return reader.parquet(feed_dir)
 
 
-def _merge_batch(target: str, stream_tag: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_versions(batch, PLAY_KEY, "received_at")
-        # A batch replayed after a failure writes a second folder with the same rows;
-        # readers take the latest version per key, so the copy changes nothing.
-        latest.write.parquet(f"{target}/{stream_tag}-{batch_id:010d}-{uuid.uuid4().hex[:8]}")
-    return merge
+def merge_batch(wh: Warehouse, batch: DataFrame, buckets: int) -> None:
+    """Merge one micro-batch into the bucketed current-plays table of ``wh``."""
+    rows = batch.withColumn(BUCKET_COL, F.pmod(F.xxhash64("game_id"), F.lit(buckets)).cast("int"))
+    touched = [r[0] for r in rows.select(BUCKET_COL).distinct().collect()]
+    if not touched:
+        return
+    existing = wh.read(CURRENT_TABLE, only_seasons=touched)
+    merged_input = rows if existing is None else rows.unionByName(existing, allowMissingColumns=True)
+    merged = latest_versions(merged_input, PLAY_KEY, "received_at", cluster_by=(BUCKET_COL,))
+    version = f"{uuid.uuid4().hex}"
+    path = wh.write_version(CURRENT_TABLE, merged, version, by_season=True, part_col=BUCKET_COL)
+    wh.commit(version, [(CURRENT_TABLE, b, path, merged.schema, True) for b in sorted(touched)])
 
 
 def upsert_feed(spark: SparkSession, feed_dir: str, target: str, checkpoint: str, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start (and with ``available_now`` run to the end of) the upsert stream."""
-    stream_tag = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
+                max_files_per_trigger: int | None = None, available_now: bool = True, buckets: int = 64):
+    """Start (and with ``available_now`` run to the end of) the upsert stream into the
+    current-plays table under ``target``."""
+    wh = Warehouse(spark, target)
+    wh.ensure_areas()
     writer = (feed_stream(spark, feed_dir, file_glob, max_files_per_trigger).writeStream
-              .foreachBatch(_merge_batch(target, stream_tag))
+              .foreachBatch(lambda batch, batch_id: merge_batch(wh, batch, buckets))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
@@ -71,15 +84,11 @@ def upsert_feed(spark: SparkSession, feed_dir: str, target: str, checkpoint: str
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
-    """The current-plays table: latest version per key over every merged batch."""
-    merged = spark.read.schema(PLAYS_SCHEMA).option("recursiveFileLookup", "true").parquet(target)
-    return latest_versions(merged, PLAY_KEY, "received_at")
-
-
-def compact(spark: SparkSession, target: str, base: str) -> DataFrame:
-    """Write the current table once as a new base version (to a new folder) and return it."""
-    read_current(spark, target).write.parquet(base)
-    return spark.read.schema(PLAYS_SCHEMA).parquet(base)
+    """The current-plays table: the newest committed version of every bucket."""
+    df = Warehouse(spark, target).read(CURRENT_TABLE)
+    if df is None:
+        return spark.createDataFrame([], PLAYS_SCHEMA)
+    return df.drop(BUCKET_COL)
 
 
 def plays_feed_upsert(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
