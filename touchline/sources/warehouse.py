@@ -216,9 +216,15 @@ class Warehouse:
             if only_seasons is not None:
                 df = df.filter((F.col(PART_COL) if by_season else F.col("season")).isin(list(only_seasons)))
             parts.append(df.drop(PART_COL) if by_season else df)
+        by_path: dict[str, list] = {}
         for season, c in seasons.items():
+            by_path.setdefault(c.path, []).append((season, c))
+        for entries_of_version in by_path.values():
+            # one scan per written version, pruned to the partitions it is current for
+            c = entries_of_version[0][1]
             df, by_season = load(c)
-            parts.append(df.filter(F.col(PART_COL) == season).drop(PART_COL) if by_season else df)
+            wanted_parts = [season for season, _ in entries_of_version]
+            parts.append(df.filter(F.col(PART_COL).isin(wanted_parts)).drop(PART_COL) if by_season else df)
         if not parts:
             return None
         out = parts[0]
