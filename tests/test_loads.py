@@ -138,3 +138,23 @@ def test_season_version_with_new_column_reads_beside_older_ones(spark, sf_small)
     table = wh.read("core.pbp")
     assert "weather" in table.columns
     assert table.filter(F.col("weather").isNull()).count() == cur.filter(F.col("season") != season).count()
+
+
+def test_error_during_load_marks_run_failed_and_publishes_nothing(spark, sf_small):
+    from touchline.operators.contracts import MissingColumnsError
+    wh = fresh_warehouse(spark)
+    weeks = RawTables(spark, sf_small).player_weeks.drop("player_id")
+    with pytest.raises(MissingColumnsError):
+        loads.load_player_stats_run(wh, weeks, min_rows=1)
+    assert wh.read("core.player_week_stats") is None
+    ledger = loads.RunLedger(wh).ledger().collect()
+    assert [(r.component, r.outcome, r.error_class) for r in ledger] == [
+        ("load_player_stats", "fail", "MissingColumnsError")]
+
+
+def test_total_wins_equal_total_losses(spark, data_root):
+    from touchline.plans import teams
+    for scale in ("sf0.01", "odd"):
+        r = (teams.team_season_record(spark, os.path.join(data_root, scale))
+             .agg(F.sum("wins").alias("w"), F.sum("losses").alias("l")).collect()[0])
+        assert r.w == r.l
