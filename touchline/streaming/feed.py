@@ -68,9 +68,13 @@ def merge_batch(wh: Warehouse, batch: DataFrame, buckets: int) -> None:
 
 
 def upsert_feed(spark: SparkSession, feed_dir: str, target: str, checkpoint: str, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None, available_now: bool = True, buckets: int = 64):
+                max_files_per_trigger: int | None = None, available_now: bool = True, buckets: int = 16):
     """Start (and with ``available_now`` run to the end of) the upsert stream into the
-    current-plays table under ``target``."""
+    current-plays table under ``target``.
+
+    ``buckets`` is part of the table's layout and must stay the same for a table: more
+    buckets make a batch that touches few games rewrite less (raise it for a large feed),
+    fewer buckets mean fewer, larger files."""
     wh = Warehouse(spark, target)
     wh.ensure_areas()
     writer = (feed_stream(spark, feed_dir, file_glob, max_files_per_trigger).writeStream
