@@ -6,7 +6,7 @@ and duplicate keys, count changes against what core holds, write run-scoped vers
 commit them together only when every gate passed, record table statistics and finish
 the run.  A failure marks the run 'fail' and leaves the published data untouched.
 
-Only bounded results reach the driver: per-table counts and the outcome.
+Only bounded results reach the Spark driver: per-table counts and the outcome.
 """
 
 from __future__ import annotations

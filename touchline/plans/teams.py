@@ -17,7 +17,7 @@ def player_source(rosters: DataFrame, player_weeks: DataFrame) -> DataFrame:
     """(team, player_id) pairs: rosters, or weekly statistics when rosters name no team.
 
     Whether rosters carry any team is decided by a probe that stops at the first such row
-    (``limit(1)``) before the plan is built; only that one flag reaches the driver."""
+    (``limit(1)``) before the plan is built; only that one flag reaches the Spark driver."""
     from_rosters = rosters.select(F.col("team"), "player_id").filter(F.col("team").isNotNull())
     from_weeks = player_weeks.select(F.col("recent_team").alias("team"), "player_id").filter(F.col("team").isNotNull())
     has_roster = rosters.filter(F.col("team").isNotNull()).limit(1).count() > 0
