@@ -16,6 +16,7 @@ COLS = ("game_id string, play_id bigint, season int, season_type string, week in
 
 
 def play(pid, pos, dfn, home, away, td=0, sf=0, fg=None, xp=None, tp=None, td_team=None, recv=0):
+    # made-up plays of one made-up game, for the test only
     return ("G1", pid, 2024, "REG", 1, "HOM", "AWY", pos, dfn, 1, 3600 - pid, 900, f"play {pid}", td, sf, fg, xp, tp,
             td_team, home, away, T0 + dt.timedelta(seconds=recv))
 
