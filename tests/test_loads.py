@@ -158,3 +158,13 @@ def test_total_wins_equal_total_losses(spark, data_root):
         r = (teams.team_season_record(spark, os.path.join(data_root, scale))
              .agg(F.sum("wins").alias("w"), F.sum("losses").alias("l")).collect()[0])
         assert r.w == r.l
+
+
+def test_landed_files_are_recorded(spark, sf_small):
+    from touchline.plans import files, findings
+    wh = fresh_warehouse(spark)
+    crawl = RawTables(spark, sf_small).project_files
+    findings.record_landed_files(wh, crawl, "run-1")
+    recorded = wh.read_audit("ingest_source_file")
+    assert recorded.count() == files.source_manifest_df(crawl).count()
+    assert recorded.filter(F.col("run_id") != "run-1").count() == 0

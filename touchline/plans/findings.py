@@ -64,3 +64,14 @@ def quality_run(spark: SparkSession, tables_dir: str, warehouse_dir: str | None
     outcome = "ok" if results.filter(F.col("outcome") == "fail").limit(1).count() == 0 else "fail"
     ledger.finish(run_id, outcome, {"checks": results.count()})
     return wh.read_audit("data_quality").filter(F.col("run_id") == run_id).drop("run_id", "found_at")
+
+
+def record_landed_files(wh: Warehouse, files: DataFrame, run_id: str) -> None:
+    """Append a provenance row per landed raw file of a crawl (digest and size computed
+    where the content is read) to the source-file audit table."""
+    from touchline.plans.files import source_manifest_df
+
+    manifest = source_manifest_df(files)
+    wh.append_audit("ingest_source_file", manifest.select(
+        F.expr("uuid()").alias("file_id"), F.lit(run_id).alias("run_id"), "source", "dataset",
+        F.col("local_path").alias("url"), "local_path", "retrieved_at", "sha256", "size_bytes"))
