@@ -240,17 +240,23 @@ def column_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 COVERAGE_DATASETS = ["Games", "Play-by-play", "Teams", "Player week stats", "Team week stats", "Rosters"]
 
 
-def coverage_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per logical dataset: present, current rows, last audited rows and when last seen."""
+def coverage_overview(spark: SparkSession, tables_dir: str, table_counts: DataFrame | None = None) -> DataFrame:
+    """Per logical dataset: present, current rows, last audited rows and when last seen.
+
+    ``table_counts`` (table_name, row_count) of the raw tables, when a caller has already
+    counted them, is reused instead of scanning the tables again."""
     catalog = core_catalog(spark, tables_dir)
     resolved = [(label, C.resolve(catalog, cands)) for label, cands in C.DATASET_CANDIDATES
                 if label in COVERAGE_DATASETS]
-    meta = spark.createDataFrame(resolved, "dataset string, table_fqn string")
-    counts = C.count_rows(spark, {fqn: catalog[fqn] for _, fqn in resolved if fqn}).withColumnRenamed(
-        "table_name", "table_fqn").withColumnRenamed("row_count", "current_rows")
+    meta = spark.createDataFrame([(label, fqn, CORE_TABLES.get(fqn)) for label, fqn in resolved],
+                                 "dataset string, table_fqn string, raw_name string")
+    if table_counts is None:
+        table_counts = C.count_rows(spark, {CORE_TABLES[fqn]: catalog[fqn] for _, fqn in resolved if fqn})
+    counts = table_counts.select(F.col("table_name").alias("raw_name"), F.col("row_count").alias("current_rows"))
+    meta = meta.join(counts, "raw_name", "left").drop("raw_name")
     stats = newest_stat_per_table(RawTables(spark, tables_dir).table_stats).select(
         "table_fqn", F.col("row_count").alias("audited_rows"), F.col("captured_at").alias("last_seen"))
-    return (meta.join(counts, "table_fqn", "left").join(stats, "table_fqn", "left")
+    return (meta.join(stats, "table_fqn", "left")
             .select("dataset", "table_fqn", F.col("table_fqn").isNotNull().alias("present"), "current_rows",
                     "audited_rows", "last_seen"))
 
@@ -268,14 +274,16 @@ def warehouse_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
         return ranked.select(F.lit(name).alias("section"), F.col("__pos").cast("int").alias("position"),
                              F.to_json(F.struct(*[c for c in df.columns])).alias("item"))
 
+    inventory = table_inventory(spark, tables_dir)
     runs = latest_runs_df(t.ingest_runs, 10)
     ok_run = (runs.filter(F.col("outcome") == "ok").orderBy("rank").limit(1))
     parts = [
-        section("tables", table_inventory(spark, tables_dir), ["table_name"]),
+        section("tables", inventory, ["table_name"]),
         section("runs", runs, ["rank"]),
         section("season_overview", week_overview(current_games(t.schedule_snapshots)),
                 [F.col("season").desc_nulls_last(), F.col("season_type").asc_nulls_last(), F.col("week").asc_nulls_last()]),
-        section("coverage", coverage_overview(spark, tables_dir), ["dataset"]),
+        section("coverage", coverage_overview(spark, tables_dir, inventory.select("table_name", "row_count")),
+                ["dataset"]),
         section("latest_stats", latest_table_stats_df(t.table_stats), ["table_fqn"]),
         section("latest_ok_run", ok_run, ["rank"]),
     ]
