@@ -116,15 +116,22 @@ def record_source_files(wh: Warehouse, run_id: str | list[str], source: str, dat
     wh.append_audit("ingest_source_file", rows)
 
 
-def record_table_stats(wh: Warehouse, run_id: str, stats: list[tuple[str, DataFrame, str]]) -> None:
+def record_table_stats(wh: Warehouse, run_id: str, stats: list[tuple[str, DataFrame | int, str]]) -> None:
     """Append (table, row count, previous recorded count, delta, note) for each table.
-    Counts are aggregates of the published versions; previous counts come from the audit."""
+    A count is either known (the rows just published) or an aggregate of a DataFrame;
+    previous counts come from the audit."""
     prev = wh.read_audit("ingest_table_stat", TABLE_STAT_SCHEMA)
     newest = (prev.groupBy("table_fqn").agg(F.max(F.struct("captured_at", "stat_id", "row_count")).alias("p"))
               .select("table_fqn", F.col("p.row_count").alias("previous_row_count")))
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(fqn).alias("table_fqn"), "row_count",
-                                                                 F.lit(note).alias("note"))
-             for fqn, df, note in stats]
+
+    def count_of(fqn: str, src, note: str) -> DataFrame:
+        if isinstance(src, int):
+            return wh.spark.range(1).select(F.lit(fqn).alias("table_fqn"), F.lit(src).cast("bigint").alias("row_count"),
+                                            F.lit(note).alias("note"))
+        return src.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(fqn).alias("table_fqn"), "row_count",
+                                                                    F.lit(note).alias("note"))
+
+    parts = [count_of(fqn, src, note) for fqn, src, note in stats]
     counts = parts[0]
     for p in parts[1:]:
         counts = counts.unionByName(p)
@@ -204,8 +211,8 @@ def load_games_teams_run(wh: Warehouse, snapshots: DataFrame, team_seasons: Data
             wh.commit(run_id, [("core.game", None, g_path, games_in.schema, False),
                                ("core.team_season", None, t_path, teams_in.schema, False)])
             prefix = f"season >= {season_min}"
-            record_table_stats(wh, run_id, [("core.game", wh.read("core.game"), game.note(prefix)),
-                                            ("core.team_season", wh.read("core.team_season"), team.note(prefix))])
+            record_table_stats(wh, run_id, [("core.game", game.incoming_rows, game.note(prefix)),
+                                            ("core.team_season", team.incoming_rows, team.note(prefix))])
         counts = {"games": game.__dict__, "teams": team.__dict__, "floors": {"games": n_games, "teams": n_teams}}
         ledger.finish(run_id, outcome, counts)
         return results_frame(spark, [game, team], outcome)
@@ -362,7 +369,7 @@ def load_player_stats_run(wh: Warehouse, player_weeks: DataFrame, season_min: in
             path = wh.write_version("core.player_week_stats", incoming, run_id, by_season=False)
             wh.commit(run_id, [("core.player_week_stats", None, path, incoming.schema, False)])
             note = f"key={','.join(key)}; " + stats.note(f"season >= {season_min}")
-            record_table_stats(wh, run_id, [("core.player_week_stats", wh.read("core.player_week_stats"), note)])
+            record_table_stats(wh, run_id, [("core.player_week_stats", stats.incoming_rows, note)])
         ledger.finish(run_id, outcome, {"player_week_stats": stats.__dict__, "key": key, "rows": n_rows})
         return results_frame(spark, [stats], outcome)
     except Exception as exc:
