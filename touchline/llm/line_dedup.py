@@ -45,7 +45,7 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     occurrences = staged(lines)
     found = staged(widespread_lines(occurrences, min_sites))
     extra = occurrences.join(found, "line").where(~F.col("doc_id").eqNullSafe(F.col("home"))).groupBy(
-        F.col("doc_id").alias("of")).agg(F.collect_set("line").alias("extra"))
+        F.col("doc_id").alias("of")).agg(F.collect_set("line").alias("extra")).hint("merge")  # has no size bound, so never broadcast
     row = docs.select(F.struct("*").alias("row")).join(extra, F.col("row.doc_id").eqNullSafe(F.col("of")), "left")
     text = F.array_join(F.filter(F.split("row.text", "\n"), lambda x: ~F.coalesce(
         F.array_contains("extra", _line_hash(x)), F.lit(False))), "\n")
