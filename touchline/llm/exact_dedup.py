@@ -38,7 +38,7 @@ def exact_duplicates(docs: DataFrame, first_bytes: int = FIRST_DIGIT_BYTES, grow
         shared = rows.groupBy(*digits).agg(F.max("doc_id").alias("keep"), F.count("*").alias("size")).where("size > 1")
         groups = staged(shared.withColumn("next", F.monotonically_increasing_id()))
         is_open = F.col("size").isNotNull() & (F.col("left") > width)
-        split = staged(rows.join(groups, digits, "left").select(
+        split = staged(rows.join(groups.hint("merge"), digits, "left").select(  # groups have no size bound, so never broadcast
             "doc_id", "text_sha256",
             F.when(is_open, F.col("next")).alias("part"),
             F.when(is_open, F.expr(f"substring(rest, {width + 1})")).alias("rest"),
