@@ -32,6 +32,7 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split, but not to the patt
 ROWS_AT_ONCE = 512
 PIECES_KEPT = 1 << 18
 SHORT_WORD = 24
+LEXICON_LETTERS = 64
 BYTES = [bytes((b,)) for b in range(256)]
 
 
@@ -223,9 +224,10 @@ def _decode_batches(batches: Iterator[pa.RecordBatch], names: dict[int, str]) ->
 
 
 def frequent_words(docs: DataFrame, n: int) -> list[str]:
-    """The `n` most frequent words of letters in all texts, ties in alphabetical order."""
+    """The `n` most frequent words of up to `LEXICON_LETTERS` letters in all texts, ties in alphabetical order."""
     words = docs.select(F.explode(F.split(F.lower("text"), " ")).alias("word")).groupBy("word").count()
-    return [r["word"] for r in words.where(r"word rlike '^\\p{L}+$'").orderBy(F.desc("count"), "word").limit(n).collect()]
+    listed = words.where(F.col("word").rlike(rf"^\p{{L}}{{1,{LEXICON_LETTERS}}}$"))
+    return [r["word"] for r in listed.orderBy(F.desc("count"), "word").limit(n).collect()]
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = 32768) -> DataFrame:
