@@ -21,11 +21,12 @@ def fold_run_events(starts: DataFrame, finishes: DataFrame, check_unknown: bool
     ``retry_count`` then 0) and the duration in whole milliseconds.
 
     A finish event for a run id without a start event raises :class:`UnknownRunError`;
-    the check is one anti-join count."""
+    the check is one anti-join aggregate."""
     if check_unknown:
-        orphans = finishes.join(starts.select("run_id"), "run_id", "left_anti").select("run_id").limit(5).collect()
-        if orphans:
-            raise UnknownRunError(f"finish event for unknown run id(s): {[r.run_id for r in orphans]}")
+        orphans = finishes.join(starts.select("run_id"), "run_id", "left_anti").agg(
+            F.count_distinct("run_id").alias("n"), F.min("run_id").alias("first")).first()
+        if orphans["n"]:
+            raise UnknownRunError(f"finish events for {orphans['n']} unknown run id(s), the first is {orphans['first']}")
     fin = (finishes.groupBy("run_id")
            .agg(F.max(F.struct("ended_at", "outcome", "counts_json", "retry_count", "error_class", "error_code",
                                "error_message")).alias("f")))

@@ -3,7 +3,9 @@ team names and the two sides of every game."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.latest import latest_versions, newest_capture
@@ -41,6 +43,14 @@ def with_team_name(df: DataFrame, names: DataFrame, code_col: str, name_col: str
             .drop(f"__c_{name_col}", f"__n_{name_col}"))
 
 
+def newest_first(keys: Sequence[str], columns: Sequence[str]) -> Column:
+    """Aggregate: a group's rows as an array of structs of ``columns``, greatest ``keys`` first, ties by
+    the columns in ascending order."""
+    order = [(-F.col(k)).alias(f"key{i}") for i, k in enumerate(keys)]
+    rows = F.array_sort(F.collect_list(F.struct(*order, F.struct(*columns).alias("row"))))
+    return F.transform(rows, lambda x: x["row"])
+
+
 def game_sides(games: DataFrame) -> DataFrame:
     """Two rows per game row: the home side and the away side, each with its own points
     for and against and the opponent.  ``inline`` keeps it a narrow projection (no join)."""

@@ -198,11 +198,15 @@ def spotlight(games: DataFrame, player_weeks: DataFrame, overall: int = 24, per_
     lines = player_weeks.select("season", "week", F.col("recent_team").alias("team"), "player_id", "player_name",
                                 "position", "passing_yards", "rushing_yards", "receiving_yards",
                                 "fantasy_points_ppr")
-    cand = sides.join(lines, ["season", "week", "team"], "inner")
     order = [F.col("fantasy_points_ppr").desc_nulls_last(), F.col("player_name").asc_nulls_last(),
              F.col("player_id").asc_nulls_last(), F.col("position").asc_nulls_last(),
              F.col("passing_yards").asc_nulls_last(), F.col("rushing_yards").asc_nulls_last(),
-             F.col("receiving_yards").asc_nulls_last(), F.col("side").asc()]
+             F.col("receiving_yards").asc_nulls_last()]
+    # No game shows more than `overall` lines of one team, so the rest need not meet its games.
+    leading = (lines.withColumn("__line", F.row_number().over(Window.partitionBy("season", "week", "team").orderBy(*order)))
+               .filter(F.col("__line") <= overall).drop("__line"))
+    cand = sides.join(leading, ["season", "week", "team"], "inner")
+    order = [*order, F.col("side").asc()]
     game_key = ["game_id", "season", "week", "home_team", "away_team"]
     top = (cand.withColumn("__overall", F.row_number().over(Window.partitionBy(*game_key).orderBy(*order)))
            .filter(F.col("__overall") <= overall))

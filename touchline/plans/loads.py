@@ -89,7 +89,7 @@ class RunLedger:
             err_code = getattr(error, "code", None) if error is not None else None
             rows.append((run_id, now, outcome, json.dumps(counts or {}, separators=(",", ":"), sort_keys=True),
                          retry_count, type(error).__name__ if error is not None else None,
-                         None if err_code is None else str(err_code), None if error is None else str(error)[:2000]))
+                         None if err_code is None else str(err_code), None if error is None else str(error)))
         df = self.spark.createDataFrame(rows, FINISH_EVENT_SCHEMA.replace("ended_at timestamp_ntz", "ended_at string"))
         self.wh.append_audit("run_finish", df.withColumn("ended_at", F.to_timestamp_ntz("ended_at")).coalesce(1))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import is_blank, round_half_away
 from touchline.operators.topk import ranked_top_k, top_k_per_group
-from touchline.plans.common import team_names
+from touchline.plans.common import newest_first, team_names
 from touchline.plans.teams import METRICS
 from touchline.sources.tables import RawTables
 
@@ -255,12 +255,10 @@ def player_detail(spark: SparkSession, tables_dir: str, player_id: str | None =
     base = aggregate_players(pw)
     prof = profiles(t.players, t.rosters, t.player_weeks).select(
         "player_id", F.struct(*[c for c in ("player_name",) + PROFILE_ATTRS]).alias("profile"))
-    hist = team_history(pw).groupBy("player_id").agg(F.array_sort(F.collect_list(F.struct(
-        (-F.col("last_season")).alias("order"), "team", "first_season", "last_season", "rows",
-        "player_name"))).alias("team_history"))
-    log = week_log(pw).groupBy("player_id").agg(F.array_sort(F.collect_list(F.struct(
-        (-F.col("season")).alias("order_season"), (-F.col("week")).alias("order_week"), "season_type", "team",
-        "opponent", *METRICS))).alias("week_log"))
+    hist = team_history(pw).groupBy("player_id").agg(newest_first(
+        ["last_season"], ["team", "first_season", "last_season", "rows", "player_name"]).alias("team_history"))
+    log = week_log(pw).groupBy("player_id").agg(newest_first(
+        ["season", "week"], ["season", "week", "season_type", "team", "opponent", *METRICS]).alias("week_log"))
     seasons = season_totals(pw).groupBy("player_id").agg(F.array_sort(F.collect_list(F.struct(
         "season", "games", *METRICS))).alias("season_totals"))
     career = career_totals(pw).groupBy("player_id").agg(F.array_sort(F.collect_list(F.struct(

@@ -12,16 +12,17 @@ rec AS (
   FROM sides WHERE team IS NOT NULL AND pf IS NOT NULL AND pa IS NOT NULL GROUP BY season, team
 ),
 div AS (
-  SELECT team_abbr AS team, season, team_conf, team_division FROM (
-    SELECT *, row_number() OVER (PARTITION BY team_abbr, season ORDER BY team_conf NULLS FIRST, team_division NULLS FIRST) AS rn
+  SELECT team_abbr AS team, season, league_id, team_conf, team_division FROM (
+    SELECT *, row_number() OVER (PARTITION BY team_abbr, season ORDER BY team_conf NULLS FIRST, team_division NULLS FIRST, league_id NULLS FIRST) AS rn
     FROM team_seasons) WHERE rn = 1
 ),
 j AS (
-  SELECT r.*, d.team_conf, d.team_division,
+  SELECT r.*, d.league_id, d.team_conf, d.team_division,
          CAST(round((CAST(wins AS DECIMAL(20,1)) + ties * 0.5) / games, 3) AS DOUBLE) AS win_pct
   FROM rec r LEFT JOIN div d ON d.team = r.team AND d.season = r.season
 )
-SELECT season, team_conf, team_division, team, games, wins, losses, ties, win_pct,
-       CAST(row_number() OVER (PARTITION BY season, team_conf, team_division ORDER BY win_pct DESC, wins DESC, team) AS INTEGER) AS division_rank,
-       CAST(max(wins - losses) OVER (PARTITION BY season, team_conf, team_division) - (wins - losses) AS DOUBLE) / 2 AS games_behind
+SELECT season, league_id, team_conf, team_division, team, games, wins, losses, ties, win_pct,
+       CAST(row_number() OVER division AS INTEGER) AS division_rank,
+       CAST(first_value(wins - losses) OVER division - (wins - losses) AS DOUBLE) / 2 AS games_behind
 FROM j
+WINDOW division AS (PARTITION BY season, league_id, team_conf, team_division ORDER BY win_pct DESC, wins DESC, team)

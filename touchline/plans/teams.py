@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import is_blank
 from touchline.operators.topk import top_k_per_group
-from touchline.plans.common import current_games, game_sides, team_names
+from touchline.plans.common import current_games, game_sides, newest_first, team_names
 from touchline.sources.tables import RawTables
 
 METRICS = ("passing_yards", "rushing_yards", "receiving_yards", "fantasy_points_ppr")
@@ -97,7 +97,10 @@ def team_week_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def team_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per team over all seasons: seasons, weeks, points for and against, wins, losses."""
-    games = current_games(RawTables(spark, tables_dir).schedule_snapshots)
+    return totals(current_games(RawTables(spark, tables_dir).schedule_snapshots))
+
+
+def totals(games: DataFrame) -> DataFrame:
     sides = game_sides(games).filter(F.col("team").isNotNull())
     pf, pa = F.col("points_for"), F.col("points_against")
     return (sides.groupBy("team")
@@ -127,7 +130,10 @@ def roster_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def roster_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Players per position among each team-season's previewed roster entries."""
-    prev = roster_preview_df(RawTables(spark, tables_dir).rosters)
+    return position_groups(roster_preview_df(RawTables(spark, tables_dir).rosters))
+
+
+def position_groups(prev: DataFrame) -> DataFrame:
     pos = F.when(is_blank(F.col("position")), F.lit("n/a")).otherwise(F.col("position"))
     return prev.groupBy("team", "season", pos.alias("position")).agg(F.count(F.lit(1)).alias("players"))
 
@@ -165,26 +171,32 @@ def team_detail(spark: SparkSession, tables_dir: str, team_code: str | None = No
                                              F.col("game_id").asc()], 12)
     newest = newest.groupBy("team").agg(F.array_sort(F.collect_list(F.struct(
         "rank", "game_id", "season", "week", "opponent", "points_for", "points_against"))).alias("recent_games"))
-    records = season_records(games).groupBy("team").agg(
-        F.array_sort(F.collect_list(F.struct((-F.col("season")).alias("order"), "season", "games", "wins", "losses",
-                                             "points_for", "points_against"))).alias("season_records"))
-    roster = roster_preview_df(t.rosters).groupBy("team").agg(
-        F.array_sort(F.collect_list(F.struct((-F.col("season")).alias("order"), "season", "rank", "player_id",
-                                             "player_name", "position", "jersey_number"))).alias("roster_preview"))
+    records = season_records(games).groupBy("team").agg(newest_first(
+        ["season"], ["season", "games", "wins", "losses", "points_for", "points_against"]).alias("season_records"))
+    weeks = log.groupBy("team").agg(newest_first(
+        ["season", "week"], ["season", "week", "game_id", "opponent", "points_for", "points_against"]).alias("week_log"))
+    sums = totals(games).select("team", F.struct(
+        "seasons", "weeks", "points_for", "points_against", "wins", "losses").alias("totals"))
+    preview = roster_preview_df(t.rosters)
+    roster = preview.groupBy("team").agg(newest_first(
+        ["season"], ["season", "rank", "player_id", "player_name", "position", "jersey_number"]).alias("roster_preview"))
+    groups = position_groups(preview).groupBy("team").agg(newest_first(
+        ["season"], ["season", "position", "players"]).alias("position_groups"))
     lead = leaders(t.player_weeks).groupBy("team").agg(
         F.array_sort(F.collect_list(F.struct("metric", "rank", "player_id", "player_name", "value"))).alias("leaders"))
-    return (listing.join(newest, listing["team_code"] == newest["team"], "left").drop("team")
-            .join(records, listing["team_code"] == records["team"], "left").drop("team")
-            .join(roster, listing["team_code"] == roster["team"], "left").drop("team")
-            .join(lead, listing["team_code"] == lead["team"], "left").drop("team"))
+    for part in (newest, records, weeks, sums, roster, groups, lead):
+        listing = listing.join(part.withColumnRenamed("team", "team_code"), "team_code", "left")
+    return listing
 
 
 def standings(games: DataFrame, team_seasons: DataFrame) -> DataFrame:
     """Division standings per season from played games (both scores present).
 
     Records are one aggregate over game sides; the division of a team is its team_seasons
-    row of that season (NULL conference and division for teams without one), and the rank
-    and games behind are a window over each division, a handful of teams."""
+    row of that season (NULL league, conference and division for teams without one), and the rank
+    and games behind are a window over each league's division, a handful of teams. Games behind
+    are measured from the team ranked first, so a team with more games but a lower percentage can
+    stand at less than zero."""
     sides = game_sides(games).filter(F.col("team").isNotNull() & F.col("points_for").isNotNull()
                                      & F.col("points_against").isNotNull())
     pf, pa = F.col("points_for"), F.col("points_against")
@@ -192,19 +204,18 @@ def standings(games: DataFrame, team_seasons: DataFrame) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("games"), F.count_if(pf > pa).alias("wins"),
                 F.count_if(pf < pa).alias("losses"), F.count_if(pf == pa).alias("ties")))
     div = (team_seasons.groupBy(F.col("team_abbr").alias("team"), "season")
-           .agg(F.min(F.struct("team_conf", "team_division")).alias("d"))
-           .select("team", "season", F.col("d.team_conf").alias("team_conf"),
+           .agg(F.min(F.struct("team_conf", "team_division", "league_id")).alias("d"))
+           .select("team", "season", F.col("d.league_id").alias("league_id"), F.col("d.team_conf").alias("team_conf"),
                    F.col("d.team_division").alias("team_division")))
     j = rec.join(div, ["team", "season"], "left")
     pct = F.round((F.col("wins").cast("decimal(20,1)") + F.col("ties") * F.lit(0.5).cast("decimal(2,1)"))
                   / F.col("games"), 3).cast("double")
-    w = Window.partitionBy("season", "team_conf", "team_division").orderBy(
+    w = Window.partitionBy("season", "league_id", "team_conf", "team_division").orderBy(
         F.col("win_pct").desc(), F.col("wins").desc(), F.col("team").asc())
     ranked = j.withColumn("win_pct", pct).withColumn("division_rank", F.row_number().over(w).cast("int"))
-    lead = Window.partitionBy("season", "team_conf", "team_division")
-    leader_diff = F.max(F.col("wins") - F.col("losses")).over(lead)
+    leader_diff = F.first(F.col("wins") - F.col("losses")).over(w)
     behind = ((leader_diff - (F.col("wins") - F.col("losses"))).cast("double") / 2)
-    return ranked.select("season", "team_conf", "team_division", "team", "games", "wins", "losses", "ties", "win_pct",
+    return ranked.select("season", "league_id", "team_conf", "team_division", "team", "games", "wins", "losses", "ties", "win_pct",
                          "division_rank", behind.alias("games_behind"))
 
 
