@@ -25,6 +25,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.staging import staged
 from touchline.session import new_run_dir
 
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
@@ -189,9 +190,8 @@ def _encode_batches(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, l
 
         def __missing__(self, piece: str) -> bytes:
             ids = b"".join(lexicon.get(word) or np.array(vocabulary.merge(word), "<u4").tobytes() for word in WORD.findall(piece))
-            if len(self) >= PIECES_KEPT:
-                self.clear()
-            self[piece] = ids
+            if len(self) < PIECES_KEPT:  # frequent pieces come early; clearing would only lose them
+                self[piece] = ids
             return ids
 
     pieces = Pieces()
@@ -224,13 +224,23 @@ def _decode_batches(batches: Iterator[pa.RecordBatch], names: dict[int, str]) ->
 
 
 def frequent_words(docs: DataFrame, n: int) -> list[str]:
-    """The `n` most frequent words of up to `LEXICON_LETTERS` letters in all texts, ties in alphabetical order."""
-    words = docs.select(F.explode(F.split(F.lower("text"), " ")).alias("word")).groupBy("word").count()
-    listed = words.where(F.col("word").rlike(rf"^\p{{L}}{{1,{LEXICON_LETTERS}}}$"))
-    return [r["word"] for r in listed.orderBy(F.desc("count"), "word").limit(n).collect()]
-
+    """The most frequent words of up to `LEXICON_LETTERS` letters in all texts, at most `n`.
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = 32768) -> DataFrame:
+    A histogram of the counts tells from which count on there are no more than `n` words, so that
+    only those leave the executors."""
+    words = docs.select(F.explode(F.split(F.lower("text"), " ")).alias("word")).groupBy("word").count()
+    counted = staged(words.where(F.col("count") > 1).where(F.col("word").rlike(rf"^\p{{L}}{{1,{LEXICON_LETTERS}}}$")))
+    level = F.floor(F.log2("count") * 16)
+    least, kept = None, 0
+    for r in counted.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
+        kept += r["words"]
+        if kept > n:
+            break
+        least = r["level"]
+    return [] if least is None else [r["word"] for r in counted.where(level >= least).select("word").collect()]
+
+
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = 131072) -> DataFrame:
     """One row per input row: `doc_id` and `ids`, the token ids as little-endian unsigned 32-bit numbers.
 
     Special tokens written out in a text become their ids, as in the `tokenizers` library; none is
