@@ -56,3 +56,11 @@ def test_per_game_steps_reuse_the_game_partitioning(spark, sf_small, plan):
     """Two shuffles of the feed (dedupe, then by game); nothing per game adds another."""
     text = physical(plan(spark, sf_small))
     assert text.count("Exchange hashpartitioning") + text.count("Exchange RoundRobin") <= 2, text
+
+
+@pytest.mark.parametrize("plan, unread", [(plays.possession_summary, "desc"), (plays.scoring_timeline, "epa"),
+                                          (plays.drive_summary, "desc")], ids=lambda v: getattr(v, "__name__", v))
+def test_current_plays_shuffle_only_the_needed_columns(spark, sf_small, plan, unread):
+    text = physical(plan(spark, sf_small))
+    grouped = [line for line in text.splitlines() if "HashAggregate(keys=[" in line and "__row_hash_a" in line]
+    assert grouped and not any(f"{unread}#" in line for line in grouped), text

@@ -83,6 +83,12 @@ PLANS = {
     "data_quality_checks": audit.data_quality_checks,
     "team_standings": teams.team_standings,
     "player_stat_categories": players.player_stat_categories,
+    "player_game_epa": plays.player_game_epa,
+    "drive_documents": plays.drive_documents,
+    "schedule_changes": games.schedule_changes,
+    "kickoff_weather": games.kickoff_weather,
+    "player_week_rank": players.player_week_rank,
+    "load_reliability": audit.load_reliability,
     "load_games_teams": loads.load_games_teams,
     "load_player_stats": loads.load_player_stats,
     "full_backfill": loads.full_backfill,

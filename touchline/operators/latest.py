@@ -11,9 +11,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROW_HASHES = ("__row_hash_a", "__row_hash_b")
+
+
+def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct rows of ``df``, each reduced to ``columns`` and a 128-bit hash of the whole row.
+
+    Rows that differ only in columns left out stay apart by their hash, so they count as often as
+    in ``df.distinct()``, while the shuffle carries the wanted columns alone.  Every value is hashed
+    with a NULL flag, because ``xxhash64`` skips NULLs."""
+    values = [part for c in df.columns for part in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))]
+    hashes = [F.xxhash64(F.lit(i), *values).alias(name) for i, name in enumerate(ROW_HASHES)]
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c in columns], *hashes).distinct()
+
 
 def latest_versions(df: DataFrame, keys: Sequence[str], version_col: str,
-                    cluster_by: Sequence[str] | None = None) -> DataFrame:
+                    cluster_by: Sequence[str] | None = None, columns: Sequence[str] | None = None) -> DataFrame:
     """Per key, the distinct rows carrying the greatest ``version_col``.
 
     Exact repeats collapse to one row; distinct rows that tie at the greatest version are
@@ -25,16 +38,19 @@ def latest_versions(df: DataFrame, keys: Sequence[str], version_col: str,
 
     ``cluster_by`` (a subset of ``keys``) shuffles by those columns only: the per-key
     window is satisfied by that partitioning, and so is any later window or aggregate
-    keyed by a superset of them (for plays, everything per game)."""
+    keyed by a superset of them (for plays, everything per game).
+
+    ``columns`` names what the caller needs besides the keys and the version; only that is
+    shuffled and returned, and the same rows are kept as without it."""
     from pyspark.sql import Window
 
-    unique = df.distinct()
+    unique = df.distinct() if columns is None else distinct_rows(df, [*keys, version_col, *columns])
     if cluster_by:
         unique = unique.repartition(*cluster_by)
     top = F.max(version_col).over(Window.partitionBy(*keys))
     return (unique.withColumn("__top_version", top)
             .filter(F.col(version_col) == F.col("__top_version"))
-            .drop("__top_version"))
+            .drop("__top_version", *ROW_HASHES))
 
 
 def newest_capture(df: DataFrame, capture_col: str = "captured_at", distinct: bool = True) -> DataFrame:

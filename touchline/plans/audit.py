@@ -10,7 +10,7 @@ from touchline.functions.columns import millis_between
 from touchline.operators import contracts as C
 from touchline.operators.changes import change_counts, fingerprint
 from touchline.operators.latest import nth_newest_capture
-from touchline.operators.lineage import freshness, newest_stat_per_table, repeat_download_summary
+from touchline.operators.lineage import freshness, newest_stat_per_table, reliability, repeat_download_summary
 from touchline.operators.quality import check_result, duplicate_key_stats, failed_checks, quarantine_split
 from touchline.operators.topk import ranked_top_k
 from touchline.plans.common import current_games, current_plays
@@ -124,6 +124,11 @@ def repeat_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeat_download_summary(RawTables(spark, tables_dir).source_files)
 
 
+def load_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load component: how often it succeeds, how much it retries and how long it takes to recover."""
+    return reliability(RawTables(spark, tables_dir).ingest_runs)
+
+
 def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last run with its files grouped by dataset and its table statistics."""
     t = RawTables(spark, tables_dir)
@@ -376,7 +381,7 @@ def data_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each check is a single aggregate (key checks count per key first, map-side combined)
     and the six one-row results are unioned."""
-    from touchline.plans.plays import reconcile_df
+    from touchline.plans.plays import FINAL_COLUMNS, reconcile_df
 
     t = RawTables(spark, tables_dir)
     plays, pw = t.plays, t.player_weeks
@@ -386,7 +391,7 @@ def data_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
         return per_key.agg(check_result(name, "error", F.coalesce(F.sum("n"), F.lit(0)),
                                         F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0))).alias("r"))
 
-    recon = reconcile_df(current_games(t.schedule_snapshots), current_plays(plays))
+    recon = reconcile_df(current_games(t.schedule_snapshots), current_plays(plays, FINAL_COLUMNS))
     flagged = pw.select(F.size(failed_checks(implausible_checks())).alias("n_failed"))
     # one pass over the feed serves both of its checks: counts per play key, with the
     # NULL-EPA rows of each key summed alongside

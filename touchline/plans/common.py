@@ -18,11 +18,12 @@ def current_games(schedule_snapshots: DataFrame) -> DataFrame:
     return newest_capture(schedule_snapshots, "captured_at")
 
 
-def current_plays(plays: DataFrame) -> DataFrame:
+def current_plays(plays: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per (game_id, play_id) the distinct feed rows with the latest ``received_at``:
     corrections replace older versions and exact repeats count once.  The result is
-    clustered by game, which every per-game window and aggregate downstream reuses."""
-    return latest_versions(plays, PLAY_KEY, "received_at", cluster_by=("game_id",))
+    clustered by game, which every per-game window and aggregate downstream reuses.
+    ``columns`` limits what is shuffled to the columns that the caller needs."""
+    return latest_versions(plays, PLAY_KEY, "received_at", cluster_by=("game_id",), columns=columns)
 
 
 def team_names(team_seasons: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def quality_run(spark: SparkSession, tables_dir: str, warehouse_dir: str | None
     results = audit.data_quality_checks(spark, tables_dir)
     record_quality_results(wh, results, run_id)
     quarantine_player_weeks(wh, t.player_weeks, run_id)
-    cur = current_plays(t.plays)
+    cur = current_plays(t.plays, plays.CONSISTENCY_COLUMNS)
     record_score_conflicts(wh, plays.reconcile_df(current_games(t.schedule_snapshots), cur), run_id)
     record_inconsistent_games(wh, plays.consistency_df(cur), run_id)
     outcome = "ok" if results.filter(F.col("outcome") == "fail").limit(1).count() == 0 else "fail"

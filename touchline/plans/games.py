@@ -3,10 +3,10 @@ filter facets, the player spotlight and the game page."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import text_or_empty
+from touchline.functions.columns import exact_double_sum, round_half_away, seconds_between, text_or_empty
 from touchline.operators.topk import ranked_top_k
 from touchline.plans.common import current_games, current_plays, team_names, with_team_name
 from touchline.sources.tables import RawTables
@@ -228,11 +228,11 @@ def game_spotlight(spark: SparkSession, tables_dir: str) -> DataFrame:
 def game_detail(spark: SparkSession, tables_dir: str, game_id: str | None = None) -> DataFrame:
     """Game page payload, one row per game: the enriched game, its title ('AWAY @ HOME'),
     its first 25 plays, the possession summary and the player spotlight as arrays."""
-    from touchline.plans.plays import possession_summary_df, preview_plays
+    from touchline.plans.plays import POSSESSION_COLUMNS, PREVIEW_COLUMNS, possession_summary_df, preview_plays
 
     t = RawTables(spark, tables_dir)
     games = current_games(t.schedule_snapshots)
-    plays = current_plays(t.plays)
+    plays = current_plays(t.plays, (*PREVIEW_COLUMNS, *POSSESSION_COLUMNS))
     if game_id is not None:
         games = games.filter(F.col("game_id") == game_id)
         plays = plays.filter(F.col("game_id") == game_id)
@@ -332,3 +332,62 @@ def merge_capture(history: DataFrame | None, capture: DataFrame, captured_at, ca
     out_cols = ["game_id", "valid_from", "valid_to", "is_current", *cols]
     return (closed_rows.select(*out_cols).unionByName(kept_open.select(*out_cols))
             .unionByName(now_closed.select(*out_cols)).unionByName(opened.select(*out_cols)))
+
+
+def schedule_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair of successive captures of the games file, the games that moved: another kickoff day or
+    time, or another stadium.  A value missing from a capture is taken from the newest earlier one
+    that has it, so a gap in the file is no change."""
+    snapshots = RawTables(spark, tables_dir).schedule_snapshots.filter(F.col("captured_at").isNotNull())
+    values = {"gameday": F.col("gameday"), "gametime": F.col("gametime"),
+              "stadium": F.nullif(F.regexp_replace("stadium", r"(?U)^\s+|\s+$", ""), F.lit(""))}
+    games = snapshots.groupBy("game_id", "captured_at").agg(*[F.min(v).alias(name) for name, v in values.items()])
+    captures = snapshots.select("captured_at").distinct()  # one row per delivery of the file
+    captures = captures.withColumn("previous_capture", F.lag("captured_at").over(Window.orderBy("captured_at")))
+    history = Window.partitionBy("game_id").orderBy("captured_at")
+    known = games.join(captures, "captured_at").select(
+        "game_id", "captured_at", "previous_capture", F.lag("captured_at").over(history).alias("captured_from"),
+        *[F.last(name, ignorenulls=True).over(history).alias(f"new_{name}") for name in values],
+        *[F.last(name, ignorenulls=True).over(history.rowsBetween(Window.unboundedPreceding, -1)).alias(f"old_{name}")
+          for name in values])
+
+    def differs(name: str) -> Column:
+        return F.coalesce(F.col(f"old_{name}") != F.col(f"new_{name}"), F.lit(False))
+
+    return (known.filter(F.col("captured_from") == F.col("previous_capture"))
+            .select("captured_from", F.col("captured_at").alias("captured_to"), "game_id",
+                    *[f"{age}_{name}" for name in values for age in ("old", "new")],
+                    (differs("gameday") | differs("gametime")).alias("kickoff_changed"),
+                    differs("stadium").alias("stadium_changed"))
+            .filter(F.col("kickoff_changed") | F.col("stadium_changed")))
+
+
+def _hour_number(moment: Column) -> Column:
+    return F.floor(seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), moment) / 3600)
+
+
+def kickoff_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every game of the newest capture with the weather at the home team's stadium from one hour before
+    kickoff to three hours after.  Kickoff times are five hours behind UTC all year.
+
+    The range join is an equality join on team and hour: each kickoff is listed under the hours its
+    reports can fall in, so a team with very many games is spread over its hours."""
+    t = RawTables(spark, tables_dir)
+    clock = F.when(F.col("gametime").rlike("^([01][0-9]|2[0-3]):[0-5][0-9]$"), F.split("gametime", ":"))
+    kickoff = F.col("gameday").cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), clock[0].cast("int") + 5, clock[1].cast("int"))
+    games = current_games(t.schedule_snapshots).withColumn("kickoff_at", kickoff).select("game_id", "home_team", "kickoff_at")
+    first, last = (F.col("kickoff_at") + F.make_dt_interval(F.lit(0), F.lit(h)) for h in (-1, 3))
+    kickoffs = (games.select("home_team", "kickoff_at").dropna().distinct()
+                .withColumn("hour", F.explode(F.sequence(_hour_number(first), _hour_number(last)))))
+    reports = t.weather.distinct().withColumn("hour", _hour_number(F.col("observed_at")))
+    distance = F.abs(F.timestamp_diff("MICROSECOND", F.col("kickoff_at"), F.col("observed_at")))
+    nearest = F.min(F.when(F.col("temperature_c").isNotNull(), F.struct(distance, "observed_at", "temperature_c")))
+    weather = (kickoffs.join(reports, ["home_team", "hour"]).filter(F.col("observed_at").between(first, last))
+               .groupBy("home_team", "kickoff_at")
+               .agg(F.count(F.lit(1)).alias("reports"), nearest["temperature_c"].alias("temperature_c"),
+                    F.max("wind_kph").alias("max_wind_kph"),
+                    round_half_away(exact_double_sum("precipitation_mm"), 1).alias("precipitation_mm")))
+    return (games.join(weather, ["home_team", "kickoff_at"], "left")
+            .select("game_id", "home_team", "kickoff_at", F.coalesce("reports", F.lit(0)).cast("bigint").alias("reports"),
+                    "temperature_c", "max_wind_kph", "precipitation_mm"))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import is_blank, round_half_away
+from touchline.functions.columns import exact_double_sum, is_blank, round_half_away
+from touchline.operators.latest import distinct_rows
 from touchline.operators.topk import ranked_top_k, top_k_per_group
 from touchline.plans.common import newest_first, team_names
 from touchline.plans.teams import METRICS
@@ -350,3 +351,23 @@ def stat_categories(player_weeks: DataFrame) -> DataFrame:
 def player_stat_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per weekly line and statistic category: the category's counts as JSON."""
     return stat_categories(RawTables(spark, tables_dir).player_weeks)
+
+
+def player_week_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's rank by PPR fantasy points among players of the same position in a week; ties share
+    a rank.  Players without points are listed without one.
+
+    Ranks are computed over the distinct point totals with the players counted at each, so no task
+    sorts all players of a position."""
+    rows = distinct_rows(RawTables(spark, tables_dir).player_weeks,
+                         ("season", "week", "player_id", "position", "fantasy_points_ppr"))
+    players = rows.groupBy("season", "week", "player_id").agg(
+        F.min("position").alias("position"), round_half_away(exact_double_sum("fantasy_points_ppr"), 2).alias("points"))
+    group = ("season", "week", "position")
+    totals = players.filter(F.col("points").isNotNull()).groupBy(*group, "points").agg(F.count(F.lit(1)).alias("players"))
+    better = Window.partitionBy(*group).orderBy(F.col("points").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = totals.withColumn("rank", F.coalesce(F.sum("players").over(better), F.lit(0)) + 1)
+    p, r = players.alias("p"), ranks.alias("r")
+    same = [F.col(f"p.{c}").eqNullSafe(F.col(f"r.{c}")) for c in group]
+    return p.join(r, [*same, F.col("p.points") == F.col("r.points")], "left").select(
+        "p.season", "p.week", "p.player_id", "p.position", "p.points", F.col("r.rank").cast("int").alias("rank"))

@@ -11,6 +11,21 @@ from touchline.operators.topk import top_k_per_group
 from touchline.plans.common import current_games, current_plays
 from touchline.sources.tables import RawTables
 
+# What each step below reads of a current play, besides its key and arrival time.
+RULE_COLUMNS = ("posteam", "defteam", "safety", "touchdown", "td_team", "field_goal_result", "extra_point_result",
+                "two_point_conv_result")
+EVENT_COLUMNS = (*RULE_COLUMNS, "season", "season_type", "week", "qtr", "game_seconds_remaining",
+                 "quarter_seconds_remaining", "desc", "total_home_score", "total_away_score", "home_score", "away_score")
+PREVIEW_COLUMNS = ("desc", "epa", "posteam", "down", "qtr", "ydstogo", "yardline_100")
+POSSESSION_COLUMNS = ("posteam", "epa")
+RESULT_COLUMNS = ("touchdown", "field_goal_result", "safety", "play_type")
+DRIVE_COLUMNS = ("drive", "posteam", "qtr", "game_seconds_remaining", "yards_gained", *RESULT_COLUMNS)
+TIMELINE_COLUMNS = ("total_home_score", "total_away_score", "qtr", "desc", "game_seconds_remaining", "home_team", "away_team")
+FINAL_COLUMNS = ("total_home_score", "total_away_score")
+CONSISTENCY_COLUMNS = (*RULE_COLUMNS, *FINAL_COLUMNS, "home_team", "away_team")
+DOCUMENT_COLUMNS = ("qtr", "desc", "away_team", "home_team", "season", "week")
+
+
 def _has(df: DataFrame, name: str) -> bool:
     return name in df.columns
 
@@ -85,7 +100,7 @@ def derive_scoring_events(plays: DataFrame, season: int | None = None) -> DataFr
 
 def scoring_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One scoring-event row per current scoring play."""
-    return derive_scoring_events(current_plays(RawTables(spark, tables_dir).plays))
+    return derive_scoring_events(current_plays(RawTables(spark, tables_dir).plays, EVENT_COLUMNS))
 
 
 def preview_plays(current: DataFrame, k: int = 25) -> DataFrame:
@@ -101,7 +116,7 @@ def preview_plays(current: DataFrame, k: int = 25) -> DataFrame:
 
 def play_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First 25 current plays of every game in play order."""
-    return preview_plays(current_plays(RawTables(spark, tables_dir).plays))
+    return preview_plays(current_plays(RawTables(spark, tables_dir).plays, PREVIEW_COLUMNS))
 
 
 def possession_summary_df(current: DataFrame) -> DataFrame:
@@ -115,30 +130,36 @@ def possession_summary_df(current: DataFrame) -> DataFrame:
 def possession_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per game and team in possession: plays, mean and total EPA (3 decimals).  A game
     page shows its rows by plays desc, then team; the table itself is keyed, not sorted."""
-    return possession_summary_df(current_plays(RawTables(spark, tables_dir).plays))
+    return possession_summary_df(current_plays(RawTables(spark, tables_dir).plays, POSSESSION_COLUMNS))
+
+
+def drive_result() -> Column:
+    """Aggregate over a drive's plays: how the drive ended."""
+    def any_play(condition: Column) -> Column:
+        return F.count_if(condition) > 0
+
+    return (F.when(any_play(F.col("touchdown") == 1), "TD")
+            .when(any_play(F.col("field_goal_result") == "made"), "FG")
+            .when(any_play(F.col("safety") == 1), "SAFETY")
+            .when(any_play(F.col("field_goal_result").isin("missed", "blocked")), "MISSED_FG")
+            .when(any_play(F.col("play_type") == "punt"), "PUNT").otherwise("OTHER"))
 
 
 def drive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (game, drive): team, plays, first and last play, yards and how it ended."""
-    cur = current_plays(RawTables(spark, tables_dir).plays)
+    cur = current_plays(RawTables(spark, tables_dir).plays, DRIVE_COLUMNS)
     first = F.min(F.struct("play_id", "received_at", "posteam", "qtr", "game_seconds_remaining"))
     last = F.max(F.struct("play_id", "received_at", "qtr", "game_seconds_remaining"))
     agg = cur.groupBy("game_id", "drive").agg(
         first.alias("f"), last.alias("l"), F.count(F.lit(1)).alias("plays"),
         F.sum(F.coalesce(F.col("yards_gained").cast("bigint"), F.lit(0))).alias("yards"),
-        F.count_if(F.col("touchdown") == 1).alias("td"),
-        F.count_if(F.col("field_goal_result") == "made").alias("fg"),
-        F.count_if(F.col("safety") == 1).alias("sf"),
-        F.count_if(F.col("field_goal_result").isin("missed", "blocked")).alias("mfg"),
-        F.count_if(F.col("play_type") == "punt").alias("punt"))
-    result = (F.when(F.col("td") > 0, "TD").when(F.col("fg") > 0, "FG").when(F.col("sf") > 0, "SAFETY")
-              .when(F.col("mfg") > 0, "MISSED_FG").when(F.col("punt") > 0, "PUNT").otherwise("OTHER"))
+        drive_result().alias("result"))
     return agg.select("game_id", "drive", F.col("f.posteam").alias("posteam"), "plays",
                       F.col("f.play_id").alias("first_play_id"), F.col("l.play_id").alias("last_play_id"),
                       F.col("f.qtr").alias("start_qtr"), F.col("l.qtr").alias("end_qtr"),
                       F.col("f.game_seconds_remaining").alias("start_seconds"),
                       F.col("l.game_seconds_remaining").alias("end_seconds"),
-                      "yards", result.alias("result"))
+                      "yards", "result")
 
 
 def timeline_events(current: DataFrame) -> DataFrame:
@@ -165,7 +186,7 @@ def timeline_events(current: DataFrame) -> DataFrame:
 
 def scoring_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every scoreboard change of every game with the points each side gained."""
-    return timeline_events(current_plays(RawTables(spark, tables_dir).plays))
+    return timeline_events(current_plays(RawTables(spark, tables_dir).plays, TIMELINE_COLUMNS))
 
 
 def lead_changes_df(events: DataFrame) -> DataFrame:
@@ -187,7 +208,7 @@ def lead_changes_df(events: DataFrame) -> DataFrame:
 
 def lead_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per game: scoreboard events, lead changes, ties after a lead and largest leads."""
-    return lead_changes_df(timeline_events(current_plays(RawTables(spark, tables_dir).plays)))
+    return lead_changes_df(timeline_events(current_plays(RawTables(spark, tables_dir).plays, TIMELINE_COLUMNS)))
 
 
 def _final_pick() -> Column:
@@ -240,7 +261,7 @@ def consistency_df(current: DataFrame) -> DataFrame:
 
 def scoring_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per game: does the scoreboard never fall and do event points add up to the final?"""
-    return consistency_df(current_plays(RawTables(spark, tables_dir).plays))
+    return consistency_df(current_plays(RawTables(spark, tables_dir).plays, CONSISTENCY_COLUMNS))
 
 
 def reconcile_df(games: DataFrame, current: DataFrame) -> DataFrame:
@@ -269,7 +290,7 @@ def reconcile_df(games: DataFrame, current: DataFrame) -> DataFrame:
 def game_score_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games-file final score against the play feed's final score, with a status."""
     t = RawTables(spark, tables_dir)
-    return reconcile_df(current_games(t.schedule_snapshots), current_plays(t.plays))
+    return reconcile_df(current_games(t.schedule_snapshots), current_plays(t.plays, FINAL_COLUMNS))
 
 
 def late_arrivals_df(plays: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
@@ -298,6 +319,23 @@ def season_week_overview_approx(spark: SparkSession, tables_dir: str, rsd: float
             .agg(F.approx_count_distinct("game_id", rsd).cast("double").alias("games")))
 
 
+def player_game_epa(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per game and player: the expected points of the plays that involve the player, in all and as
+    passer, rusher and receiver.  A play counts once for a player, also for one with two roles."""
+    roles = {"epa_pass": "passer_player_id", "epa_rush": "rusher_player_id", "epa_receive": "receiver_player_id"}
+    current = current_plays(RawTables(spark, tables_dir).plays, ("epa", *roles.values()))
+    involved = F.array_distinct(F.array_compact(F.array(*roles.values())))
+    credits = current.select("game_id", "epa", *roles.values(), F.explode(involved).alias("player_id"))
+
+    def total(epa: Column) -> Column:
+        return F.coalesce(round_half_away(exact_double_sum(epa), 6), F.lit(0.0))
+
+    return credits.groupBy("game_id", "player_id").agg(
+        F.count(F.lit(1)).alias("plays"), total(F.col("epa")).alias("epa_total"),
+        *[total(F.when(F.col(role) == F.col("player_id"), F.col("epa"))).alias(name) for name, role in roles.items()],
+        F.avg(F.when(F.col("epa").isNotNull(), (F.col("epa") > 0).cast("int"))).alias("success_rate"))
+
+
 def partition_row_counts(spark: SparkSession, tables_dir: str, limit: int = 25) -> DataFrame:
     """Rows per season of the play feed, ascending, first ``limit`` seasons."""
     plays = RawTables(spark, tables_dir).plays
@@ -307,7 +345,7 @@ def partition_row_counts(spark: SparkSession, tables_dir: str, limit: int = 25)
 
 def game_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One plain-text document per game: a header line, then 'Q<qtr> <desc>' per play."""
-    cur = current_plays(RawTables(spark, tables_dir).plays)
+    cur = current_plays(RawTables(spark, tables_dir).plays, DOCUMENT_COLUMNS)
     line = F.concat(F.lit("Q"), text_or_empty("qtr"), F.lit(" "), F.col("desc"))
     header_pick = F.min(F.struct("play_id", "received_at", "away_team", "home_team", "season", "week"))
     lines = F.array_sort(F.collect_list(F.when(F.col("desc").isNotNull(),
@@ -318,3 +356,28 @@ def game_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     doc = F.array_join(F.concat(F.array(header), F.transform("ls", lambda x: x["line"])), "\n")
     return agg.select("game_id", F.col("h.season").alias("season"), F.col("h.week").alias("week"),
                       F.size("ls").cast("bigint").alias("lines"), doc.alias("doc_text"))
+
+
+def drive_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One plain-text document per drive, for retrieval: a line naming game, drive and teams, a line per
+    play with down and distance, and how the drive ended."""
+    columns = ("drive", "season", "week", "posteam", "defteam", "qtr", "down", "ydstogo", "yardline_100", "desc",
+               *RESULT_COLUMNS)
+    current = current_plays(RawTables(spark, tables_dir).plays, columns)
+
+    def text(*parts: str) -> Column:
+        return F.concat(*[text_or_empty(p[1:]) if p.startswith("$") else F.lit(p) for p in parts])
+
+    line = (F.when(F.col("down").isNull(), text("Q", "$qtr", ": ", "$desc"))
+            .otherwise(text("Q", "$qtr", " ", "$down", " & ", "$ydstogo", " at ", "$yardline_100", ": ", "$desc")))
+
+    def opening(team: str) -> Column:
+        return F.min(F.struct(F.col("play_id"), F.col(team).isNull().alias("unknown"), F.col(team).alias("team")))["team"]
+
+    drives = current.groupBy("game_id", "drive").agg(
+        F.min("season").alias("season"), F.min("week").alias("week"), F.count(F.lit(1)).alias("plays"),
+        opening("posteam").alias("offense"), opening("defteam").alias("defense"), drive_result().alias("result"),
+        F.array_sort(F.collect_list(F.struct("play_id", line.alias("line")))).alias("lines"))
+    header = text("$game_id", " drive ", "$drive", ": ", "$offense", " vs ", "$defense")
+    return drives.select("game_id", "drive", "season", "week", "plays", F.concat_ws(
+        "\n", header, F.transform("lines", lambda x: x["line"]), text("Result: ", "$result")).alias("doc_text"))
