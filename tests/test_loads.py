@@ -163,8 +163,48 @@ def test_total_wins_equal_total_losses(spark, data_root):
 def test_landed_files_are_recorded(spark, sf_small):
     from touchline.plans import files, findings
     wh = fresh_warehouse(spark)
-    crawl = RawTables(spark, sf_small).project_files
-    findings.record_landed_files(wh, crawl, "run-1")
-    recorded = wh.read_audit("ingest_source_file")
-    assert recorded.count() == files.source_manifest_df(crawl).count()
-    assert recorded.filter(F.col("run_id") != "run-1").count() == 0
+    manifest = findings.source_manifest(spark, sf_small, wh.root)
+    columns = files.source_manifest(spark, sf_small).columns
+    recorded = wh.read_audit("ingest_source_file").select(*columns)
+    assert sorted(map(tuple, recorded.collect())) == sorted(map(tuple, manifest.collect())) != []
+
+
+def test_findings_reach_their_audit_tables(spark, sf_small):
+    from touchline.plans import findings
+    wh = fresh_warehouse(spark)
+
+    def same(audit_table, rows):
+        stored = wh.read_audit(audit_table).select(*rows.columns)
+        assert sorted(map(tuple, stored.collect()), key=repr) == sorted(map(tuple, rows.collect()), key=repr)
+
+    same("ingest_table_stat", findings.table_stat_delta(spark, sf_small, wh.root))
+    same("quarantine_player_weeks", findings.player_stat_quarantine(spark, sf_small, wh.root))
+    same("quarantine_game_scores", findings.game_score_reconciliation(spark, sf_small, wh.root).where("status = 'mismatch'"))
+    same("findings_scoring", findings.scoring_consistency_check(spark, sf_small, wh.root).where("not consistent"))
+
+
+def test_loading_the_same_games_twice_changes_nothing(spark, sf_small):
+    t = RawTables(spark, sf_small)
+    wh = fresh_warehouse(spark)
+    games, teams = t.schedule_snapshots.dropDuplicates(["game_id", "captured_at"]), t.team_seasons.dropDuplicates(["season", "team_abbr"])
+    for _ in range(2):
+        result = loads.load_games_teams_run(wh, games, teams, min_games=1, min_teams=1).collect()
+        assert {r.outcome for r in result} == {"ok"}
+    assert [(r.inserted, r.updated, r.deleted) for r in result] == [(0, 0, 0)] * 2
+
+
+def test_stopped_backfill_goes_on_with_the_remaining_seasons(spark, sf_small, monkeypatch):
+    wh, t, load, calls = fresh_warehouse(spark), RawTables(spark, sf_small), loads.load_plays_seasons_run, []
+
+    def stop_at_second_group(wh, plays, seasons, **options):
+        calls.append(seasons)
+        if len(calls) == 2:
+            raise KeyboardInterrupt
+        return load(wh, plays, seasons, **options)
+
+    monkeypatch.setattr(loads, "load_plays_seasons_run", stop_at_second_group)
+    with pytest.raises(KeyboardInterrupt):
+        loads.full_backfill_run(wh, t)
+    loads.full_backfill_run(wh, t)
+    assert calls[0] and not set(calls[0]) & {season for group in calls[2:] for season in group}
+    assert {r.season for r in wh.read("core.pbp").select("season").distinct().collect()} == {s for g in calls for s in g}

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.compare import assert_same, duck
-from touchline.plans import audit, files, games, loads, players, plays, teams
+from touchline.plans import audit, files, findings, games, loads, players, plays, teams
 from touchline.plans.reference_sql import reference_sql_texts
 from touchline.streaming import feed
 
@@ -29,8 +29,8 @@ PLANS = {
     "drive_summary": plays.drive_summary,
     "scoring_timeline": plays.scoring_timeline,
     "lead_changes": plays.lead_changes,
-    "scoring_consistency_check": plays.scoring_consistency_check,
-    "game_score_reconciliation": plays.game_score_reconciliation,
+    "scoring_consistency_check": findings.scoring_consistency_check,
+    "game_score_reconciliation": findings.game_score_reconciliation,
     "late_play_arrivals": plays.late_play_arrivals,
     "partition_row_counts": plays.partition_row_counts,
     "game_documents": plays.game_documents,
@@ -59,10 +59,10 @@ PLANS = {
     "classify_paths": files.classify_paths,
     "decode_text": files.decode_text,
     "redact_secrets": files.redact_secrets,
-    "source_manifest": files.source_manifest,
+    "source_manifest": findings.source_manifest,
     "dataset_freshness": audit.dataset_freshness,
     "repeat_downloads": audit.repeat_downloads,
-    "table_stat_delta": audit.table_stat_delta,
+    "table_stat_delta": findings.table_stat_delta,
     "latest_runs": audit.latest_runs,
     "latest_table_stats": audit.latest_table_stats,
     "coverage_overview": audit.coverage_overview,
@@ -79,8 +79,8 @@ PLANS = {
     "row_floor_gate": audit.row_floor_gate,
     "duplicate_key_gate": audit.duplicate_key_gate,
     "row_fingerprint": audit.row_fingerprint,
-    "player_stat_quarantine": audit.player_stat_quarantine,
-    "data_quality_checks": audit.data_quality_checks,
+    "player_stat_quarantine": findings.player_stat_quarantine,
+    "data_quality_checks": findings.data_quality_checks,
     "team_standings": teams.team_standings,
     "player_stat_categories": players.player_stat_categories,
     "player_game_epa": plays.player_game_epa,

@@ -370,10 +370,13 @@ def quarantine_player_rows(player_weeks: DataFrame) -> tuple[DataFrame, DataFram
     return quarantine_split(player_weeks, implausible_checks())
 
 
+QUARANTINE_COLUMNS = ("player_id", "season", "week", "season_type", "recent_team", "failed")
+
+
 def player_stat_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly player rows failing a plausibility check, with the names of the checks."""
     bad, _ = quarantine_player_rows(RawTables(spark, tables_dir).player_weeks)
-    return bad.select("player_id", "season", "week", "season_type", "recent_team", "failed")
+    return bad.select(*QUARANTINE_COLUMNS)
 
 
 def data_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,6 +92,9 @@ class RunLedger:
                          None if err_code is None else str(err_code), None if error is None else str(error)))
         df = self.spark.createDataFrame(rows, FINISH_EVENT_SCHEMA.replace("ended_at timestamp_ntz", "ended_at string"))
         self.wh.append_audit("run_finish", df.withColumn("ended_at", F.to_timestamp_ntz("ended_at")).coalesce(1))
+        for f in finishes:
+            if len(f) > 3 and f[3] is not None:
+                f[3].recorded = True  # tells a caller that may go on from one that must not
 
     def ledger(self) -> DataFrame:
         return fold_run_events(self.wh.read_audit("run_start", START_EVENT_SCHEMA),
@@ -184,7 +187,8 @@ def warehouse_for(spark: SparkSession, warehouse_dir: str | None) -> Warehouse:
 def load_games_teams_run(wh: Warehouse, snapshots: DataFrame, team_seasons: DataFrame, season_min: int = 2011,
                          min_games: int = 1000, min_teams: int = 100) -> DataFrame:
     """Load the newest games capture and the team seasons into core.game and
-    core.team_season.  The previous capture is the baseline of the games diff."""
+    core.team_season.  Changes are counted against what core holds; while core has no games,
+    the previous capture is the baseline."""
     spark = wh.spark
     ledger = RunLedger(wh)
     params = {"season_min": season_min, "min_games": min_games, "min_teams": min_teams}
@@ -195,14 +199,16 @@ def load_games_teams_run(wh: Warehouse, snapshots: DataFrame, team_seasons: Data
         check_required(snapshots, ["game_id"], "games")
         check_required(team_seasons, ["season"], "teams")
         games_stg, n_games = wh.stage_counted("games", nth_newest_capture(snapshots, 1))
-        prev_stg = wh.stage("games_previous", nth_newest_capture(snapshots, 2))
+        held_games, held_teams = wh.read("core.game"), wh.read("core.team_season")
+        if held_games is None:
+            held_games = wh.stage("games_previous", nth_newest_capture(snapshots, 2))
         teams_stg, n_teams = wh.stage_counted("teams", team_seasons)
         games_in = season_slice(games_stg, season_min=season_min)
-        games_ex = season_slice(prev_stg, season_min=season_min)
+        games_ex = season_slice(held_games, season_min=season_min)
         teams_in = season_slice(teams_stg, season_min=season_min)
         cmp_games = [c for c in games_in.columns if c != "captured_at"]
         game = measure("core.game", games_in, games_ex, ["game_id"], cmp_games)
-        team = measure("core.team_season", teams_in, None, ["season", "team_abbr"], list(teams_in.columns))
+        team = measure("core.team_season", teams_in, held_teams, ["season", "team_abbr"], list(teams_in.columns))
         ok = n_games >= min_games and n_teams >= min_teams and game.duplicate_keys == 0 and team.duplicate_keys == 0
         outcome = "ok" if ok else "fail"
         if ok:
@@ -236,20 +242,22 @@ def current_season_plays(plays: DataFrame, season: int) -> DataFrame:
 
 
 def load_plays_seasons_run(wh: Warehouse, plays: DataFrame, seasons: list[int], min_rows: int = 10000,
-                           staged: tuple[DataFrame, int] | None = None) -> DataFrame:
+                           staged: tuple[DataFrame, int] | None = None, feed_mark: str | None = None) -> DataFrame:
     """Load several seasons of the play feed, one audited run per season.
 
     Each season is its own load (own run record, own gates, own commit of core.pbp and
     core.scoring_event for that season), but the work is shared: the feed is staged once,
     change counts and duplicate keys are computed for all seasons in one grouped job each,
     and the passing seasons are written in one partitioned write.  Returns one row per
-    (season, table) with the counts and the outcome of that season's load."""
+    (season, table) with the counts and the outcome of that season's load.  ``feed_mark`` is
+    kept with the runs and names the feed they loaded."""
     spark = wh.spark
     if not seasons:
         return spark.createDataFrame([], "season int, " + RESULT_SCHEMA)
     ledger = RunLedger(wh)
     runs = {s: ledger.new_id() for s in seasons}
-    ledger.start_many([(runs[s], "load_plays_season", "plays", {"season": s, "min_rows": min_rows}) for s in seasons])
+    params = {"min_rows": min_rows} | ({"feed": feed_mark} if feed_mark else {})
+    ledger.start_many([(runs[s], "load_plays_season", "plays", params | {"season": s}) for s in seasons])
     try:
         record_source_files(wh, list(runs.values()), "league_pbp", "pbp", plays)
         check_required(plays, list(PLAY_KEY), "plays")
@@ -405,25 +413,55 @@ def core_season_counts(wh: Warehouse) -> DataFrame:
     return out
 
 
-def full_backfill_run(wh: Warehouse, t: RawTables) -> DataFrame:
+def files_mark(df: DataFrame) -> str:
+    """A short mark of the files behind ``df``: it changes with their paths, sizes or times of change."""
+    files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    found = files.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*files.columns).cast("decimal(20,0)")).alias("sum")).first()
+    return f"{found.n}:{found['sum']}"
+
+
+def seasons_loaded_from(wh: Warehouse, feed_mark: str) -> set[int]:
+    """Seasons of core.pbp whose visible rows were loaded from the feed with this mark."""
+    runs = wh.read_audit("run_start", START_EVENT_SCHEMA).filter(F.get_json_object("params_json", "$.feed") == feed_mark)
+    loaded = {r.run_id for r in runs.select("run_id").collect()}  # one run per season and attempt
+    visible: dict[int, str] = {}
+    for c in sorted((c for c in wh.commits() if c.table_fqn == "core.pbp"), key=lambda c: c.seq):
+        visible = {} if c.whole_table else visible | {c.season: c.run_id}
+    return {season for season, run_id in visible.items() if run_id in loaded}
+
+
+def ran_through(load, *args, **kwargs) -> bool:
+    """Run a load; False if it failed and its run record says so.  Any other error is raised."""
+    try:
+        load(*args, **kwargs)
+    except Exception as error:
+        if not getattr(error, "recorded", False):
+            raise
+        return False
+    return True
+
+
+def full_backfill_run(wh: Warehouse, t: RawTables, seasons_at_once: int = 8) -> DataFrame:
     """Games and teams, every season of plays in ascending order, then player statistics.
-    A failed load does not stop the later ones; rerunning publishes the same rows."""
+
+    A failed load does not stop the later ones.  Plays are published after every
+    ``seasons_at_once`` seasons; if such a group fails, its seasons are loaded one by one, so that
+    one bad season does not hold back the others.  A run that was stopped goes on with the seasons
+    that core does not yet hold from the same feed, and rerunning publishes the same rows."""
     plays = t.plays
-    try:
-        load_games_teams_run(wh, t.schedule_snapshots, t.team_seasons)
-    except Exception:
-        pass
-    staged = wh.stage_counted("pbp", plays)
-    seasons = [r.season for r in staged[0].select("season").distinct().orderBy("season").collect()
-               if r.season is not None]
-    try:
-        load_plays_seasons_run(wh, plays, seasons, staged=staged)
-    except Exception:
-        pass
-    try:
-        load_player_stats_run(wh, t.player_weeks)
-    except Exception:
-        pass
+    ran_through(load_games_teams_run, wh, t.schedule_snapshots, t.team_seasons)
+    mark = files_mark(plays)
+    done = seasons_loaded_from(wh, mark)
+    seasons = sorted(r.season for r in plays.select("season").distinct().collect()
+                     if r.season is not None and r.season not in done)
+    if seasons:
+        staged = wh.stage_counted("pbp", plays)
+        for at in range(0, len(seasons), seasons_at_once):
+            group = seasons[at:at + seasons_at_once]
+            if not ran_through(load_plays_seasons_run, wh, plays, group, staged=staged, feed_mark=mark) and len(group) > 1:
+                for season in group:
+                    ran_through(load_plays_seasons_run, wh, plays, [season], staged=staged, feed_mark=mark)
+    ran_through(load_player_stats_run, wh, t.player_weeks)
     return core_season_counts(wh)
 
 
