@@ -110,7 +110,8 @@ class Warehouse:
         version is laid out by ``part_col`` (the season for league tables), so that later
         commits can replace single partitions of it."""
         target = self.path("core", table_fqn, f"run={run_id}")
-        w = df.withColumn(PART_COL, F.col(part_col).cast("int")) if by_season else df
+        # rebalancing gathers a partition's rows into few files, and splits a large one over several tasks
+        w = df.withColumn(PART_COL, F.col(part_col).cast("int")).hint("rebalance", PART_COL) if by_season else df
         writer = w.write
         if by_season:
             writer = writer.partitionBy(PART_COL)
