@@ -10,7 +10,7 @@ import os
 import duckdb
 
 RAW_TABLES = ["plays", "schedule_snapshots", "team_seasons", "player_weeks", "players", "rosters", "ingest_runs",
-              "source_files", "table_stats", "project_files", "weather"]
+              "source_files", "table_stats", "project_files", "weather", "injury_reports", "player_id_map"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -22,7 +22,7 @@ def run(spark, incoming, existing):
     inc = spark.createDataFrame(incoming, SCHEMA)
     ex = spark.createDataFrame(existing, SCHEMA) if existing is not None else None
     r = change_counts(inc, ex, ["id"], ["id", "a", "b"]).collect()[0]
-    return tuple(r)
+    return tuple(r)[:5]
 
 
 def test_insert_update_delete(spark):
@@ -71,11 +71,11 @@ def test_grouped_counts(spark):
     inc = spark.createDataFrame([(2020, 1, "a"), (2020, 2, "b"), (2021, 1, "c")], "season int, k int, v string")
     ex = spark.createDataFrame([(2020, 1, "a"), (2021, 1, "x"), (2021, 2, "y")], "season int, k int, v string")
     got = {r.season: tuple(r)[1:] for r in change_counts(inc, ex, ["k"], ["v"], by=["season"]).collect()}
-    assert got == {2020: (2, 1, 1, 0, 0), 2021: (1, 2, 0, 1, 1)}
+    assert got == {2020: (2, 1, 1, 0, 0, 0), 2021: (1, 2, 0, 1, 1, 0)}
 
 
 def test_new_upstream_column_is_compared_by_name(spark):
     ex = spark.createDataFrame([(1, 10, "x"), (2, 20, "y")], SCHEMA)
     inc = spark.createDataFrame([(1, "x", 10, None), (2, "y", 20, 5)], "id int, b string, a int, extra int")
     r = change_counts(inc, ex, ["id"], ["id", "a", "b", "extra"]).collect()[0]
-    assert tuple(r) == (2, 2, 0, 1, 0)
+    assert tuple(r) == (2, 2, 0, 1, 0, 0)

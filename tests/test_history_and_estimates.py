@@ -41,10 +41,11 @@ def python_history(rows):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_schedule_history(spark, data_root, scale):
+@pytest.mark.parametrize("history", [games.schedule_history, games.merged_schedule_history])
+def test_schedule_history(spark, data_root, scale, history):
     tables = os.path.join(data_root, scale)
     rows = pq.read_table(os.path.join(tables, "schedule_snapshots.parquet")).to_pylist()
-    got = {tuple(r) for r in games.schedule_history(spark, tables).collect()}
+    got = {tuple(r) for r in history(spark, tables).collect()}
     assert got == python_history(rows)
 
 

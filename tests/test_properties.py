@@ -25,7 +25,7 @@ def test_change_counts_match_pairwise_counting(spark, incoming, existing):
     ti, te = Counter(r[0] for r in incoming), Counter(r[0] for r in existing)
     expected = (len(incoming), len(existing), sum(n for k, n in ti.items() if k not in te),
                 sum(1 for i in incoming for e in existing if i[0] == e[0] and i != e),
-                sum(n for k, n in te.items() if k not in ti))
+                sum(n for k, n in te.items() if k not in ti), sum(1 for n in ti.values() if n > 1))
     assert got == expected
 
 

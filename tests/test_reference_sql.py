@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.compare import assert_same, duck
-from touchline.plans import audit, files, findings, games, loads, players, plays, teams
+from touchline.plans import audit, core_loads, files, findings, games, loads, players, plays, published, teams
 from touchline.plans.reference_sql import reference_sql_texts
 from touchline.streaming import feed
 
@@ -23,7 +23,7 @@ PLANS = {
     "week_summary": games.week_summary,
     "game_facets": games.game_facets,
     "game_spotlight": games.game_spotlight,
-    "schedule_history": games.schedule_history,
+    "schedule_history": games.merged_schedule_history,
     "play_preview": plays.play_preview,
     "possession_summary": plays.possession_summary,
     "drive_summary": plays.drive_summary,
@@ -93,6 +93,11 @@ PLANS = {
     "load_player_stats": loads.load_player_stats,
     "full_backfill": loads.full_backfill,
     "stage_parquet": loads.stage_parquet,
+    "clean_core_load": core_loads.clean_core_load,
+    "replay_schedule_loads": core_loads.replay_schedule_loads,
+    "team_week_stats": core_loads.load_team_week_stats,
+    "injury_report_load": core_loads.load_injury_reports,
+    "warehouse_lists": published.warehouse_lists,
     "plays_feed_upsert": feed.plays_feed_upsert,
     "live_scoreboard": feed.live_scoreboard,
 }

@@ -31,12 +31,13 @@ def fingerprint(cols: Sequence[str]) -> Column:
 def change_counts(incoming: DataFrame, existing: DataFrame | None, key_cols: Sequence[str],
                   compare_cols: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """One row (per value of the ``by`` columns): incoming_rows, existing_rows, inserted,
-    updated, deleted.
+    updated, deleted, duplicate_keys.
 
     * inserted: incoming rows whose key has no existing row;
     * updated: (incoming, existing) pairs with equal key and any differing value, so
       repeated keys multiply;
-    * deleted: existing rows whose key has no incoming row.
+    * deleted: existing rows whose key has no incoming row;
+    * duplicate_keys: keys that more than one incoming row has.
 
     Sides are aligned by column name (a column only the incoming side has is NULL on the
     existing side).  NULL keys match each other (the key is compared as one struct).  Each side is first
@@ -76,4 +77,5 @@ def change_counts(incoming: DataFrame, existing: DataFrame | None, key_cols: Seq
         F.coalesce(F.sum("te"), F.lit(0)).cast("bigint").alias("existing_rows"),
         F.coalesce(F.sum(F.when(F.col("te") == 0, F.col("ti"))), F.lit(0)).cast("bigint").alias("inserted"),
         F.coalesce(F.sum(F.col("ti") * F.col("te") - F.col("same")), F.lit(0)).cast("bigint").alias("updated"),
-        F.coalesce(F.sum(F.when(F.col("ti") == 0, F.col("te"))), F.lit(0)).cast("bigint").alias("deleted"))
+        F.coalesce(F.sum(F.when(F.col("ti") == 0, F.col("te"))), F.lit(0)).cast("bigint").alias("deleted"),
+        F.count_if(F.col("ti") > 1).alias("duplicate_keys"))

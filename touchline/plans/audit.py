@@ -23,6 +23,7 @@ CORE_TABLES = {
     "core.team_season": "team_seasons",
     "core.player_week_stats": "player_weeks",
     "core.rosters": "rosters",
+    "core.team_week_stats": "team_week_stats",
     "core.players": "players",
 }
 
@@ -30,7 +31,7 @@ CORE_TABLES = {
 def core_catalog(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The warehouse catalog: qualified core names mapped to lazily read tables."""
     t = RawTables(spark, tables_dir)
-    return {fqn: t.table(name) for fqn, name in CORE_TABLES.items()}
+    return {fqn: t.table(name) for fqn, name in CORE_TABLES.items() if t.has(name)}
 
 
 def warehouse_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame | None]:
@@ -342,7 +343,7 @@ def change_counts_between_captures(spark: SparkSession, tables_dir: str) -> Data
     """Inserted, updated and deleted rows between the two newest games-file captures."""
     snaps = RawTables(spark, tables_dir).schedule_snapshots
     cmp_cols = [c for c in snaps.columns if c != "captured_at"]
-    return change_counts(nth_newest_capture(snaps, 1), nth_newest_capture(snaps, 2), ["game_id"], cmp_cols)
+    return change_counts(nth_newest_capture(snaps, 1), nth_newest_capture(snaps, 2), ["game_id"], cmp_cols).drop("duplicate_keys")
 
 
 def row_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import exact_double_sum, round_half_away, seconds_between, text_or_empty
 from touchline.operators.topk import ranked_top_k
 from touchline.plans.common import current_games, current_plays, team_names, with_team_name
+from touchline.session import new_run_dir
 from touchline.sources.tables import RawTables
 
 ENRICHED_COLUMNS = ["game_id", "season", "season_type", "week", "gameday", "kickoff", "venue",
@@ -293,6 +294,19 @@ def schedule_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return capture_history(RawTables(spark, tables_dir).schedule_snapshots)
 
 
+def merged_schedule_history(spark: SparkSession, tables_dir: str, history_dir: str | None = None) -> DataFrame:
+    """The versioned history of the games file, built by merging one capture after the other, oldest first.
+    Each merge is written before the next one reads it."""
+    snapshots, folder = RawTables(spark, tables_dir).schedule_snapshots, history_dir or new_run_dir(spark, "schedule_history")
+    history = None
+    captures = snapshots.select("captured_at").distinct().orderBy("captured_at").collect()  # one row per delivery of the file
+    for number, (at,) in enumerate(captures):
+        merged = merge_capture(history, snapshots.filter(F.col("captured_at") == F.lit(at)), at)
+        merged.write.parquet(f"{folder}/{number}")
+        history = spark.read.schema(merged.schema).parquet(f"{folder}/{number}")
+    return capture_history(snapshots) if history is None else history
+
+
 def merge_capture(history: DataFrame | None, capture: DataFrame, captured_at, capture_col: str = "captured_at"
                   ) -> DataFrame:
     """Apply one capture of the games file to a versioned history (a type-2 merge).

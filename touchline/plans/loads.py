@@ -104,18 +104,21 @@ class RunLedger:
 def record_source_files(wh: Warehouse, run_id: str | list[str], source: str, dataset: str, df: DataFrame) -> None:
     """Provenance of the files behind ``df``: a ``binaryFile`` scan computes SHA-256 and
     size on the executors and the rows are appended to the source-file audit table (once
-    per run when several runs read the same files)."""
+    per run when several runs read the same files).  Loads through the same warehouse handle
+    that read the same files hash them once."""
     files = df.inputFiles()
     if not files:
         return
     run_ids = [run_id] if isinstance(run_id, str) else list(run_id)
-    scan = wh.spark.read.format("binaryFile").load(files)
-    rows = scan.select(
-        F.explode(F.array(*[F.lit(r) for r in run_ids])).alias("run_id"), "path", "content", "length").select(
+    known = wh.file_digests.get(dataset)
+    if known is None or known[0] != files:
+        scan = wh.spark.read.format("binaryFile").load(files)
+        known = files, wh.stage(f"{dataset}_files", scan.select("path", F.sha2("content", 256).alias("sha256"), "length"))
+        wh.file_digests[dataset] = known
+    rows = known[1].withColumn("run_id", F.explode(F.array(*[F.lit(r) for r in run_ids]))).select(
         F.expr("uuid()").alias("file_id"), "run_id", F.lit(source).alias("source"),
         F.lit(dataset).alias("dataset"), F.col("path").alias("url"), F.col("path").alias("local_path"),
-        F.to_timestamp_ntz(F.lit(_now())).alias("retrieved_at"), F.sha2("content", 256).alias("sha256"),
-        F.col("length").cast("bigint").alias("size_bytes"))
+        F.to_timestamp_ntz(F.lit(_now())).alias("retrieved_at"), "sha256", F.col("length").cast("bigint").alias("size_bytes"))
     wh.append_audit("ingest_source_file", rows)
 
 
@@ -163,11 +166,7 @@ class TableLoad:
 def measure(table_fqn: str, incoming: DataFrame, existing: DataFrame | None, key: tuple | list,
             compare_cols: list[str]) -> TableLoad:
     """Change counts and duplicate keys of one target in one small collected result."""
-    cc = change_counts(incoming, existing, list(key), compare_cols)
-    dup = duplicate_key_stats(incoming, list(key)).select("duplicate_groups")
-    row = cc.collect()[0]
-    dups = dup.collect()[0].duplicate_groups
-    return TableLoad(table_fqn, row.incoming_rows, row.existing_rows, row.inserted, row.updated, row.deleted, dups)
+    return TableLoad(table_fqn, **change_counts(incoming, existing, list(key), compare_cols).first().asDict())
 
 
 def results_frame(spark: SparkSession, loads: list[TableLoad], outcome: str) -> DataFrame:
@@ -307,10 +306,7 @@ def season_metrics(seasons: list[int], targets: list[tuple]) -> dict:
     table)."""
     parts = []
     for fqn, inc, ex, key, cmp in targets:
-        cc = change_counts(inc, ex, list(key), cmp, by=["season"])
-        dup = (inc.groupBy("season", *key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-               .groupBy("season").agg(F.count(F.lit(1)).alias("duplicate_keys")))
-        parts.append(cc.join(dup, "season", "full_outer").withColumn("table_fqn", F.lit(fqn)))
+        parts.append(change_counts(inc, ex, list(key), cmp, by=["season"]).withColumn("table_fqn", F.lit(fqn)))
     allm = parts[0]
     for p in parts[1:]:
         allm = allm.unionByName(p)

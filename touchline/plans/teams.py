@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import is_blank
 from touchline.operators.topk import top_k_per_group
-from touchline.plans.common import current_games, game_sides, newest_first, team_names
+from touchline.plans.common import current_games, current_plays, game_sides, newest_first, team_names
 from touchline.sources.tables import RawTables
 
 METRICS = ("passing_yards", "rushing_yards", "receiving_yards", "fantasy_points_ppr")
@@ -223,3 +223,39 @@ def team_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per season and division: records, win percentage, rank and games behind the leader."""
     t = RawTables(spark, tables_dir)
     return standings(current_games(t.schedule_snapshots), t.team_seasons)
+
+
+def week_stats(plays: DataFrame) -> DataFrame:
+    """Per season, week and team: games, points for and against, and what its offence did.
+
+    Points come from the last play of a game with both totals.  Offence counts the team's current runs and
+    passes with a down."""
+    columns = ("season", "week", "home_team", "away_team", "posteam", "play_type", "down", "ydstogo", "yards_gained",
+               "epa", "total_home_score", "total_away_score")
+    current = current_plays(plays, columns)
+    home, away = F.col("total_home_score"), F.col("total_away_score")
+    final = F.max(F.when(home.isNotNull() & away.isNotNull(), F.struct("play_id", home.alias("home"), away.alias("away"))))
+    games = current.groupBy("game_id").agg(final.alias("final"), F.collect_set(F.struct(
+        "season", "week", "home_team", "away_team")).alias("pairings"))
+
+    def side(team: str, points_for: str, points_against: str) -> Column:
+        return F.struct(F.col(team).alias("team"), F.col(f"final.{points_for}").alias("pf"), F.col(f"final.{points_against}").alias("pa"))
+
+    sides = games.select("game_id", "final", F.inline("pairings")).select("game_id", "season", "week", F.inline(F.array(
+        side("home_team", "home", "away"), side("away_team", "away", "home"))))
+    results = sides.groupBy("season", "week", "team").agg(
+        F.count_distinct("game_id").alias("games"), F.sum("pf").alias("points_for"), F.sum("pa").alias("points_against"))
+
+    def yards(play_type: str) -> Column:
+        return F.sum(F.when(F.col("play_type") == play_type, F.col("yards_gained")).otherwise(0))
+
+    third = F.col("down") == 3
+    counts = {"plays": F.count(F.lit(1)), "passing_yards": yards("pass"), "rushing_yards": yards("run"),
+              "third_downs": F.count_if(third), "third_downs_converted": F.count_if(third & (F.col("yards_gained") >= F.col("ydstogo")))}
+    offence = (current.filter(F.col("play_type").isin("pass", "run") & F.col("down").isNotNull())
+               .groupBy("season", "week", F.col("posteam").alias("team"))
+               .agg(*[c.alias(name) for name, c in counts.items()],
+                    F.avg(F.when(F.col("epa").isNotNull(), (F.col("epa") > 0).cast("int"))).alias("success_rate")))
+    return results.join(offence, ["season", "week", "team"], "left").select(
+        "season", "week", "team", "games", "points_for", "points_against",
+        *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in counts], "success_rate")

@@ -1,12 +1,15 @@
-"""Reading the raw input tables of the warehouse.
+"""Reading the input tables of the league queries.
 
 Every raw table is one Parquet dataset named after the table inside a folder that the
-caller passes in.  Reads are lazy: Catalyst prunes columns and pushes filters into the
+caller passes in.  In place of the folder a caller can pass the tables themselves, such as
+those a load has published (``touchline.plans.published``).  Reads are lazy: Catalyst prunes columns and pushes filters into the
 Parquet scan of whatever the calling job selects.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 # The raw inputs a football-league warehouse receives, in catalog order.
@@ -34,16 +37,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class RawTables:
-    """Attribute access to the raw tables of one folder: ``RawTables(spark, d).plays``."""
+    """Attribute access to the tables of one folder or mapping: ``RawTables(spark, d).plays``."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str | Mapping[str, DataFrame]):
         self.spark = spark
         self.tables_dir = tables_dir
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.tables_dir, name)
+        return self.table(name)
+
+    def has(self, name: str) -> bool:
+        return name in (WAREHOUSE_TABLES if isinstance(self.tables_dir, str) else self.tables_dir)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name)
+        if isinstance(self.tables_dir, str):
+            return read_table(self.spark, self.tables_dir, name)
+        return self.tables_dir[name]

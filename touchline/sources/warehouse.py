@@ -52,6 +52,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._commit_cache: list | None = None
+        self.file_digests: dict[str, tuple[list[str], DataFrame]] = {}  # by dataset: input files and their digests
 
     # ------------------------------------------------------------------ paths
     def path(self, *parts: str) -> str:

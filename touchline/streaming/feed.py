@@ -2,7 +2,8 @@
 
 ``upsert_feed`` reads the feed as a stream with a declared schema and merges every
 micro-batch into a current-plays table keyed by (game_id, play_id).  The table lives in a
-warehouse folder, split into buckets by a hash of the game id.  A micro-batch keeps the
+warehouse folder, split into buckets by the week that the game id names, so that a batch
+with the games of one week touches one bucket.  A micro-batch keeps the
 latest version of each key it carries, reads only the buckets it touches (partition
 pruning), merges them with its rows, writes the merged buckets as a new version and
 commits them in one commit-log entry.  Readers take the newest committed version of each
@@ -39,6 +40,7 @@ PLAYS_SCHEMA = (
 
 CURRENT_TABLE = "current_plays"
 BUCKET_COL = "game_bucket"
+WEEK_OF_GAME = "^[0-9]{4}_[0-9]+|^.*"  # season and week at the start of a game id; other ids as a whole
 
 
 def feed_stream(spark: SparkSession, feed_dir: str, file_glob: str | None = None,
@@ -55,13 +57,14 @@ def feed_stream(spark: SparkSession, feed_dir: str, file_glob: str | None = None
 
 def merge_batch(wh: Warehouse, batch: DataFrame, buckets: int) -> None:
     """Merge one micro-batch into the bucketed current-plays table of ``wh``."""
-    rows = batch.withColumn(BUCKET_COL, F.pmod(F.xxhash64("game_id"), F.lit(buckets)).cast("int"))
+    week = F.regexp_extract("game_id", WEEK_OF_GAME, 0)
+    rows = batch.withColumn(BUCKET_COL, F.pmod(F.xxhash64(week), F.lit(buckets)).cast("int"))
     touched = [r[0] for r in rows.select(BUCKET_COL).distinct().collect()]
     if not touched:
         return
     existing = wh.read(CURRENT_TABLE, only_seasons=touched)
     merged_input = rows if existing is None else rows.unionByName(existing, allowMissingColumns=True)
-    merged = latest_versions(merged_input, PLAY_KEY, "received_at", cluster_by=(BUCKET_COL,))
+    merged = latest_versions(merged_input, PLAY_KEY, "received_at", cluster_by=("game_id",))
     version = f"{uuid.uuid4().hex}"
     path = wh.write_version(CURRENT_TABLE, merged, version, by_season=True, part_col=BUCKET_COL)
     wh.commit(version, [(CURRENT_TABLE, b, path, merged.schema, True) for b in sorted(touched)])
