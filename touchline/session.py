@@ -58,9 +58,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def shared_root(spark: SparkSession) -> str:
     """Shared folder for written intermediate tables and stream checkpoints.
 
-    The cluster names it in ``spark.checkpoint.dir``.  When that is unset the Spark SQL
-    warehouse folder (also a shared location on a cluster) is used and registered as the
-    checkpoint folder, so that ``DataFrame.checkpoint()`` works as well.
+    The cluster names it in ``spark.checkpoint.dir``.  In local mode a folder under the Spark SQL
+    warehouse serves when that is unset, and is registered as the checkpoint folder, so that
+    ``DataFrame.checkpoint()`` works as well; on a cluster the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -68,6 +68,8 @@ def shared_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         conf_dir = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_touchline_checkpoints"
     sc.setCheckpointDir(conf_dir)
     return (sc.getCheckpointDir() or conf_dir).rstrip("/")

@@ -7,12 +7,12 @@ Layout under ``root``::
     core/<table>/run=<run_id>/          one version of a core table written by one run
                                         (partitioned tables carry a ``_part`` partition,
                                         the season for league tables)
-    _commits/<seq>.json                 append-only commit log: (table, season, run) entries
+    _commits/<seq>.json                 the visible version of every table and season; the newest counts
     audit/<name>/                       append-only audit tables
 
 Publishing is write-audit-publish: a run writes its versions first, checks them, and
-only then appends *one* commit file naming every (table, season) it replaces.  Readers
-resolve, per table and season, the newest committed version, so two tables switch
+only then adds *one* commit file that names the visible version of every table and season.
+Readers open only the newest commit file, however many there are, so two tables switch
 together and a failed run leaves the old data visible.  Parquet has no multi-table
 transaction; one writer per warehouse is assumed.
 """
@@ -23,7 +23,7 @@ import json
 import time
 import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +45,16 @@ class CommitEntry:
     committed_at: str
 
 
+def visible_entries(entries: Iterable[CommitEntry]) -> list[CommitEntry]:
+    """The entries that no later one replaces: a season replaces that season, a whole table all of it."""
+    tables: dict[str, dict[int | None, CommitEntry]] = {}
+    for entry in sorted(entries, key=lambda e: e.seq):
+        if entry.whole_table:
+            tables[entry.table_fqn] = {}
+        tables.setdefault(entry.table_fqn, {})[entry.season] = entry
+    return [entry for seasons in tables.values() for entry in seasons.values()]
+
+
 class Warehouse:
     """Staging, versioned core tables and audit tables under one shared root folder."""
 
@@ -140,14 +150,14 @@ class Warehouse:
         name and renamed into the log, so it appears whole or not at all."""
         seq = time.time_ns()
         now = time.strftime("%Y-%m-%d %H:%M:%S", time.gmtime())
-        lines = []
+        added = []
         for entry in entries:
             table_fqn, season, path, schema, by_season = entry[:5]
             entry_run = entry[5] if len(entry) > 5 else run_id
-            lines.append(json.dumps({"seq": seq, "run_id": entry_run, "table_fqn": table_fqn, "season": season,
-                                     "whole_table": season is None, "path": path,
-                                     "schema_json": json.dumps({"schema": schema.json(), "by_season": by_season}),
-                                     "committed_at": now}))
+            added.append(CommitEntry(seq, entry_run, table_fqn, season, season is None, path,
+                                     json.dumps({"schema": schema.json(), "by_season": by_season}), now))
+        current = visible_entries(self.commits(refresh=True) + added)
+        lines = [json.dumps(asdict(entry)) for entry in current]
         fs, jvm = self._fs()
         name = f"{seq:020d}-{uuid.uuid4().hex[:8]}.json"
         tmp = jvm.org.apache.hadoop.fs.Path(self.path("_commits", f".{name}.tmp"))
@@ -156,23 +166,20 @@ class Warehouse:
         out.close()
         if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(self.path("_commits", name))):
             raise OSError(f"could not publish commit {name}")
-        if self._commit_cache is not None:
-            # this handle is the writer: extend its view instead of listing the log again
-            self._commit_cache = self._commit_cache + [CommitEntry(**json.loads(line)) for line in lines]
+        self._commit_cache = current
 
     def commits(self, refresh: bool = False) -> list:
-        """The commit log (metadata: one entry per committed table version), read once per
-        handle and again after this handle commits or when ``refresh`` is asked for."""
+        """The visible version of every table and season, read once per handle and again when
+        ``refresh`` is asked for."""
         if self._commit_cache is None or refresh:
             fs, jvm = self._fs()
             base = jvm.org.apache.hadoop.fs.Path(self.path("_commits"))
             entries = []
             if fs.exists(base):
-                for st in fs.listStatus(base):
-                    name = st.getPath().getName()
-                    if not name.endswith(".json") or name.startswith("."):
-                        continue
-                    stream = fs.open(st.getPath())
+                names = [st.getPath().getName() for st in fs.listStatus(base)]
+                newest = max((n for n in names if n.endswith(".json") and not n.startswith(".")), default=None)
+                if newest:
+                    stream = fs.open(jvm.org.apache.hadoop.fs.Path(base, newest))
                     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
                     line = reader.readLine()
                     while line is not None:
