@@ -107,13 +107,20 @@ def test_boilerplate_lines_stay_once_and_rare_lines_stay(spark):
     clashing = docs_of(spark, texts, sites).withColumn("extra", F.lit(1)).withColumn("line", F.lit(2))
     got = {r["doc_id"]: r for r in without_boilerplate(clashing, min_sites=10).collect()}
     assert got[0]["text"] == texts[0][1] and got[0]["n_chars"] == len(texts[0][1])
-    assert all(got[i]["text"] == f"{own.format(i)}\nOk." and got[i]["n_chars"] == len(got[i]["text"]) for i in range(1, 12))
+    assert all(got[i]["text"] == own.format(i) and got[i]["n_chars"] == len(got[i]["text"]) for i in range(1, 12))
     assert got[90]["text"] == "seen on\nfew sites only" and got[91]["text"] == "few sites only"
     assert got[92]["text"] is None and got[93]["text"] == "" and got[5]["extra"] == 1 and got[5]["line"] == 2
     same_site = without_boilerplate(docs_of(spark, texts), min_sites=2)
     assert {r["text"] for r in same_site.collect()} == {t for _, t in texts}
 
 
+def test_short_lines_are_boilerplate_and_blank_lines_stay(spark):
+    texts = [(i, f"Page {i}\n\nShare\n \t\n\u00a0\nread more\nend {i}") for i in range(4)]
+    got = without_boilerplate(docs_of(spark, texts, {i: f"s{i}" for i in range(4)}), min_sites=4)
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == {
+        i: t if i == 0 else f"Page {i}\n\n \t\n\u00a0\nend {i}" for i, t in texts}
+
+
 def test_shards_are_even_and_gapless(spark):
     rng = random.Random(3)
     rows = spark.createDataFrame([(i, rng.choice([1, 5, 9, 40, None]), "old") for i in range(6000)], "doc_id long, size long, slot string")

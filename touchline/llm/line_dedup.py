@@ -15,10 +15,9 @@ NEAR = 0.1  # six standard errors of a sketch with 2^12 registers
 
 
 def _line_hash(line: Column) -> Column:
-    """Hash of a line without regard to case and outer blanks; null for lines under three words,
-    which recur by chance and are never boilerplate."""
+    """Hash of a line without regard to case and outer blanks; null for blank lines, which only set text apart."""
     plain = F.lower(F.trim(line))
-    return F.when(plain.rlike(r"\S\s+\S+\s+\S"), F.xxhash64(plain))
+    return F.when(plain.rlike(r"(?U)\S"), F.xxhash64(plain))
 
 
 def widespread_lines(occurrences: DataFrame, min_sites: int) -> DataFrame:
@@ -34,8 +33,9 @@ def widespread_lines(occurrences: DataFrame, min_sites: int) -> DataFrame:
 def without_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     """The given rows with boilerplate lines taken out of `text`; all other columns stay.
 
-    A line is boilerplate if at least `min_sites` distinct values of `source` have it. The document with
-    the smallest doc_id keeps its lines, so text that was copied from site to site survives once.
+    A line is boilerplate if it is not blank and at least `min_sites` distinct values of `source` have it,
+    however short it is. The document with the smallest doc_id keeps its lines, so text that was copied
+    from site to site survives once.
     Rows are never dropped: a text of nothing but boilerplate becomes empty. Null and empty texts stay
     as they are; a null source is no site; rows without doc_id keep a line only if no row with a
     doc_id has it. Repeated rows are treated alike. `n_chars`, where present, is counted anew for
