@@ -16,7 +16,7 @@ from touchline.llm import bpe
 from touchline.llm.chat import conversation_digests, format_conversations
 from touchline.llm.decontaminate import contaminated
 from touchline.llm.html_text import visible_text
-from touchline.llm.pseudonyms import exchange, pseudonym, pseudonymize, replace_private
+from touchline.llm.pseudonyms import KINDS, exchange, pseudonym, pseudonymize, replace_private
 from touchline.llm.quality import good_documents, score, train
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -60,6 +60,26 @@ def test_pseudonyms_keep_format_and_can_be_undone(kind):
         assert [c.isdigit() for c in new] == [c.isdigit() for c in value] or kind == "iban"
 
 
+# Made-up numbers and dates.
+@pytest.mark.parametrize(("kind", "value"), [
+    *(("date", x) for x in ("25/12/1990", "12/25/1990", "3/4/1990", "3/14/1990", "25/3/1990", "4.3.1990", "25-12-1990", "2024-2-9", "2024/02/29")),
+    *(("phone", x) for x in ("555-123-4567", "555.123.4567", "1-555-123-4567", "06 12 34 56 78", "06.12.34.56.78", "0612345678", "030 12345678", "0171/1234567", "612 345 678"))])
+def test_common_formats_of_dates_and_phone_numbers(kind, value):
+    for key in (KEY, b"other"):
+        text, counts = replace_private(f"On {value}, or so.", key)
+        assert value not in text and sum(counts) == counts[KINDS.index(kind)] == 1
+        assert [c.isdigit() for c in text] == [c.isdigit() for c in f"On {value}, or so."]
+        assert replace_private(text, key, inverse=True)[0] == f"On {value}, or so."
+
+
+def test_date_before_a_time_and_values_within_values():
+    text, counts = replace_private("2024-02-29T10:15", KEY)
+    assert text[:10] != "2024-02-29" and text[10:] == "T10:15" and sum(counts) == 1
+    for value in ('token = "0612345678"', "0612345678@example.com", "DE89 3704 0044 0532 0130 00"):  # made up
+        new, counts = replace_private(value, KEY)
+        assert new != value and sum(counts) == 1 and replace_private(new, KEY, inverse=True)[0] == value
+
+
 def test_only_valid_values_are_replaced(spark):
     invalid = "4111111111111112 on 2023-02-29, 999.1.1.1, 000-12-3456 and version 1.2.3"
     assert replace_private(invalid, KEY) == (invalid, [0] * 8)

@@ -21,16 +21,27 @@ from pyspark.sql import DataFrame, SparkSession
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 KINDS = ("email", "phone", "card", "iban", "ssn", "ip", "date", "secret")
-DIGIT_PATTERNS = re.compile(r"""
-    (?P<phone>(?<![\w+])\+?\d{1,2}[ -]?\(\d{3}\)[ -]?\d{3}[ -]\d{4}(?!\w) | (?<![\w+])\(\d{3}\)\ ?\d{3}-\d{4}(?!\w) | (?<![\w+])\+\d{1,3}(?:[ -]?\d{2,4}){3,4}(?!\w))
-  | (?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d))
-  | (?P<date>(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\w/-]))
-  | (?P<ssn>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))
-  | (?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))
+PHONE = r"""(?:
+    (?<![\w+])\+?\d{1,2}[ -]?\(\d{3}\)[ -]?\d{3}[ -]\d{4}(?!\w) | (?<![\w+])\(\d{3}\)\ ?\d{3}-\d{4}(?!\w) | (?<![\w+])\+\d{1,3}(?:[ -]?\d{2,4}){3,4}(?!\w)
+  | (?<![\w+./-])(?:
+        (?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}                             # 555-123-4567
+      | 0[1-9](?:\d{8}|(?:\ \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})         # 06 12 34 56 78
+      | 0[1-9]\d{1,3}[ /-]\d{3,4}[ -]?\d{3,5}                            # 030 12345678
+      | [6-9]\d\d(?:(?:\ \d\d){3}|(?:\ \d{3}){2}|(?:-\d{3}){2})          # 612 345 678
+    )(?![\w/-]|\.\d))"""
+PHONE_PATTERN = re.compile(PHONE, re.VERBOSE | re.ASCII)
+DIGIT_PATTERN = re.compile(rf"""
+    (?P<phone>{PHONE})
+  | (?P<ip>(?<![\w.])\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?!\w|\.\d))
+  | (?P<date>(?<![\w/.-])(?:\d{{4}}-\d\d?-\d\d?(?=T\d\d)
+        | (?:\d{{4}}-\d\d?-\d\d?|\d{{4}}/\d\d?/\d\d?|\d\d?/\d\d?/\d{{4}}|\d\d?-\d\d?-\d{{4}}|\d\d?\.\d\d?\.\d{{4}})(?![\w/-])))
+  | (?P<ssn>(?<![\w-])\d{{3}}-\d\d-\d{{4}}(?![\w-]))
+  | (?P<card>(?<![\w-])\d(?:[ -]?\d){{12,18}}(?![\w-]))
 """, re.VERBOSE | re.ASCII)
-IBAN_PATTERN = re.compile(r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", re.ASCII)
-EMAIL_PATTERN = re.compile(r"(?<![\w.%+-])([\w.%+-]+)@([A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)")
-SECRET_PATTERN = re.compile(r"""(?i)(?<![a-z])((?:token|secret|password|passwd|api_?key|access_?key)["']?\s*[=:]\s*["'])([^"'\s]+)(?=["'])""")
+IBAN_PATTERN = re.compile(r"(?P<iban>(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w))", re.ASCII)
+EMAIL_PATTERN = re.compile(r"(?<![\w.%+-])(?P<email>[\w.%+-]+)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+SECRET_PATTERN = re.compile(r"""(?i)(?<![a-z])(?:token|secret|password|passwd|api_?key|access_?key)["']?\s*[=:]\s*["'](?P<secret>[^"'\s]+)(?=["'])""")
+FIRST_PART = re.compile(r"\W*\w+")
 HEX = re.compile("[0-9a-f]+|[0-9A-F]+")
 HEX_ALPHABETS = ("0123456789", "abcdef", "ABCDEF")
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
@@ -105,6 +116,24 @@ def _iban_check(country: str, account: str) -> str:
     return f"{98 - int(''.join(str(int(c, 36)) for c in f'{account}{country}00')) % 97:02d}"
 
 
+def _read_date(value: str) -> tuple[tuple[str, list[int], list[bool]], int] | None:
+    """How a date is written (order of its parts, their digits, and zeros in front where parts differ in
+    digits), and its day from `FIRST_DAY` on. Where the year is last, the month comes first if that gives a
+    date, else the day; between dots the day is always first."""
+    parts = re.split(r"\D", value)
+    widths = [len(x) for x in parts]
+    zeros = [x[0] == "0" for x in parts] if 1 in widths else []
+    for order in ("ymd",) if widths[0] == 4 else ("dmy",) if "." in value else ("mdy", "dmy"):
+        year, month, day = (int(parts[order.index(x)]) for x in "ymd")
+        try:
+            at = date(year, month, day).toordinal()
+        except ValueError:
+            continue
+        if FIRST_DAY <= at <= LAST_DAY:
+            return (order, widths, zeros), at - FIRST_DAY
+    return None
+
+
 def pseudonym(kind: str, value: str, key: bytes, inverse: bool = False) -> str | None:
     """The pseudonym of one value, or None if it fails the checks of its kind."""
     swap = partial(exchange, key=blake2b(kind.encode(), key=key, digest_size=32).digest(), inverse=inverse)
@@ -116,7 +145,10 @@ def pseudonym(kind: str, value: str, key: bytes, inverse: bool = False) -> str |
         return _refill(value, body + _luhn_digit(body))
     if kind == "phone":
         kept = max(0, len(digits) - 10)
-        return _refill(value, digits[:kept] + f"{swap(int(digits[kept:]), 10 ** (len(digits) - kept)):0{len(digits) - kept}d}")
+        while True:
+            digits = digits[:kept] + f"{swap(int(digits[kept:]), 10 ** (len(digits) - kept)):0{len(digits) - kept}d}"
+            if PHONE_PATTERN.fullmatch(new := _refill(value, digits)):
+                return new
     if kind == "ssn":
         def valid(s: str) -> bool:
             return s[:3] not in ("000", "666") and s[0] != "9" and s[3:5] != "00" and s[5:] != "0000"
@@ -132,16 +164,16 @@ def pseudonym(kind: str, value: str, key: bytes, inverse: bool = False) -> str |
             return None
         return ".".join(map(str, swap(int.from_bytes(bytes(parts), "big"), 1 << 32).to_bytes(4, "big")))
     if kind == "date":
-        order = (0, 1, 2) if value[4] == "-" else (2, 0, 1) if "/" in value else (2, 1, 0)
-        parts = [int(x) for x in re.split(r"\D", value)]
-        try:
-            day = date(*(parts[i] for i in order)).toordinal()
-        except ValueError:
-            return None
-        if not FIRST_DAY <= day <= LAST_DAY:
+        if (read := _read_date(value)) is None:
             return None
-        new = date.fromordinal(FIRST_DAY + swap(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1))
-        return _refill(value, new.strftime({0: "%Y%m%d", 1: "%m%d%Y", 2: "%d%m%Y"}[order.index(0)]))
+        written, day = read
+        while True:
+            day = swap(day, LAST_DAY - FIRST_DAY + 1)
+            at = date.fromordinal(FIRST_DAY + day)
+            parts = iter([{"y": at.year, "m": at.month, "d": at.day}[x] for x in written[0]])
+            new = re.sub(r"\d+", lambda m: f"{next(parts):0{len(m[0])}d}", value)
+            if _read_date(new) == (written, day):
+                return new
     if kind == "iban":
         plain = value.replace(" ", "")
         country, account = plain[:2], plain[4:]
@@ -156,18 +188,35 @@ def pseudonym(kind: str, value: str, key: bytes, inverse: bool = False) -> str |
 def replace_private(text: str, key: bytes, inverse: bool = False) -> tuple[str, list[int]]:
     """The text with pseudonyms, and how many values of each of `KINDS` were replaced."""
     counts = dict.fromkeys(KINDS, 0)
-
-    def swapped(kind: str, value: str) -> str:
-        new = pseudonym(kind, value, key, inverse)
-        counts[kind] += new is not None
-        return value if new is None else new
-
-    if "@" in text:
-        text = EMAIL_PATTERN.sub(lambda m: f"{swapped('email', m[1])}@{m[2]}", text)
-    text = SECRET_PATTERN.sub(lambda m: m[1] + swapped("secret", m[2]), text)
-    text = IBAN_PATTERN.sub(lambda m: swapped("iban", m[0]), text)
-    text = DIGIT_PATTERNS.sub(lambda m: swapped(m.lastgroup, m[0]), text)
-    return text, list(counts.values())
+    found: list[tuple[int, int, str]] = []
+    left = text  # with blanks for what was replaced, so that no part of it is taken for another value
+    for pattern in (SECRET_PATTERN, EMAIL_PATTERN, IBAN_PATTERN, DIGIT_PATTERN):
+        if pattern is EMAIL_PATTERN and "@" not in left:
+            continue
+        new, at = [], 0
+        while match := pattern.search(left, at):
+            kind = match.lastgroup
+            start, end = match.span(kind)
+            value = pseudonym(kind, text[start:end], key, inverse)
+            if value is None:  # another value may begin within
+                at = FIRST_PART.match(left, start).end()
+                continue
+            new.append((start, end, value))
+            counts[kind] += 1
+            at = end
+        if new:
+            left = _filled(left, [(start, end, "_" * (end - start)) for start, end, _ in new])
+            found += new
+    return _filled(text, sorted(found)), list(counts.values())
+
+
+def _filled(text: str, spans: list[tuple[int, int, str]]) -> str:
+    """The text with other contents in the given spans, which are in order."""
+    out, at = [], 0
+    for start, end, new in spans:
+        out += text[at:start], new
+        at = end
+    return "".join(out) + text[at:]
 
 
 def _batches(batches: Iterator[pa.RecordBatch], key: bytes) -> Iterator[pa.RecordBatch]:
@@ -183,7 +232,7 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """One row per input row: `doc_id`, `text` with pseudonyms, and the number of values replaced by kind.
 
     Kinds: card numbers (Luhn), IBANs (mod 97), social security numbers, IPv4 addresses, dates from
-    1900 to 2099, phone numbers, the local part of e-mail addresses, and quoted secrets that follow a
+    1900 to 2099 in figures, phone numbers in international and common national formats, the local part of e-mail addresses, and quoted secrets that follow a
     word such as token or password. Numbers that fail their check are left alone. Null texts stay null;
     empty texts, null doc_ids and repeated rows pass through."""
     kind = docs.schema["doc_id"].dataType.simpleString()
