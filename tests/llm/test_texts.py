@@ -80,6 +80,23 @@ def test_date_before_a_time_and_values_within_values():
         assert new != value and sum(counts) == 1 and replace_private(new, KEY, inverse=True)[0] == value
 
 
+# Made-up card and account numbers.
+@pytest.mark.parametrize(("text", "value"), [
+    *((x, "4111111111111111") for x in ("4111111111111111 12/25", "4111111111111111 123", "2 4111111111111111", "12 4111111111111111 1")),
+    *((x, "4111 1111 1111 1111") for x in ("4111 1111 1111 1111 12/25", "7 4111 1111 1111 1111", "12 2024 4111 1111 1111 1111")),
+    ("ES9121000418450200051332 EUR", "ES9121000418450200051332"), ("DE89 3704 0044 0532 0130 00 PAID BANKING", "DE89 3704 0044 0532 0130 00")])
+def test_numbers_with_neighbours(text, value):
+    new, counts = replace_private(text, KEY)
+    before, after = text.split(value)
+    assert value not in new and new.startswith(before) and new.endswith(after) and sum(counts) == 1
+    assert pseudonym("iban" if value[0].isalpha() else "card", value, KEY) in new
+
+
+def test_rows_of_small_numbers_stay():
+    row = "3 1 4 1 5 9 2 6 5 3 5 8 9 7 9 3 2 3 8 4 6 2 6 4 3 3 8 3 2 7 9 5"
+    assert replace_private(row, KEY) == (row, [0] * 8)
+
+
 def test_only_valid_values_are_replaced(spark):
     invalid = "4111111111111112 on 2023-02-29, 999.1.1.1, 000-12-3456 and version 1.2.3"
     assert replace_private(invalid, KEY) == (invalid, [0] * 8)

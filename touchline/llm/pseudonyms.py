@@ -41,6 +41,8 @@ DIGIT_PATTERN = re.compile(rf"""
 IBAN_PATTERN = re.compile(r"(?P<iban>(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w))", re.ASCII)
 EMAIL_PATTERN = re.compile(r"(?<![\w.%+-])(?P<email>[\w.%+-]+)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 SECRET_PATTERN = re.compile(r"""(?i)(?<![a-z])(?:token|secret|password|passwd|api_?key|access_?key)["']?\s*[=:]\s*["'](?P<secret>[^"'\s]+)(?=["'])""")
+# Cards as they are usually written; found first, so that a number beside one is not read together with it.
+CARD_PATTERN = re.compile(r"(?P<card>(?<![\w-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?![\w-]))", re.ASCII)
 FIRST_PART = re.compile(r"\W*\w+")
 HEX = re.compile("[0-9a-f]+|[0-9A-F]+")
 HEX_ALPHABETS = ("0123456789", "abcdef", "ABCDEF")
@@ -185,25 +187,46 @@ def pseudonym(kind: str, value: str, key: bytes, inverse: bool = False) -> str |
     return _characters(value, swap)
 
 
+def _runs(kind: str, value: str, again: bool) -> Iterator[tuple[int, int]]:
+    """Spans of a match that may be the value, the likeliest first. Card numbers and IBANs may have other
+    numbers or words beside them, so parts without a separator come first, then the whole, then what is shorter.
+
+    Card numbers in groups begin with four digits or more. Other groupings count only as a whole and not
+    `again` from a later start, or most long rows of small numbers would hold a run that passes the check."""
+    whole = 0, len(value)
+    if kind not in ("card", "iban") or value.isalnum():
+        yield whole
+        return
+    parts = [m.span() for m in re.finditer("[^ -]+", value)]
+    runs = [(a, b) for i, (a, x) in enumerate(parts) for _, b in parts[i:] if (
+        IBAN_PATTERN.fullmatch(value[a:b]) if kind == "iban" else x - a >= 4 and sum(map(str.isdigit, value[a:b])) >= 13)]
+    if kind == "card" and not again and whole not in runs:
+        runs.append(whole)
+    yield from sorted(runs, key=lambda run: (run not in parts, run[0] - run[1]))
+
+
 def replace_private(text: str, key: bytes, inverse: bool = False) -> tuple[str, list[int]]:
     """The text with pseudonyms, and how many values of each of `KINDS` were replaced."""
     counts = dict.fromkeys(KINDS, 0)
     found: list[tuple[int, int, str]] = []
     left = text  # with blanks for what was replaced, so that no part of it is taken for another value
-    for pattern in (SECRET_PATTERN, EMAIL_PATTERN, IBAN_PATTERN, DIGIT_PATTERN):
+    for pattern in (SECRET_PATTERN, EMAIL_PATTERN, IBAN_PATTERN, CARD_PATTERN, DIGIT_PATTERN):
         if pattern is EMAIL_PATTERN and "@" not in left:
             continue
-        new, at = [], 0
+        new, at, tried = [], 0, 0
         while match := pattern.search(left, at):
             kind = match.lastgroup
-            start, end = match.span(kind)
-            value = pseudonym(kind, text[start:end], key, inverse)
-            if value is None:  # another value may begin within
-                at = FIRST_PART.match(left, start).end()
-                continue
-            new.append((start, end, value))
-            counts[kind] += 1
-            at = end
+            first, last = match.span(kind)
+            for start, end in _runs(kind, text[first:last], first < tried):
+                value = pseudonym(kind, text[first + start:first + end], key, inverse)
+                if value is not None:
+                    new.append((first + start, first + end, value))
+                    counts[kind] += 1
+                    at = first + end
+                    break
+            else:  # another value may begin within
+                at = FIRST_PART.match(left, first).end()
+                tried = max(tried, last)
         if new:
             left = _filled(left, [(start, end, "_" * (end - start)) for start, end, _ in new])
             found += new
