@@ -20,6 +20,7 @@ HIDING_STYLE = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 NOT_SHOWN = {"head", "title", "script", "style", "template", "noscript", "iframe", "object", "audio", "video", "canvas", "svg", "datalist"}
+IN_HEAD = {"base", "link", "meta", "title", "style", "script", "template", "noscript", "noframes"}  # all else ends an open head
 RAW_TEXT = {"script", "style", "title", "textarea", "iframe", "noscript"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "table", "figure", "dl", "hr"}  # a blank line around
 BLOCKS = SPACED | {"address", "article", "aside", "body", "caption", "center", "dd", "details", "dialog", "div", "dt", "fieldset",
@@ -85,11 +86,15 @@ class Page:
         self.inside: Counter[str] = Counter()  # open elements by tag
 
     def text(self, text: str) -> None:
+        if self.stack[-1].tag == "head" and text.strip(" \t\n\f\r"):
+            self.close()
         top = self.stack[-1]
         if top.shown and top.tag not in ("table", "tr", "tbody", "thead", "tfoot"):
             top.flow.write(text, self.inside["pre"] > 0)
 
     def open(self, tag: str, attributes: str) -> None:
+        if self.stack[-1].tag == "head" and tag not in IN_HEAD:
+            self.close()
         if tag in CLOSES_PARAGRAPH:
             self.end({"p"}, PARAGRAPH_SCOPE)
         if tag in IMPLIED_ENDS:
