@@ -113,7 +113,8 @@ def test_only_valid_values_are_replaced(spark):
     ("<ul><li>one<li>two<ol start=3><li>x<li>y</ol></ul>z", "- one\n- two\n  3. x\n  4. y\n\nz"),
     ("<table><tr><th>Name<th>Qty<tr><td>apple pie<td>3</table>", "Name       Qty\napple pie  3"),
     ("<head><title>t</title></head><p hidden>h<p style='display:none'>n<p>shown<script>'</p>'</script><!-- c", "shown"),
-    ("<html><head><title>T</title><p>Hello", "Hello"), ("<head>\n<meta charset=utf-8><style>p {}</style>\nHello <b>you</b>", "Hello you"),
+    ("a<table>\n<tr>Note <b>well</b>\n<td>1</td> <td>2</td>\n</tr></table>b", "a\n\nNote well\n1  2\n\nb"),
+    ("<table>x<tbody>y<tr><td>1</table>", "x\ny\n1"), ("<html><head><title>T</title><p>Hello", "Hello"), ("<head>\n<meta charset=utf-8><style>p {}</style>\nHello <b>you</b>", "Hello you"),
     ("<head><template><p>no</p></template><noscript>no</noscript><link rel=x><body>yes", "yes"),
     ("<pre>a  b\n  c</pre>d  e", "a  b\n  c\n\nd e"), ("cut <a href='x", "cut"), ("<div>" * 50_000 + "deep", "deep")])
 def test_visible_text(html, text):

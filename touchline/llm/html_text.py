@@ -89,7 +89,7 @@ class Page:
         if self.stack[-1].tag == "head" and text.strip(" \t\n\f\r"):
             self.close()
         top = self.stack[-1]
-        if top.shown and top.tag not in ("table", "tr", "tbody", "thead", "tfoot"):
+        if top.shown and (top.tag not in ("table", "tr", "tbody", "thead", "tfoot") or not text.isspace()):  # outside the cells: above the rows
             top.flow.write(text, self.inside["pre"] > 0)
 
     def open(self, tag: str, attributes: str) -> None:
