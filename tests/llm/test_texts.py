@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import unicodedata
 
 import numpy as np
 import pytest
@@ -92,6 +93,22 @@ def test_numbers_with_neighbours(text, value):
     assert pseudonym("iban" if value[0].isalpha() else "card", value, KEY) in new
 
 
+@pytest.mark.parametrize("value", ["пароль", "Ключ-7é", "密码", "λέξη", "٣٤٥"])  # made up
+def test_letters_of_all_scripts_are_exchanged(value):
+    for text in (f'password = "{value}"', f"{value}@example.com"):
+        new, counts = replace_private(text, KEY)
+        changed = new[text.index(value):][:len(value)]
+        assert sum(counts) == 1 and len(new) == len(text) and replace_private(new, KEY, inverse=True)[0] == text
+        assert value != changed and [unicodedata.category(c) for c in changed] == [unicodedata.category(c) for c in value]
+
+
+def test_values_without_letters_are_not_counted():
+    text = 'token = "***" password = "x1y2"'  # made up
+    new, counts = replace_private(text, KEY)
+    assert new.startswith('token = "***" password = "') and new != text and sum(counts) == 1
+    assert replace_private('token = "***"', KEY) == ('token = "***"', [0] * 8)
+
+
 def test_rows_of_small_numbers_stay():
     row = "3 1 4 1 5 9 2 6 5 3 5 8 9 7 9 3 2 3 8 4 6 2 6 4 3 3 8 3 2 7 9 5"
     assert replace_private(row, KEY) == (row, [0] * 8)

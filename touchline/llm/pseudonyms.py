@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import re
 import secrets
+import unicodedata
 from collections.abc import Callable, Iterator
 from datetime import date
-from functools import partial
+from functools import lru_cache, partial
 from hashlib import blake2b
 from math import prod
 
@@ -43,7 +44,7 @@ EMAIL_PATTERN = re.compile(r"(?<![\w.%+-])(?P<email>[\w.%+-]+)@[A-Za-z0-9-]+(?:\
 SECRET_PATTERN = re.compile(r"""(?i)(?<![a-z])(?:token|secret|password|passwd|api_?key|access_?key)["']?\s*[=:]\s*["'](?P<secret>[^"'\s]+)(?=["'])""")
 # Cards as they are usually written; found first, so that a number beside one is not read together with it.
 CARD_PATTERN = re.compile(r"(?P<card>(?<![\w-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?![\w-]))", re.ASCII)
-FIRST_PART = re.compile(r"\W*\w+")
+FIRST_PART = re.compile(r"\W*\w*")
 HEX = re.compile("[0-9a-f]+|[0-9A-F]+")
 HEX_ALPHABETS = ("0123456789", "abcdef", "ABCDEF")
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
@@ -79,13 +80,26 @@ def exchange(value: int, size: int, key: bytes, inverse: bool = False) -> int:
     return permute(moved, size, key, inverse=True)
 
 
+@lru_cache(maxsize=4096)
+def _alphabet(c: str) -> str:
+    """The letters or digits among which a character beyond ASCII is exchanged: those of its script, case and
+    block of 256 code points. Other characters are alone."""
+    def sort(x: str) -> tuple[str, str]:
+        return unicodedata.category(x), unicodedata.name(x, "").split(" ")[0]
+
+    if c.isascii() or sort(c)[0] not in ("Ll", "Lu", "Lt", "Lo", "Nd"):
+        return c
+    block = ord(c) & ~255
+    return "".join(x for x in map(chr, range(max(block, 128), block + 256)) if sort(x) == sort(c))
+
+
 def _characters(text: str, swap: Callable[[int, int], int]) -> str:
     """Exchanges letters and digits within their class; other characters stay.
 
     In a hexadecimal text letters stay hexadecimal, and no other text becomes one."""
     is_hex = HEX.fullmatch(text) is not None
     alphabets = HEX_ALPHABETS if is_hex else ALPHABETS
-    classes = [next((a for a in alphabets if c in a), c) for c in text]
+    classes = [next((a for a in alphabets if c in a), None) or _alphabet(c) for c in text]
     size = prod(map(len, classes))
     if size < 2:
         return text
@@ -137,7 +151,7 @@ def _read_date(value: str) -> tuple[tuple[str, list[int], list[bool]], int] | No
 
 
 def pseudonym(kind: str, value: str, key: bytes, inverse: bool = False) -> str | None:
-    """The pseudonym of one value, or None if it fails the checks of its kind."""
+    """The pseudonym of one value, or None if it fails the checks of its kind or has nothing to exchange."""
     swap = partial(exchange, key=blake2b(kind.encode(), key=key, digest_size=32).digest(), inverse=inverse)
     digits = "".join(c for c in value if c.isdigit())
     if kind == "card":
@@ -184,7 +198,8 @@ def pseudonym(kind: str, value: str, key: bytes, inverse: bool = False) -> str |
         new = _characters(account, swap)
         left = iter(country + _iban_check(country, new) + new)
         return "".join(c if c == " " else next(left) for c in value)
-    return _characters(value, swap)
+    new = _characters(value, swap)
+    return None if new == value else new
 
 
 def _runs(kind: str, value: str, again: bool) -> Iterator[tuple[int, int]]:
@@ -225,7 +240,7 @@ def replace_private(text: str, key: bytes, inverse: bool = False) -> tuple[str,
                     at = first + end
                     break
             else:  # another value may begin within
-                at = FIRST_PART.match(left, first).end()
+                at = min(last, FIRST_PART.match(left, first).end())
                 tried = max(tried, last)
         if new:
             left = _filled(left, [(start, end, "_" * (end - start)) for start, end, _ in new])
