@@ -34,10 +34,13 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest doc_id; rows without one stay."""
+    """Of each group of near-duplicates, the document with the smallest doc_id; rows without one stay.
+
+    Rows that repeat both doc_id and text stay once. Different texts under one doc_id are different documents."""
     groups = near_duplicates(docs, shingle_words=4, max_bits=4)
     copies = groups.where("doc_id != component_id").select("doc_id").hint("merge")  # has no size bound, so never broadcast
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    once = docs.where("doc_id is not null").withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    return once.join(copies, "doc_id", "left_anti").select(docs.columns).unionAll(docs.where("doc_id is null"))
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
