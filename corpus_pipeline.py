@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.bpe import Vocabulary, encode_documents
+from touchline.llm.bpe import Vocabulary, decode_documents, encode_documents
 from touchline.llm.decontaminate import contaminated
 from touchline.llm.line_dedup import without_boilerplate
 from touchline.llm.quality import good_documents, held_out, train
@@ -49,10 +49,13 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return docs.join(staged(found), F.col("doc_id").eqNullSafe(F.col("leaks")), "left_anti")
 
 
-def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids (little-endian unsigned 32-bit numbers) and their number."""
+def bpe_encoding_and_decoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Each document's token ids (little-endian unsigned 32-bit numbers), their number, and the digest of the
+    text decoded from them, by which a reader of the corpus can check its own decoder."""
     vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return encode_documents(docs, vocabulary).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    decoded = decode_documents(encode_documents(docs, vocabulary), vocabulary)
+    return decoded.select("doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
@@ -60,7 +63,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
     ("line dedup", line_dedup),
     ("SimHash near-dedup", simhash_near_dedup),
     ("benchmark decontamination", benchmark_decontamination),
-    ("BPE encoding", bpe_encoding),
+    ("BPE encoding and decoding", bpe_encoding_and_decoding),
 ]
 
 

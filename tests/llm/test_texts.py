@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from corpus_pipeline import bpe_encoding_and_decoding
 from touchline.llm import bpe
 from touchline.llm.chat import conversation_digests, format_conversations
 from touchline.llm.decontaminate import contaminated
@@ -198,3 +199,11 @@ def test_documents_encode_and_decode_like_the_library(spark, library, vocabulary
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(got[i]["ids"], "<u4").tolist() == ids
         assert got[i]["decoded"] == library.decode(ids, skip_special_tokens=False)
+
+
+def test_corpus_holds_ids_and_digest_of_decoded_text(spark, library):
+    docs = spark.createDataFrame([(1, "It's a test, isn't it?"), (2, None)], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in bpe_encoding_and_decoding(spark, docs, "").collect()}
+    ids = library.encode("It's a test, isn't it?", add_special_tokens=False).ids
+    assert np.frombuffer(got[1]["ids"], "<u4").tolist() == ids and got[1]["n_tokens"] == len(ids) and got[2]["n_tokens"] == 0
+    assert got[1]["decoded_sha256"] == hashlib.sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
