@@ -11,7 +11,7 @@ import os
 import sys
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.bpe import Vocabulary, decode_documents, encode_documents
@@ -23,30 +23,45 @@ from touchline.llm.staging import staged
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality model accepts. It learns from labelled rows of the whole collection."""
+    """Documents that the quality model accepts. It learns from labelled rows of the whole collection.
+    Null texts are judged as empty ones; missing ids and repeated rows do not matter."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out())
     return good_documents(docs, train(docs, labels))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that many sites share."""
+    """All documents, without the lines that many sites share. Null texts, missing ids and repeated rows stay."""
     return without_boilerplate(docs)
 
 
+def identity() -> Column:
+    """What tells documents apart: the doc_id and a 128-bit hash of the text, either of which may be missing.
+    In their order, rows without doc_id come last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.coalesce(F.md5("text"), F.lit("")).alias("text"))
+
+
+def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The rows whose `identity` is not among the only column of `gone`. The join sorts, as `gone` has no size bound."""
+    whole = docs.select(F.struct("*").alias("row"), identity().alias("is"))
+    return whole.join(gone.toDF("gone").hint("merge"), F.col("is") == F.col("gone"), "left_anti").select("row.*")
+
+
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest doc_id; rows without one stay.
+    """One document of each group of near-duplicates, that with the smallest doc_id.
 
-    Rows that repeat both doc_id and text stay once. Different texts under one doc_id are different documents."""
-    groups = near_duplicates(docs, shingle_words=4, max_bits=4)
-    copies = groups.where("doc_id != component_id").select("doc_id").hint("merge")  # has no size bound, so never broadcast
-    once = docs.where("doc_id is not null").withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
-    return once.join(copies, "doc_id", "left_anti").select(docs.columns).unionAll(docs.where("doc_id is null"))
+    Different texts under one doc_id, or under none, are different documents; rows that repeat both doc_id and
+    text are one document and stay once. Documents without any word form one group."""
+    groups = near_duplicates(docs.select(identity().alias("doc_id"), "text"), shingle_words=4, max_bits=4)
+    once = docs.select(F.struct("*").alias("row"), identity().alias("is")).dropDuplicates(["is"]).select("row.*")
+    return without(once, groups.where("doc_id != component_id").select("doc_id"))
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    found = contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select(F.col("doc_id").alias("leaks"))
-    return docs.join(staged(found), F.col("doc_id").eqNullSafe(F.col("leaks")), "left_anti")
+    """Documents that contain no benchmark item. Repeated rows stay, and others under the doc_id of a
+    document that goes, or under none, stay as well."""
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    found = contaminated(docs.select(identity().alias("doc_id"), "text"), items).select("doc_id")
+    return without(docs, staged(found))
 
 
 def bpe_encoding_and_decoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
