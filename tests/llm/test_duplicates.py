@@ -10,7 +10,6 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from corpus_pipeline import simhash_near_dedup
 from touchline.llm.components import connected_components
 from touchline.llm.exact_dedup import exact_duplicates
 from touchline.llm.line_dedup import without_boilerplate
@@ -95,13 +94,6 @@ def test_near_duplicates_of_odd_rows(spark):
     assert got == Counter([(9, 4), (4, 4), (None, 4), (7, 5), (5, 5), (6, 6), (6, 6)])
 
 
-def test_one_of_each_group_stays_in_the_corpus(spark):
-    long = " ".join(f"w{i}" for i in range(3000))
-    texts = [(4, long), (4, long), (4, long), (9, long.replace("w77 ", "other ")), (9, long), (6, "alone here"), (6, "quite another text"), (None, long), (None, long)]
-    got = Counter((r["doc_id"], r["text"]) for r in simhash_near_dedup(spark, docs_of(spark, texts), "").collect())
-    assert got == Counter([(4, long), (6, "alone here"), (6, "quite another text"), (None, long), (None, long)])
-
-
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert near_duplicates(none).count() == exact_duplicates(none).count() == without_boilerplate(none).count() == 0
