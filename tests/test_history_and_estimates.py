@@ -3,13 +3,16 @@ game estimate against exact counts."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.plans import games, plays
+from touchline.functions.columns import moment
+from touchline.plans import core_loads, games, plays
 
 COLS = ["season", "game_type", "week", "gameday", "gametime", "away_team", "away_score", "home_team", "home_score",
         "location", "stadium"]
@@ -59,17 +62,34 @@ def test_approximate_distinct_games(spark, data_root):
         assert abs(est[k] - n) <= 0.05 * n, (k, est[k], n)
 
 
-def test_incremental_merges_equal_batch_history(spark, data_root):
-    import tempfile
+def test_incremental_merges_equal_batch_history(spark, data_root, tmp_path):
     tables = os.path.join(data_root, "sf0.01")
     snaps = spark.read.parquet(os.path.join(tables, "schedule_snapshots.parquet"))
     caps = [r.captured_at for r in snaps.select("captured_at").distinct().orderBy("captured_at").collect()]
-    work = tempfile.mkdtemp(prefix="touchline-history-")
-    history = None
     for i, c in enumerate(caps + caps[-1:]):          # the newest capture is applied twice
-        merged = games.merge_capture(history, snaps.filter(F.col("captured_at") == c), c)
-        merged.write.parquet(f"{work}/v{i}")           # each merge is written once and read back
-        history = spark.read.parquet(f"{work}/v{i}")
+        games.merge_capture(str(tmp_path), i, snaps.filter(F.col("captured_at") == moment(c)), c)
     batch = games.schedule_history(spark, tables)
+    history = games.read_history(spark, str(tmp_path), len(caps) + 1)
     assert sorted(map(tuple, history.select(*batch.columns).collect()), key=repr) == \
         sorted(map(tuple, batch.collect()), key=repr)
+    opened = [spark.read.parquet(f"{tmp_path}/opened/{i}").count() for i in range(len(caps) + 1)]
+    assert opened[-1] == 0 and 0 < opened[1] < opened[0]  # a capture writes only what changes
+
+
+@pytest.fixture
+def other_time_zone(monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    yield
+    monkeypatch.undo()
+    time.tzset()
+
+
+def test_results_do_not_depend_on_the_machines_time_zone(spark, data_root, other_time_zone):
+    tables = os.path.join(data_root, "sf0.01")
+    rows = pq.read_table(os.path.join(tables, "schedule_snapshots.parquet")).to_pylist()
+    assert {tuple(r) for r in games.merged_schedule_history(spark, tables).collect()} == python_history(rows)
+    loaded = core_loads.replay_schedule_loads(spark, tables).collect()
+    assert all(r.incoming_rows > 0 for r in loaded)
+    assert [r.captured_at for r in loaded if r.table_fqn == "core.game"] == sorted({r["captured_at"] for r in rows})
+    assert spark.range(1).select(moment(dt.datetime(2024, 3, 10, 2, 30)).cast("string")).first()[0] == "2024-03-10 02:30:00"

@@ -72,12 +72,12 @@ def test_alternative_audit_layouts(spark):
     from touchline.plans.audit import latest_runs_df, latest_table_stats_df
     t = dt.datetime(2024, 1, 1, 12)
     # Made-up audit rows in the layout that stores duration_ms and no run id.
-    runs = spark.createDataFrame([(t, "nfldata", "csv", "ok", 1234, "{}", None, None),
-                                  (t + dt.timedelta(hours=1), "pbp", "parquet", "fail", 420, "{}", "E", "boom")],
+    runs = spark.createDataFrame([(t, "schedule", "csv", "ok", 775, "{}", None, None),
+                                  (t + dt.timedelta(hours=1), "pbp", "parquet", "fail", 36050, "{}", "E", "boom")],
                                  "started_at timestamp_ntz, component string, source string, outcome string, "
                                  "duration_ms bigint, counts_json string, error_class string, error_message string")
     got = [(r.rank, r.component, r.duration_ms, r.run_id) for r in latest_runs_df(runs).collect()]
-    assert got == [(1, "pbp", 420, None), (2, "nfldata", 1234, None)]
+    assert got == [(1, "pbp", 36050, None), (2, "schedule", 775, None)]
     # Made-up statistics in the layout with schema and table name but no fqn.
     stats = spark.createDataFrame([(t, "x", "s", "core", "game", 10), (t + dt.timedelta(days=1), "x", "s", "core", "game", 12),
                                    (t, "x", "s", "stg", "pbp", 5)],

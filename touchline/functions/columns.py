@@ -30,6 +30,12 @@ def is_blank(c: Column) -> Column:
     return c.isNull() | (F.trim(c.cast("string")) == "")
 
 
+def moment(value) -> Column:
+    """A date-time without zone as a literal. It is handed over as text, since Spark would take a Python
+    datetime for one in the time zone of the machine."""
+    return F.to_timestamp_ntz(F.lit(str(value)))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from start to end, truncated toward zero (NULL if either is NULL)."""
     return F.timestamp_diff("SECOND", start, end)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import millis_between, seconds_between
+from touchline.functions.columns import millis_between, moment, seconds_between
 
 START_EVENT_SCHEMA = "run_id string, component string, source string, started_at timestamp_ntz, params_json string"
 FINISH_EVENT_SCHEMA = ("run_id string, ended_at timestamp_ntz, outcome string, counts_json string, retry_count int, "
@@ -126,7 +126,7 @@ def freshness(runs: DataFrame, as_of=None, max_age_seconds: int = 604800) -> Dat
     if as_of is None:
         agg = agg.withColumn("__as_of", F.max("__last_start").over(Window.partitionBy()))
     else:
-        agg = agg.withColumn("__as_of", F.lit(as_of).cast("timestamp_ntz"))
+        agg = agg.withColumn("__as_of", moment(as_of))
     age = seconds_between(F.col("ok.ended_at"), F.col("__as_of")).cast("bigint")
     status = (F.when(F.col("ok").isNull(), "never").when(age <= max_age_seconds, "fresh").otherwise("stale"))
     return agg.select("component", F.col("ok.run_id").alias("latest_ok_run_id"),

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import moment
 from touchline.operators.changes import row_digest
 from touchline.operators.latest import newest_capture
 from touchline.operators.quality import failed_checks
@@ -103,7 +104,7 @@ def replay_schedule_loads(spark: SparkSession, tables_dir: str, warehouse_dir: s
     captures = [r[0] for r in snapshots.select("captured_at").distinct().orderBy("captured_at").collect()]  # one per delivery
     report = []
     for at in captures:
-        for load in load_schedule_capture(wh, snapshots.filter(F.col("captured_at") == F.lit(at)), t.team_seasons, at):
+        for load in load_schedule_capture(wh, snapshots.filter(F.col("captured_at") == moment(at)), t.team_seasons, at):
             report.append((at, load.table_fqn, load.incoming_rows, load.existing_rows, load.inserted, load.updated, load.deleted))
     return spark.createDataFrame(report, "captured_at timestamp_ntz, table_fqn string, incoming_rows bigint, "
                                          "existing_rows bigint, inserted bigint, updated bigint, deleted bigint")

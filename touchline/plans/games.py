@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import exact_double_sum, round_half_away, seconds_between, text_or_empty
+from touchline.functions.columns import exact_double_sum, moment, round_half_away, seconds_between, text_or_empty
+from touchline.operators.changes import row_digest
 from touchline.operators.topk import ranked_top_k
-from touchline.plans.common import current_games, current_plays, team_names, with_team_name
+from touchline.plans.common import current_games, current_plays, newest_first, team_names, with_team_name
 from touchline.session import new_run_dir
 from touchline.sources.tables import RawTables
 
@@ -242,10 +243,8 @@ def game_detail(spark: SparkSession, tables_dir: str, game_id: str | None = None
                    .agg(F.array_sort(F.collect_list(F.struct(*[c for c in (
                        "rank", "play_id", "quarter", "posteam", "down", "ydstogo", "yardline_100",
                        "description", "epa")]))).alias("first_plays")))
-    possession = (possession_summary_df(plays).groupBy("game_id")
-                  .agg(F.array_sort(F.collect_list(F.struct(
-                      (-F.col("plays")).alias("order_plays"), "posteam", "plays", "epa_mean", "epa_total")))
-                       .alias("possession")))
+    possession = possession_summary_df(plays).groupBy("game_id").agg(
+        newest_first(["plays"], ["posteam", "plays", "epa_mean", "epa_total"]).alias("possession"))
     spot = (spotlight(games, t.player_weeks).groupBy("game_id")
             .agg(F.array_sort(F.collect_list(F.struct(*[c for c in SPOTLIGHT_COLUMNS if c != "game_id"])))
                  .alias("spotlight")))
@@ -267,7 +266,6 @@ def capture_history(snapshots: DataFrame, capture_col: str = "captured_at") -> D
     captures = (snapshots.select(capture_col).distinct()
                 .withColumn("__r", F.row_number().over(Window.orderBy(capture_col))))
     rows = snapshots.select("game_id", capture_col, *cols).distinct()
-    from touchline.operators.changes import row_digest
     sig = (rows.withColumn("__d", row_digest(cols))
            .groupBy("game_id", capture_col).agg(F.array_sort(F.collect_list("__d")).alias("__sig"))
            .join(captures, capture_col))
@@ -295,57 +293,48 @@ def schedule_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merged_schedule_history(spark: SparkSession, tables_dir: str, history_dir: str | None = None) -> DataFrame:
-    """The versioned history of the games file, built by merging one capture after the other, oldest first.
-    Each merge is written before the next one reads it."""
+    """The versioned history of the games file, built by merging one capture after the other, oldest first."""
     snapshots, folder = RawTables(spark, tables_dir).schedule_snapshots, history_dir or new_run_dir(spark, "schedule_history")
-    history = None
     captures = snapshots.select("captured_at").distinct().orderBy("captured_at").collect()  # one row per delivery of the file
     for number, (at,) in enumerate(captures):
-        merged = merge_capture(history, snapshots.filter(F.col("captured_at") == F.lit(at)), at)
-        merged.write.parquet(f"{folder}/{number}")
-        history = spark.read.schema(merged.schema).parquet(f"{folder}/{number}")
-    return capture_history(snapshots) if history is None else history
-
-
-def merge_capture(history: DataFrame | None, capture: DataFrame, captured_at, capture_col: str = "captured_at"
-                  ) -> DataFrame:
-    """Apply one capture of the games file to a versioned history (a type-2 merge).
-
-    Open versions whose game is absent or has a different value in the capture are
-    closed at ``captured_at``; games whose value is new or changed open a version there.
-    Re-applying the newest capture changes nothing.  Values are compared as sets of
-    distinct rows through per-game signatures, so only one row per game is shuffled for
-    the comparison."""
-    from touchline.operators.changes import row_digest
-
-    cols = [c for c in capture.columns if c not in (capture_col, "game_id")]
-    at = F.lit(captured_at).cast("timestamp_ntz")
-    rows = capture.select("game_id", *cols).distinct()
-
-    def signature(df: DataFrame, name: str) -> DataFrame:
-        return (df.withColumn("__d", row_digest(cols)).groupBy("game_id")
-                .agg(F.array_sort(F.collect_list("__d")).alias(name)))
-
-    new_sig = signature(rows, "__new")
-    if history is None:
-        return rows.select("game_id", at.alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-                           F.lit(True).alias("is_current"), *cols)
-    open_rows = history.filter(F.col("valid_to").isNull())
-    closed_rows = history.filter(F.col("valid_to").isNotNull())
-    old_sig = signature(open_rows, "__old")
-    cmp = old_sig.join(new_sig, "game_id", "full_outer")
-    changed = cmp.filter(~F.coalesce(F.col("__old") == F.col("__new"), F.lit(False)))
-    closing = changed.filter(F.col("__old").isNotNull()).select("game_id")
-    opening = changed.filter(F.col("__new").isNotNull()).select("game_id")
-    kept_open = open_rows.join(closing, "game_id", "left_anti")
-    now_closed = (open_rows.join(closing, "game_id", "left_semi")
-                  .withColumn("valid_to", at).withColumn("is_current", F.lit(False)))
-    opened = (rows.join(opening, "game_id", "left_semi")
-              .select("game_id", at.alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-                      F.lit(True).alias("is_current"), *cols))
-    out_cols = ["game_id", "valid_from", "valid_to", "is_current", *cols]
-    return (closed_rows.select(*out_cols).unionByName(kept_open.select(*out_cols))
-            .unionByName(now_closed.select(*out_cols)).unionByName(opened.select(*out_cols)))
+        merge_capture(folder, number, snapshots.filter(F.col("captured_at") == moment(at)), at)
+    return read_history(spark, folder, len(captures)) if captures else capture_history(snapshots)
+
+
+def merge_capture(folder: str, number: int, capture: DataFrame, captured_at, capture_col: str = "captured_at") -> None:
+    """Apply capture ``number`` of the games file to the versioned history in ``folder``.
+
+    A capture adds two small tables: the versions it opens, for games whose value is new or changed, and the
+    ends of those it closes, for games that are absent or changed.  Nothing written earlier is written again,
+    so a history grows with its changes.  Values are compared as sets of distinct rows through one
+    signature per game."""
+    spark, columns = capture.sparkSession, [c for c in capture.columns if c not in (capture_col, "game_id")]
+    rows = capture.select("game_id", *columns).distinct()
+    signature = F.sha2(F.array_join(F.array_sort(F.collect_list(row_digest(columns))), ""), 256)
+    found = rows.groupBy("game_id").agg(signature.alias("signature"))
+    if number:
+        opened, closed = _history_tables(spark, folder, number)
+        held = opened.select("game_id", "valid_from", F.col("signature").alias("held")).distinct().join(
+            closed, ["game_id", "valid_from"], "left_anti")
+    else:
+        held = found.select("game_id", F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.lit(None).cast("string").alias("held")).limit(0)
+    changed = held.join(found, "game_id", "full_outer").filter(~F.col("held").eqNullSafe(F.col("signature")))
+    changed.filter(F.col("held").isNotNull()).select("game_id", "valid_from", moment(captured_at).alias("valid_to")).write.parquet(
+        f"{folder}/closed/{number}")
+    rows.join(changed.filter(F.col("signature").isNotNull()).select("game_id", "signature"), "game_id").withColumn(
+        "valid_from", moment(captured_at)).write.parquet(f"{folder}/opened/{number}")
+
+
+def _history_tables(spark: SparkSession, folder: str, captures: int) -> tuple[DataFrame, DataFrame]:
+    return tuple(spark.read.parquet(*[f"{folder}/{name}/{n}" for n in range(captures)]) for name in ("opened", "closed"))
+
+
+def read_history(spark: SparkSession, folder: str, captures: int) -> DataFrame:
+    """All versions that the first ``captures`` captures opened, each with its end, if it has one."""
+    opened, closed = _history_tables(spark, folder, captures)
+    columns = [c for c in opened.columns if c not in ("game_id", "signature", "valid_from")]
+    return opened.join(closed, ["game_id", "valid_from"], "left").select(
+        "game_id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), *columns)
 
 
 def schedule_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

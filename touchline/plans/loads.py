@@ -25,6 +25,7 @@ from touchline.operators.lineage import FINISH_EVENT_SCHEMA, START_EVENT_SCHEMA,
 from touchline.operators.quality import duplicate_key_stats
 from touchline.plans.common import PLAY_KEY
 from touchline.plans.plays import derive_scoring_events
+from touchline.sources.digests import file_digests
 from touchline.sources.tables import RawTables
 from touchline.sources.warehouse import Warehouse, new_run_id
 from touchline.session import new_run_dir
@@ -101,27 +102,39 @@ class RunLedger:
                                self.wh.read_audit("run_finish", FINISH_EVENT_SCHEMA))
 
 
-def record_source_files(wh: Warehouse, run_id: str | list[str], source: str, dataset: str, df: DataFrame) -> None:
-    """Provenance of the files behind ``df``: a ``binaryFile`` scan computes SHA-256 and
-    size on the executors and the rows are appended to the source-file audit table (once
-    per run when several runs read the same files).  Loads through the same warehouse handle
-    that read the same files hash them once."""
-    files = df.inputFiles()
-    if not files:
-        return
+def record_source_files(wh: Warehouse, run_id: str | list[str], source: str, dataset: str, df: DataFrame,
+                        digests: bool = True) -> None:
+    """Provenance of the files behind ``df``, appended to the source-file audit table (once per run
+    when several runs read the same files).
+
+    With ``digests`` the files are read once more as streams, for their SHA-256; loads through the same
+    warehouse handle that read the same files do so once. Without, path and size come from the scan's
+    file metadata, and nothing is read again."""
     run_ids = [run_id] if isinstance(run_id, str) else list(run_id)
-    known = wh.file_digests.get(dataset)
-    if known is None or known[0] != files:
-        scan = wh.spark.read.format("binaryFile").load(files)
-        known = files, wh.stage(f"{dataset}_files", scan.select("path", F.sha2("content", 256).alias("sha256"), "length"))
-        wh.file_digests[dataset] = known
-    rows = known[1].withColumn("run_id", F.explode(F.array(*[F.lit(r) for r in run_ids]))).select(
+    if digests:
+        paths = df.inputFiles()
+        if not paths:
+            return
+        known = wh.file_digests.get(dataset)
+        if known is None or known[0] != paths:
+            known = wh.file_digests[dataset] = paths, file_digests(wh.spark, paths)
+        files = known[1]
+    else:
+        files = source_file_list(df).select("path", F.lit(None).cast("string").alias("sha256"), "length")
+    rows = files.withColumn("run_id", F.explode(F.array(*[F.lit(r) for r in run_ids]))).select(
         F.expr("uuid()").alias("file_id"), "run_id", F.lit(source).alias("source"),
         F.lit(dataset).alias("dataset"), F.col("path").alias("url"), F.col("path").alias("local_path"),
         F.to_timestamp_ntz(F.lit(_now())).alias("retrieved_at"), "sha256", F.col("length").cast("bigint").alias("size_bytes"))
     wh.append_audit("ingest_source_file", rows)
 
 
+def source_file_list(df: DataFrame) -> DataFrame:
+    """`path`, `length` and `modified_at` of the files behind ``df``, from the metadata of their scan. The Spark driver
+    sees no list of them."""
+    return df.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("length"),
+                     F.col("_metadata.file_modification_time").alias("modified_at")).distinct()
+
+
 def record_table_stats(wh: Warehouse, run_id: str, stats: list[tuple[str, DataFrame | int, str]]) -> None:
     """Append (table, row count, previous recorded count, delta, note) for each table.
     A count is either known (the rows just published) or an aggregate of a DataFrame;
@@ -258,7 +271,7 @@ def load_plays_seasons_run(wh: Warehouse, plays: DataFrame, seasons: list[int],
     params = {"min_rows": min_rows} | ({"feed": feed_mark} if feed_mark else {})
     ledger.start_many([(runs[s], "load_plays_season", "plays", params | {"season": s}) for s in seasons])
     try:
-        record_source_files(wh, list(runs.values()), "league_pbp", "pbp", plays)
+        record_source_files(wh, list(runs.values()), "league_pbp", "pbp", plays, digests=False)
         check_required(plays, list(PLAY_KEY), "plays")
         if staged is None:
             staged, n_feed = wh.stage_counted("pbp", plays)
@@ -359,7 +372,7 @@ def load_player_stats_run(wh: Warehouse, player_weeks: DataFrame, season_min: in
     ledger = RunLedger(wh)
     run_id = ledger.start("load_player_stats", "player_weeks", {"season_min": season_min, "min_rows": min_rows})
     try:
-        record_source_files(wh, run_id, "league_player_stats", "player_stats", player_weeks)
+        record_source_files(wh, run_id, "league_player_stats", "player_stats", player_weeks, digests=False)
         key, missing = infer_player_key(player_weeks.columns)
         if key is None:
             check_required(player_weeks, missing, "player_stats")
@@ -411,7 +424,7 @@ def core_season_counts(wh: Warehouse) -> DataFrame:
 
 def files_mark(df: DataFrame) -> str:
     """A short mark of the files behind ``df``: it changes with their paths, sizes or times of change."""
-    files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    files = source_file_list(df)
     found = files.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*files.columns).cast("decimal(20,0)")).alias("sum")).first()
     return f"{found.n}:{found['sum']}"
 
@@ -474,8 +487,12 @@ def stage_parquet(spark: SparkSession, tables_dir: str, warehouse_dir: str | Non
     wh = warehouse_for(spark, warehouse_dir)
     ledger = RunLedger(wh)
     run_id = ledger.start("stage_parquet", "plays", {})
-    staged, rows = wh.stage_counted("pbp", RawTables(spark, tables_dir).plays)
-    record_table_stats(wh, run_id, [("stg.pbp", staged, "staged")])
+    try:
+        staged, rows = wh.stage_counted("pbp", RawTables(spark, tables_dir).plays)
+        record_table_stats(wh, run_id, [("stg.pbp", rows, "staged")])
+    except Exception as exc:
+        ledger.finish(run_id, "fail", error=exc)
+        raise
     ledger.finish(run_id, "ok", {"rows": rows})
     return staged
 
@@ -533,20 +550,24 @@ def gated_publish_run(wh: Warehouse, season: int, incoming_plays: DataFrame) ->
     spark = wh.spark
     ledger = RunLedger(wh)
     run_id = ledger.start("gated_publish", "plays", {"season": season})
-    rows = incoming_plays.filter(F.col("season") == season)
-    events = derive_scoring_events(rows)
-    p_path = wh.write_version("core.pbp", rows, run_id, by_season=True)
-    e_path = wh.write_version("core.scoring_event", events, run_id, by_season=True)
-    written_plays = wh.read_version(p_path, rows.schema, True)
-    written_events = wh.read_version(e_path, events.schema, True)
-    checks = (duplicate_key_stats(written_plays, list(PLAY_KEY)).withColumn("t", F.lit("p"))
-              .unionByName(duplicate_key_stats(written_events, list(SCORING_KEY)).withColumn("t", F.lit("e"))))
-    found = {r.t: r.duplicate_groups for r in checks.collect()}
-    dup_p, dup_e = found["p"], found["e"]
-    published = dup_p == 0 and dup_e == 0
-    if published:
-        wh.commit(run_id, [("core.pbp", season, p_path, rows.schema, True),
-                           ("core.scoring_event", season, e_path, events.schema, True)])
+    try:
+        rows = incoming_plays.filter(F.col("season") == season)
+        events = derive_scoring_events(rows)
+        p_path = wh.write_version("core.pbp", rows, run_id, by_season=True)
+        e_path = wh.write_version("core.scoring_event", events, run_id, by_season=True)
+        written_plays = wh.read_version(p_path, rows.schema, True)
+        written_events = wh.read_version(e_path, events.schema, True)
+        checks = (duplicate_key_stats(written_plays, list(PLAY_KEY)).withColumn("t", F.lit("p"))
+                  .unionByName(duplicate_key_stats(written_events, list(SCORING_KEY)).withColumn("t", F.lit("e"))))
+        found = {r.t: r.duplicate_groups for r in checks.collect()}
+        dup_p, dup_e = found["p"], found["e"]
+        published = dup_p == 0 and dup_e == 0
+        if published:
+            wh.commit(run_id, [("core.pbp", season, p_path, rows.schema, True),
+                               ("core.scoring_event", season, e_path, events.schema, True)])
+    except Exception as exc:
+        ledger.finish(run_id, "fail", error=exc)
+        raise
     ledger.finish(run_id, "ok" if published else "fail",
                   {"duplicate_play_keys": dup_p, "duplicate_event_keys": dup_e})
     parts = []
