@@ -130,3 +130,31 @@ def test_shards_are_even_and_gapless(spark):
     assert len(sizes) == 7 and sizes.max() - sizes.min() <= 0.02 * sizes.mean() + 80
     for _, slots in got.groupby("shard").slot:
         assert sorted(slots) == list(range(len(slots)))
+
+
+def test_groups_stay_together_and_shards_even(spark):
+    rng = random.Random(6)
+    texts = ["x" * rng.randint(0, 60) + str(i) for i in range(900)]
+    rows = [(i, rng.choice(texts)) for i in range(5000)] + [(5000 + i, "in many copies") for i in range(150)] + [(None, None)] * 9
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = balanced_shards(frame, F.col("text"), F.octet_length("text"), n_shards=8).collect()
+    assert Counter((r["doc_id"], r["text"]) for r in got) == Counter(rows)
+    shards = defaultdict(set)
+    for r in got:
+        shards[r["text"]].add(r["shard"])
+    assert all(len(s) == 1 for s in shards.values())
+    groups, sizes, slots = Counter(), Counter(), defaultdict(list)
+    for r in got:
+        groups[r["text"]] += len(r["text"] or "")
+        sizes[r["shard"]] += len(r["text"] or "")
+        slots[r["shard"]].append(r["slot"])
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert max(sizes.values()) - min(sizes.values()) <= 2 * max(groups.values())
+
+
+def test_a_group_larger_than_a_shard(spark):
+    rows = [(i, "hot" if i < 2000 else f"t{i}") for i in range(4000)]
+    got = balanced_shards(spark.createDataFrame(rows, "doc_id long, text string"), F.col("text"), F.lit(1), n_shards=8).collect()
+    assert len({r["shard"] for r in got if r["text"] == "hot"}) == 1
+    counts = Counter(r["shard"] for r in got)
+    assert all(sorted(r["slot"] for r in got if r["shard"] == s) == list(range(n)) for s, n in counts.items())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.staging import staged
 
-KEY_BITS = 64
+KEY_BITS, CELL_BITS = 64, 10
 
 
 def splitters(sizes: DataFrame, n_shards: int, tolerance: float, probe_bits: int) -> list[int]:
@@ -59,32 +59,35 @@ def balanced_shards(rows: DataFrame, key: Column, size: Column, n_shards: int =
                     probe_bits: int = 14) -> DataFrame:
     """The given rows with `shard` (from 0) and `slot`, their gapless place in it (from 0).
 
-    The bytes of a shard differ from an equal share by at most `tolerance` of it at either end, unless
-    a single row is larger. Rows with the same key stay in one shard, so `key` should tell rows apart;
-    a null key is a key like any other, and a null size counts as zero. Repeated rows get a place each.
-    Columns of the input named `shard` or `slot` are replaced.
+    Rows with the same key are a group and stay in one shard. The bytes of a shard differ from an equal share
+    by at most `tolerance` of it at either end, or by the group that lies there. A group larger than a share has
+    a shard almost to itself; boundaries that fall within it move to its nearer end, so the shards between them
+    stay empty. A null key is a key like any other, and a null size counts as zero. Repeated rows get a place
+    each. Columns of the input named `shard` or `slot` are replaced.
 
-    Places need no ordering of a whole shard in one task: the key range is cut into 2^`probe_bits`
-    cells, their exact row counts give each cell's first place, and rows are numbered within cells."""
+    Places need no ordering of a whole shard or group in one task: a hash of the row deals each shard into
+    2^`CELL_BITS` cells, their exact row counts give each cell's first place, and rows are numbered within cells."""
     kept = F.struct(*[F.col(f"`{c}`") for c in rows.columns if c not in ("shard", "slot")]).alias("row")
-    keyed = rows.select(kept, F.xxhash64(key).alias("key"), F.coalesce(size, F.lit(0)).cast("long").alias("size"))
-    sizes = staged(keyed.select("key", "size"))
+    keyed = rows.select(kept, F.xxhash64(key).alias("key"), F.coalesce(size, F.lit(0)).cast("long").alias("size")).withColumn(
+        "spread", F.xxhash64("row"))
+    sizes = staged(keyed.select("key", "size", "spread"))
     bounds = splitters(sizes, n_shards, tolerance, probe_bits)
     shard = sum((F.when(F.col("key") >= F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0))
-    cell = F.shiftright("key", KEY_BITS - probe_bits)
+    cell = F.shiftright("spread", KEY_BITS - CELL_BITS)
     counts = sizes.groupBy(shard.alias("shard"), cell.alias("cell")).agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("shard").orderBy("cell")) - F.col("n")
-    first = F.broadcast(counts.select("shard", "cell", before.alias("first")))  # at most 2^probe_bits + n_shards rows
-    within = F.row_number().over(Window.partitionBy("shard", "cell").orderBy("key"))
-    return keyed.select("row", "key", shard.alias("shard"), cell.alias("cell")).join(first, ["shard", "cell"]).select(
+    first = counts.select("shard", "cell", before.alias("first"))
+    within = F.row_number().over(Window.partitionBy("shard", "cell").orderBy("spread"))
+    return keyed.select("row", "spread", shard.alias("shard"), cell.alias("cell")).join(first, ["shard", "cell"]).select(
         "row.*", F.col("shard").cast("int").alias("shard"), (F.col("first") + within - 1).cast("long").alias("slot"))
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents in 16 training shards of near-equal bytes (a text's UTF-8 bytes plus one)."""
+    """All documents in 16 training shards of near-equal bytes (a text's UTF-8 bytes plus one). Equal texts share a
+    shard, so that they can be told apart from the rest there."""
     text = F.coalesce("text", F.lit(""))
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    dealt = balanced_shards(docs, F.struct("doc_id", "text_crc32"), F.col("size"))
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash"))
+    dealt = balanced_shards(docs, F.col("text_hash"), F.col("size"))
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
