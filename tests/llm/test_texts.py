@@ -147,7 +147,7 @@ def test_contaminated_documents(spark):
     docs = [(i, f"{sentence(150)} {items[i][1].upper() if i < 20 else items[i][1][:60]}\n{sentence(90)}") for i in range(30)] + [(50, None), (51, ""), (None, items[3][1])]
     docs, items = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
     expected = {(i, i) for i in range(20)} | {(None, 3)}
-    for at_once in (2000, 7):
+    for at_once in (8_000_000, 300):
         assert {(r["doc_id"], r["item_id"]) for r in contaminated(docs, items, at_once).collect()} == expected
     assert contaminated(docs, items.limit(0)).count() == 0
 
