@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)|<[!?/a-zA-Z][^>]*(?:>|\Z)""", re.DOTALL)
 ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
-HIDING_STYLE = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
+NO_DISPLAY = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+VISIBILITY = re.compile(r"visibility\s*:\s*(\w+)", re.IGNORECASE)
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 NOT_SHOWN = {"head", "title", "script", "style", "template", "noscript", "iframe", "object", "audio", "video", "canvas", "svg", "datalist"}
@@ -52,14 +53,14 @@ class Flow:
             first, *more = text.split("\n")
             self.open.append(first)
             for line in more:
-                self.end_line(True)
+                self.end_line(True, True)
                 self.open.append(line)
         else:
             self.open.append(text)
 
     def end_line(self, keep_blank: bool = False, as_is: bool = False) -> None:
         line = "".join(self.open)
-        line = line.rstrip() if keep_blank or as_is else " ".join(line.split())
+        line = line.rstrip() if as_is else " ".join(line.split())
         self.open.clear()
         if line or keep_blank:
             self.add([line])
@@ -72,10 +73,12 @@ class Flow:
 
 
 class Element:
-    __slots__ = ("tag", "flow", "shown", "rows", "count", "span")
+    """`shown` elements take part in the layout; what is in them is written only where it is `visible` too."""
 
-    def __init__(self, tag: str, flow: Flow, shown: bool):
-        self.tag, self.flow, self.shown = tag, flow, shown
+    __slots__ = ("tag", "flow", "shown", "visible", "rows", "count", "span")
+
+    def __init__(self, tag: str, flow: Flow, shown: bool, visible: bool = True):
+        self.tag, self.flow, self.shown, self.visible = tag, flow, shown, visible
         self.rows: list[list[tuple[list[str], int]]] | None = [] if tag == "table" else None
         self.count, self.span = 1, 1
 
@@ -89,7 +92,7 @@ class Page:
         if self.stack[-1].tag == "head" and text.strip(" \t\n\f\r"):
             self.close()
         top = self.stack[-1]
-        if top.shown and (top.tag not in ("table", "tr", "tbody", "thead", "tfoot") or not text.isspace()):  # outside the cells: above the rows
+        if top.shown and top.visible and (top.tag not in ("table", "tr", "tbody", "thead", "tfoot") or not text.isspace()):  # outside the cells: above the rows
             top.flow.write(text, self.inside["pre"] > 0)
 
     def open(self, tag: str, attributes: str) -> None:
@@ -101,10 +104,12 @@ class Page:
             self.end(*IMPLIED_ENDS[tag])
         top = self.stack[-1]
         given = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)} if "=" in attributes or "hidden" in attributes or "open" in attributes else {}
-        shown = top.shown and tag not in NOT_SHOWN and "hidden" not in given and not HIDING_STYLE.search(given.get("style", "")) and (
+        shown = top.shown and tag not in NOT_SHOWN and "hidden" not in given and not NO_DISPLAY.search(given.get("style", "")) and (
             tag != "dialog" or "open" in given)
-        if shown and tag == "br":
-            top.flow.end_line(True)
+        visibility = VISIBILITY.search(given.get("style", ""))
+        visible = visibility[1].lower() not in ("hidden", "collapse") if visibility else top.visible
+        if shown and visible and tag == "br":
+            top.flow.end_line(True, self.inside["pre"] > 0)
         elif shown and tag in BLOCKS and tag not in ("td", "th", "li"):
             self.block(top.flow, tag)
         if tag in VOID:
@@ -112,7 +117,7 @@ class Page:
         own = shown and tag in ("li", "td", "th", "blockquote", "table")
         if own:
             top.flow.end_line()
-        element = Element(tag, Flow() if own else top.flow, shown)
+        element = Element(tag, Flow() if own else top.flow, shown, visible)
         if given.get("colspan", "").isdigit():
             element.span = min(1000, max(1, int(given["colspan"])))
         if tag == "ol" and re.fullmatch(r"-?\d{1,9}", given.get("start", "")):
