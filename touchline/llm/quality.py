@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 PASSAGE_CHARS = 1000
 BINS = 256
 TRAIN_PER_CLASS = 2000
-TRAIN_CHARS = 200_000
+TRAIN_CHARS = 30_000
 UPPER, DIGIT, BLANK = np.zeros(256, bool), np.zeros(256, bool), np.zeros(256, bool)
 UPPER[65:91] = DIGIT[48:58] = BLANK[[9, 10, 13, 32]] = True
 SIGN = np.array([b < 128 and not chr(b).isalnum() and not chr(b).isspace() for b in range(256)])
@@ -103,12 +103,15 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = TRAIN_PER_CLASS,
     """Learn from `labels` (`doc_id`, `quality` 0 or 1; other values are ignored).
 
     Of each class, the `per_class` documents with the lowest hash of their doc_id are used, without
-    texts of over `longest` characters; together these bound what the driver holds. Without both
+    texts of over `longest` characters, and one row for each doc_id. So the driver holds at most twice `per_class`
+    documents and `longest` / `PASSAGE_CHARS` passages of each. Without both
     classes the model scores everything 0.5 or on the side of the only class."""
     chosen = [labels.where(F.col("quality") == q).select("doc_id", F.col("quality").alias("label")).distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for q in (0, 1)]
     texts = docs.select("doc_id", "text").where(F.coalesce(F.char_length("text"), F.lit(0)) <= longest)
-    found = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("label", "text").mapInArrow(
+    labelled = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    one = F.min_by("text", F.xxhash64("text")).alias("text")
+    found = labelled.groupBy("doc_id", "label").agg(one).select("label", "text").mapInArrow(
         _feature_batches, "label int, rows binary").collect()
     inputs = passage_features("").shape[1]
     model = AttentionModel(inputs)
@@ -147,7 +150,8 @@ def score(docs: DataFrame, model: AttentionModel) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, model: AttentionModel) -> DataFrame:
-    """The given rows, with all their columns, whose score is 0.5 or more."""
+    """The given rows, with all their columns, whose score is 0.5 or more. Null texts are scored as empty ones;
+    repeated rows and rows without doc_id are judged like others."""
     return docs.mapInArrow(partial(_good_batches, model=model, text=docs.columns.index("text")), docs.schema)
 
 
