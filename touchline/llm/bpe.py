@@ -31,7 +31,7 @@ from touchline.session import new_run_dir
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split, but not to the pattern above
 ROWS_AT_ONCE = 512
-PIECES_KEPT = 1 << 18
+PIECES_KEPT, PIECE_LETTERS = 1 << 18, 64  # together they bound the memory of a worker
 SHORT_WORD = 24
 LEXICON_LETTERS = 64
 BYTES = [bytes((b,)) for b in range(256)]
@@ -190,7 +190,7 @@ def _encode_batches(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, l
 
         def __missing__(self, piece: str) -> bytes:
             ids = b"".join(lexicon.get(word) or np.array(vocabulary.merge(word), "<u4").tobytes() for word in WORD.findall(piece))
-            if len(self) < PIECES_KEPT:  # frequent pieces come early; clearing would only lose them
+            if len(self) < PIECES_KEPT and len(piece) <= PIECE_LETTERS:  # frequent pieces come early; clearing would only lose them
                 self[piece] = ids
             return ids
 
