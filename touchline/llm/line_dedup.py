@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from touchline.llm.staging import staged
 
 SKETCH_LOG2 = 12
+WHITE_SPACE = " \t\r\v\f\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 NEAR = 0.1  # six standard errors of a sketch with 2^12 registers
 
 
 def _line_hash(line: Column) -> Column:
-    """Hash of a line without regard to case and outer blanks; null for blank lines, which only set text apart."""
-    plain = F.lower(F.trim(line))
+    """Hash of a line without regard to case and outer white space; null for blank lines, which only set text apart."""
+    plain = F.lower(F.trim(line, F.lit(WHITE_SPACE)))
     return F.when(plain.rlike(r"(?U)\S"), F.xxhash64(plain))
 
 
@@ -40,7 +41,8 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     as they are; a null source is no site; rows without doc_id keep a line only if no row with a
     doc_id has it. Repeated rows are treated alike. `n_chars`, where present, is counted anew for
     changed texts."""
-    lines = docs.select("doc_id", F.col("source").alias("site"), F.explode(F.array_distinct(
+    # A site's name is never empty, as the sketches would leave out an empty text.
+    lines = docs.select("doc_id", F.concat(F.lit("="), "source").alias("site"), F.explode(F.array_distinct(
         F.transform(F.split("text", "\n"), _line_hash))).alias("line")).where("line is not null")
     occurrences = staged(lines)
     found = staged(widespread_lines(occurrences, min_sites))
