@@ -158,3 +158,9 @@ def test_a_group_larger_than_a_shard(spark):
     assert len({r["shard"] for r in got if r["text"] == "hot"}) == 1
     counts = Counter(r["shard"] for r in got)
     assert all(sorted(r["slot"] for r in got if r["shard"] == s) == list(range(n)) for s, n in counts.items())
+
+
+def test_an_empty_site_counts_and_outer_white_space_does_not(spark):
+    texts = [(1, "own 1\nsame line"), (2, "own 2\nsame line\r"), (3, "own 3\n\u00a0Same line\t")]
+    got = without_boilerplate(docs_of(spark, texts, {1: "", 2: "b", 3: None}), min_sites=2)
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == {1: texts[0][1], 2: "own 2", 3: "own 3"}

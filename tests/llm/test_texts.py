@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from ipaddress import IPv6Address
 import hashlib
 import os
 import random
@@ -18,6 +19,7 @@ from touchline.llm import bpe
 from touchline.llm.chat import conversation_digests, format_conversations
 from touchline.llm.decontaminate import contaminated
 from touchline.llm.html_text import visible_text
+from touchline.llm import pseudonyms
 from touchline.llm.pseudonyms import KINDS, exchange, pseudonym, pseudonymize, replace_private
 from touchline.llm.quality import good_documents, score, train
 
@@ -70,8 +72,41 @@ def test_common_formats_of_dates_and_phone_numbers(kind, value):
     for key in (KEY, b"other"):
         text, counts = replace_private(f"On {value}, or so.", key)
         assert value not in text and sum(counts) == counts[KINDS.index(kind)] == 1
-        assert [c.isdigit() for c in text] == [c.isdigit() for c in f"On {value}, or so."]
-        assert replace_private(text, key, inverse=True)[0] == f"On {value}, or so."
+        back = replace_private(text, key, inverse=True)[0]
+        if kind == "date":
+            assert day(back[3:].removesuffix(", or so.")) == day(value)
+        else:
+            assert [c.isdigit() for c in text] == [c.isdigit() for c in f"On {value}, or so."] and back == f"On {value}, or so."
+
+
+def day(text):
+    return pseudonyms._read_date(text)[0]
+
+
+def test_equal_dates_stay_equal_in_all_notations():
+    for notations in (["1990-01-05", "1/5/1990", "01/05/1990", "5.1.1990", "1990/1/5", "1/5/90", "January 5, 1990", "5 Jan 1990"],
+                      ["1931-12-25", "12/25/1931", "25/12/1931", "25.12.1931", "December 25, 1931"]):  # made up
+        new = [replace_private(f"on {x}", KEY) for x in notations]
+        assert all(sum(counts) == 1 for _, counts in new)
+        assert len({day(text[3:]) for text, _ in new}) == 1 and day(new[0][0][3:]) != day(notations[0])
+
+
+# Made-up secrets and addresses.
+@pytest.mark.parametrize("text", ["password=hunter2", "api_key: sk-abc123", "call 5551234567 now",
+                                  "from 2001:0db8:0000:0000:0000:8a2e:0370:7334 on"])
+def test_unquoted_secrets_and_long_addresses(text):
+    new, counts = replace_private(text, KEY)
+    assert new != text and sum(counts) == 1 and replace_private(new, KEY, inverse=True)[0] == text
+
+
+def test_short_addresses_may_come_back_in_full():
+    new = pseudonym("ip", "2001:db8::7334", KEY)
+    assert IPv6Address(pseudonym("ip", new, KEY, inverse=True)) == IPv6Address("2001:db8::7334") != IPv6Address(new)
+
+
+@pytest.mark.parametrize("text", ["the secret: stay calm", "at 12:30:45", "std::vector", "a::b", "password: see below"])
+def test_words_and_times_stay(text):
+    assert replace_private(text, KEY) == (text, [0] * 8)
 
 
 def test_date_before_a_time_and_values_within_values():
@@ -207,3 +242,16 @@ def test_corpus_holds_ids_and_digest_of_decoded_text(spark, library):
     ids = library.encode("It's a test, isn't it?", add_special_tokens=False).ids
     assert np.frombuffer(got[1]["ids"], "<u4").tolist() == ids and got[1]["n_tokens"] == len(ids) and got[2]["n_tokens"] == 0
     assert got[1]["decoded_sha256"] == hashlib.sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
+
+
+def test_blanks_before_line_breaks_and_visible_children():
+    assert visible_text("<table><tr><td>a\n b<br>c<td>d</table>") == "a b  d\nc"
+    assert visible_text("<pre>a  b <br>  c</pre>") == "a  b\n  c"
+    assert visible_text("<div style='visibility:hidden'>no <b style='visibility: visible'>yes</b> no</div><p style='display:none'><b style='visibility:visible'>no</b></p>") == "yes"
+
+
+def test_training_takes_one_row_for_each_document(spark):
+    docs = spark.createDataFrame([(1, "$$ 11 22")] * 50 + [(i, f"some good words {i}") for i in range(2, 9)] + [(9, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i > 1)) for i in range(1, 9)] + [(3, 1)], "doc_id long, quality int")
+    model = train(docs, labels)
+    assert score(docs, model).count() == 58 and good_documents(docs.limit(0), model).count() == 0

@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 from datetime import date
 from functools import lru_cache, partial
 from hashlib import blake2b
+from ipaddress import IPv6Address
 from math import prod
 
 import pyarrow as pa
@@ -21,6 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
+SHORT_YEARS = range(date(1950, 1, 1).toordinal(), date(2050, 1, 1).toordinal())  # the days that years of two digits stand for
+MONTHS = ["January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November", "December"]
+MONTH = "(?:" + "|".join(f"{m[:3]}(?:{m[3:]})?" for m in MONTHS) + ")"
 KINDS = ("email", "phone", "card", "iban", "ssn", "ip", "date", "secret")
 PHONE = r"""(?:
     (?<![\w+])\+?\d{1,2}[ -]?\(\d{3}\)[ -]?\d{3}[ -]\d{4}(?!\w) | (?<![\w+])\(\d{3}\)\ ?\d{3}-\d{4}(?!\w) | (?<![\w+])\+\d{1,3}(?:[ -]?\d{2,4}){3,4}(?!\w)
@@ -28,6 +32,7 @@ PHONE = r"""(?:
         (?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}                             # 555-123-4567
       | 0[1-9](?:\d{8}|(?:\ \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})         # 06 12 34 56 78
       | 0[1-9]\d{1,3}[ /-]\d{3,4}[ -]?\d{3,5}                            # 030 12345678
+      | [2-9]\d{9}                                                       # 5551234567
       | [6-9]\d\d(?:(?:\ \d\d){3}|(?:\ \d{3}){2}|(?:-\d{3}){2})          # 612 345 678
     )(?![\w/-]|\.\d))"""
 PHONE_PATTERN = re.compile(PHONE, re.VERBOSE | re.ASCII)
@@ -35,13 +40,17 @@ DIGIT_PATTERN = re.compile(rf"""
     (?P<phone>{PHONE})
   | (?P<ip>(?<![\w.])\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?!\w|\.\d))
   | (?P<date>(?<![\w/.-])(?:\d{{4}}-\d\d?-\d\d?(?=T\d\d)
-        | (?:\d{{4}}-\d\d?-\d\d?|\d{{4}}/\d\d?/\d\d?|\d\d?/\d\d?/\d{{4}}|\d\d?-\d\d?-\d{{4}}|\d\d?\.\d\d?\.\d{{4}})(?![\w/-])))
+        | (?:\d{{4}}-\d\d?-\d\d?|\d{{4}}/\d\d?/\d\d?|\d\d?/\d\d?/\d{{4}}|\d\d?-\d\d?-\d{{4}}|\d\d?\.\d\d?\.\d{{4}}|\d\d?/\d\d?/\d\d
+            |{MONTH}\ \d\d?,?\ \d{{4}}|\d\d?\ {MONTH}\ \d{{4}})(?![\w/-])))
   | (?P<ssn>(?<![\w-])\d{{3}}-\d\d-\d{{4}}(?![\w-]))
   | (?P<card>(?<![\w-])\d(?:[ -]?\d){{12,18}}(?![\w-]))
 """, re.VERBOSE | re.ASCII)
 IBAN_PATTERN = re.compile(r"(?P<iban>(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w))", re.ASCII)
+IPV6_PATTERN = re.compile(r"(?P<ip>(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:.]))", re.ASCII)
 EMAIL_PATTERN = re.compile(r"(?<![\w.%+-])(?P<email>[\w.%+-]+)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-SECRET_PATTERN = re.compile(r"""(?i)(?<![a-z])(?:token|secret|password|passwd|api_?key|access_?key)["']?\s*[=:]\s*["'](?P<secret>[^"'\s]+)(?=["'])""")
+SECRET_PATTERN = re.compile(r"""(?i)(?<![a-z])(?:token|secret|password|passwd|api_?key|access_?key)["']?\s*[=:]\s*(?:
+      ["'](?P<secret>[^"'\s]+)(?=["'])
+    | (?P<bare>(?=[^\s"',;]*\d)(?=[^\s"',;]*[a-z])[^\s"',;]{6,}))""", re.VERBOSE)  # without quotes, only what has letters and digits
 # Cards as they are usually written; found first, so that a number beside one is not read together with it.
 CARD_PATTERN = re.compile(r"(?P<card>(?<![\w-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?![\w-]))", re.ASCII)
 FIRST_PART = re.compile(r"\W*\w*")
@@ -132,24 +141,56 @@ def _iban_check(country: str, account: str) -> str:
     return f"{98 - int(''.join(str(int(c, 36)) for c in f'{account}{country}00')) % 97:02d}"
 
 
-def _read_date(value: str) -> tuple[tuple[str, list[int], list[bool]], int] | None:
-    """How a date is written (order of its parts, their digits, and zeros in front where parts differ in
-    digits), and its day from `FIRST_DAY` on. Where the year is last, the month comes first if that gives a
-    date, else the day; between dots the day is always first."""
-    parts = re.split(r"\D", value)
-    widths = [len(x) for x in parts]
-    zeros = [x[0] == "0" for x in parts] if 1 in widths else []
-    for order in ("ymd",) if widths[0] == 4 else ("dmy",) if "." in value else ("mdy", "dmy"):
-        year, month, day = (int(parts[order.index(x)]) for x in "ymd")
+def _date_parts(value: str) -> list[str]:
+    return re.findall(r"\d+|[A-Za-z]+", value)
+
+
+def _read_date(value: str) -> tuple[int, str] | None:
+    """The day that a date stands for, and the order of its parts. Where the year is last, the month comes first if
+    that gives a date, else the day; between dots the day is always first."""
+    parts = _date_parts(value)
+    named = [p.isalpha() for p in parts]
+    orders = ("dmy" if named[1] else "mdy",) if any(named) else ("ymd",) if len(parts[0]) == 4 else ("dmy",) if "." in value else ("mdy", "dmy")
+    for order in orders:
+        year, month, day = (parts[order.index(x)] for x in "ymd")
+        number = [m[:3] for m in MONTHS].index(month[:3]) + 1 if month.isalpha() else int(month)
         try:
-            at = date(year, month, day).toordinal()
+            at = date(int(year) if len(year) == 4 else 1950 + (int(year) - 50) % 100, number, int(day)).toordinal()
         except ValueError:
             continue
         if FIRST_DAY <= at <= LAST_DAY:
-            return (order, widths, zeros), at - FIRST_DAY
+            return at, order
     return None
 
 
+def _write_date(value: str, order: str, at: int) -> str:
+    """Another day in the notation of `value`. Days and months get a zero in front unless `value` has a short one.
+    Where the result would be read as yet another day, day and month change places."""
+    parts, new = _date_parts(value), date.fromordinal(at)
+    short = any(len(p) == 1 for p in parts)
+    for by in (order, order.translate(str.maketrans("dm", "md"))):
+        texts = {"y": f"{new.year}"[-len(parts[order.index("y")]):], "m": f"{new.month}" if short else f"{new.month:02d}",
+                 "d": f"{new.day}" if short else f"{new.day:02d}"}
+        name = parts[order.index("m")]
+        if name.isalpha():
+            texts["m"] = MONTHS[new.month - 1] if name in MONTHS else MONTHS[new.month - 1][:3]
+        left = iter([texts[x] for x in by])
+        text = re.sub(r"\d+|[A-Za-z]+", lambda _: next(left), value)
+        if _read_date(text) == (at, by):
+            break
+    return text
+
+
+def _exchange_day(at: int, swap: Callable[[int, int], int]) -> int:
+    """Another day from 1900 to 2099. Days that a year of two digits can name stay among themselves."""
+    if at in SHORT_YEARS:
+        return SHORT_YEARS[swap(at - SHORT_YEARS[0], len(SHORT_YEARS))]
+    before = SHORT_YEARS[0] - FIRST_DAY
+    place = at - FIRST_DAY if at < SHORT_YEARS[0] else at - FIRST_DAY - len(SHORT_YEARS)
+    new = swap(place, LAST_DAY - FIRST_DAY + 1 - len(SHORT_YEARS))
+    return FIRST_DAY + new + (len(SHORT_YEARS) if new >= before else 0)
+
+
 def pseudonym(kind: str, value: str, key: bytes, inverse: bool = False) -> str | None:
     """The pseudonym of one value, or None if it fails the checks of its kind or has nothing to exchange."""
     swap = partial(exchange, key=blake2b(kind.encode(), key=key, digest_size=32).digest(), inverse=inverse)
@@ -174,6 +215,15 @@ def pseudonym(kind: str, value: str, key: bytes, inverse: bool = False) -> str |
             digits = f"{swap(int(digits), 10 ** 9):09d}"
             if valid(digits):
                 return _refill(value, digits)
+    if kind == "ip" and ":" in value:
+        try:
+            address = IPv6Address(value)
+        except ValueError:
+            return None
+        if sum(map(bool, value.split(":"))) < 3:  # rather a piece of code or a time
+            return None
+        new = IPv6Address(swap(int(address), 1 << 128))
+        return new.exploded if len(value) == 39 else new.compressed
     if kind == "ip":
         parts = [int(x) for x in value.split(".")]
         if max(parts) > 255:
@@ -182,14 +232,7 @@ def pseudonym(kind: str, value: str, key: bytes, inverse: bool = False) -> str |
     if kind == "date":
         if (read := _read_date(value)) is None:
             return None
-        written, day = read
-        while True:
-            day = swap(day, LAST_DAY - FIRST_DAY + 1)
-            at = date.fromordinal(FIRST_DAY + day)
-            parts = iter([{"y": at.year, "m": at.month, "d": at.day}[x] for x in written[0]])
-            new = re.sub(r"\d+", lambda m: f"{next(parts):0{len(m[0])}d}", value)
-            if _read_date(new) == (written, day):
-                return new
+        return _write_date(value, read[1], _exchange_day(read[0], swap))
     if kind == "iban":
         plain = value.replace(" ", "")
         country, account = plain[:2], plain[4:]
@@ -225,13 +268,13 @@ def replace_private(text: str, key: bytes, inverse: bool = False) -> tuple[str,
     counts = dict.fromkeys(KINDS, 0)
     found: list[tuple[int, int, str]] = []
     left = text  # with blanks for what was replaced, so that no part of it is taken for another value
-    for pattern in (SECRET_PATTERN, EMAIL_PATTERN, IBAN_PATTERN, CARD_PATTERN, DIGIT_PATTERN):
-        if pattern is EMAIL_PATTERN and "@" not in left:
+    for pattern in (SECRET_PATTERN, EMAIL_PATTERN, IBAN_PATTERN, CARD_PATTERN, IPV6_PATTERN, DIGIT_PATTERN):
+        if pattern is EMAIL_PATTERN and "@" not in left or pattern is IPV6_PATTERN and left.count(":") < 2:
             continue
         new, at, tried = [], 0, 0
         while match := pattern.search(left, at):
-            kind = match.lastgroup
-            first, last = match.span(kind)
+            first, last = match.span(match.lastgroup)
+            kind = "secret" if match.lastgroup == "bare" else match.lastgroup
             for start, end in _runs(kind, text[first:last], first < tried):
                 value = pseudonym(kind, text[first + start:first + end], key, inverse)
                 if value is not None:
@@ -269,9 +312,10 @@ def _batches(batches: Iterator[pa.RecordBatch], key: bytes) -> Iterator[pa.Recor
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """One row per input row: `doc_id`, `text` with pseudonyms, and the number of values replaced by kind.
 
-    Kinds: card numbers (Luhn), IBANs (mod 97), social security numbers, IPv4 addresses, dates from
-    1900 to 2099 in figures, phone numbers in international and common national formats, the local part of e-mail addresses, and quoted secrets that follow a
-    word such as token or password. Numbers that fail their check are left alone. Null texts stay null;
+    Kinds: card numbers (Luhn), IBANs (mod 97), social security numbers, IP addresses, dates from 1900 to 2099 in
+    figures or with an English month, phone numbers in international and common national formats, the local part
+    of e-mail addresses, and secrets that follow a word such as token or password. Equal dates stay equal in all
+    notations; undoing restores the date, though not always its order or zeros in front. Numbers that fail their check are left alone. Null texts stay null;
     empty texts, null doc_ids and repeated rows pass through."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     columns = ", ".join(f"{k} int" for k in KINDS)
