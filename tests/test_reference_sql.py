@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.compare import assert_same, duck
-from touchline.plans import audit, core_loads, files, findings, games, loads, players, plays, published, teams
+from touchline.plans import audit, core_loads, files, findings, games, loads, players, plays, published, search, teams
 from touchline.plans.reference_sql import reference_sql_texts
 from touchline.streaming import feed
 
@@ -99,6 +99,8 @@ PLANS = {
     "injury_report_load": core_loads.load_injury_reports,
     "warehouse_lists": published.warehouse_lists,
     "plays_feed_upsert": feed.plays_feed_upsert,
+    "league_search": search.league_search,
+    "rescheduled_kickoff_weather": games.rescheduled_kickoff_weather,
     "live_scoreboard": feed.live_scoreboard,
 }
 

@@ -46,9 +46,15 @@ def enriched_games(t: RawTables) -> DataFrame:
     return enrich(current_games(t.schedule_snapshots), team_names(t.team_seasons))
 
 
+def game_search_text() -> Column:
+    """What a search of the game browser looks at: the id, season, week, codes, names, venue and (absent) status
+    of an enriched game, joined by spaces."""
+    return F.concat_ws(" ", *[text_or_empty(c) for c in (
+        "game_id", "season", "week", "home_team", "away_team", "home_team_name", "away_team_name", "venue")], F.lit(""))
+
+
 def filter_games(enriched: DataFrame, season=None, week=None, team=None, season_type=None, q=None) -> DataFrame:
-    """The browser's optional filters.  ``q`` is a literal, case-insensitive substring of
-    the space-joined id, season, week, codes, names, venue and (absent) status."""
+    """The browser's optional filters.  ``q`` is a literal, case-insensitive substring of the search text."""
     df = enriched
     if season is not None:
         df = df.filter(F.col("season") == int(season))
@@ -61,10 +67,7 @@ def filter_games(enriched: DataFrame, season=None, week=None, team=None, season_
         df = df.filter(F.col("season_type") == str(season_type).upper())
     if q is not None and str(q).strip() != "":
         needle = str(q).strip().lower()
-        haystack = F.lower(F.concat_ws(" ", *[text_or_empty(c) for c in (
-            "game_id", "season", "week", "home_team", "away_team", "home_team_name",
-            "away_team_name", "venue")], F.lit("")))
-        df = df.filter(F.instr(haystack, needle) > 0)
+        df = df.filter(F.instr(F.lower(game_search_text()), needle) > 0)
     return df
 
 
@@ -376,14 +379,22 @@ def kickoff_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     The range join is an equality join on team and hour: each kickoff is listed under the hours its
     reports can fall in, so a team with very many games is spread over its hours."""
     t = RawTables(spark, tables_dir)
-    clock = F.when(F.col("gametime").rlike("^([01][0-9]|2[0-3]):[0-5][0-9]$"), F.split("gametime", ":"))
-    kickoff = F.col("gameday").cast("timestamp_ntz") + F.make_dt_interval(
-        F.lit(0), clock[0].cast("int") + 5, clock[1].cast("int"))
-    games = current_games(t.schedule_snapshots).withColumn("kickoff_at", kickoff).select("game_id", "home_team", "kickoff_at")
+    games = current_games(t.schedule_snapshots).select("game_id", "home_team", kickoff_time("gameday", "gametime").alias("kickoff_at"))
+    return with_kickoff_weather(games, t.weather)
+
+
+def kickoff_time(day: str, clock: str) -> Column:
+    """A kickoff in UTC from its day and its 'HH:MM' time; NULL if there is no such time."""
+    parts = F.when(F.col(clock).rlike("^([01][0-9]|2[0-3]):[0-5][0-9]$"), F.split(clock, ":"))
+    return F.col(day).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), parts[0].cast("int") + 5, parts[1].cast("int"))
+
+
+def with_kickoff_weather(games: DataFrame, weather: DataFrame) -> DataFrame:
+    """The given rows, which have `home_team` and `kickoff_at`, with the weather around the kickoff."""
     first, last = (F.col("kickoff_at") + F.make_dt_interval(F.lit(0), F.lit(h)) for h in (-1, 3))
     kickoffs = (games.select("home_team", "kickoff_at").dropna().distinct()
                 .withColumn("hour", F.explode(F.sequence(_hour_number(first), _hour_number(last)))))
-    reports = t.weather.distinct().withColumn("hour", _hour_number(F.col("observed_at")))
+    reports = weather.distinct().withColumn("hour", _hour_number(F.col("observed_at")))
     distance = F.abs(F.timestamp_diff("MICROSECOND", F.col("kickoff_at"), F.col("observed_at")))
     nearest = F.min(F.when(F.col("temperature_c").isNotNull(), F.struct(distance, "observed_at", "temperature_c")))
     weather = (kickoffs.join(reports, ["home_team", "hour"]).filter(F.col("observed_at").between(first, last))
@@ -392,5 +403,22 @@ def kickoff_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.max("wind_kph").alias("max_wind_kph"),
                     round_half_away(exact_double_sum("precipitation_mm"), 1).alias("precipitation_mm")))
     return (games.join(weather, ["home_team", "kickoff_at"], "left")
-            .select("game_id", "home_team", "kickoff_at", F.coalesce("reports", F.lit(0)).cast("bigint").alias("reports"),
+            .select(*games.columns, F.coalesce("reports", F.lit(0)).cast("bigint").alias("reports"),
                     "temperature_c", "max_wind_kph", "precipitation_mm"))
+
+
+def rescheduled_kickoff_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The games whose kickoff moved between two captures of the games file, with the weather at the old and at the
+    new time.  Both kickoffs of a game go through one weather join."""
+    t = RawTables(spark, tables_dir)
+    moved = schedule_changes(spark, tables_dir).filter("kickoff_changed")
+    homes = t.schedule_snapshots.groupBy("game_id", F.col("captured_at").alias("captured_to")).agg(F.min("home_team").alias("home_team"))
+    ages = F.explode(F.array(*[F.struct(F.lit(age).alias("age"), kickoff_time(f"{age}_gameday", f"{age}_gametime").alias("kickoff_at"))
+                               for age in ("old", "new")])).alias("kickoff")
+    kickoffs = moved.join(homes, ["game_id", "captured_to"]).select("captured_from", "captured_to", "game_id", "home_team", ages).select(
+        "captured_from", "captured_to", "game_id", "home_team", "kickoff.*")
+    measured = ["kickoff_at", "reports", "temperature_c", "max_wind_kph", "precipitation_mm"]
+    key = ["captured_from", "captured_to", "game_id", "home_team"]
+    both = with_kickoff_weather(kickoffs, t.weather).groupBy(*key).agg(*[
+        F.max(F.when(F.col("age") == age, F.col(c))).alias(f"{age}_{c}") for c in measured for age in ("old", "new")])
+    return both.select(*key, *[f"{age}_{c}" for c in measured for age in ("old", "new")])

@@ -291,9 +291,10 @@ def load_plays_seasons_run(wh: Warehouse, plays: DataFrame, seasons: list[int],
                                                  for f in ("core.pbp", "core.scoring_event"))]
         if passing:
             batch_id = new_run_id()
-            p_path = wh.write_version("core.pbp", incoming.filter(F.col("season").isin(passing)), batch_id, True)
+            p_path = wh.write_version("core.pbp", incoming.filter(F.col("season").isin(passing)), batch_id, True,
+                                      order=PLAY_KEY)
             e_path = wh.write_version("core.scoring_event", inc_events.filter(F.col("season").isin(passing)),
-                                      batch_id, True)
+                                      batch_id, True, order=PLAY_KEY)
             wh.commit(batch_id, [entry for s in passing for entry in (
                 ("core.pbp", s, p_path, incoming.schema, True, runs[s]),
                 ("core.scoring_event", s, e_path, inc_events.schema, True, runs[s]))])
@@ -553,8 +554,8 @@ def gated_publish_run(wh: Warehouse, season: int, incoming_plays: DataFrame) ->
     try:
         rows = incoming_plays.filter(F.col("season") == season)
         events = derive_scoring_events(rows)
-        p_path = wh.write_version("core.pbp", rows, run_id, by_season=True)
-        e_path = wh.write_version("core.scoring_event", events, run_id, by_season=True)
+        p_path = wh.write_version("core.pbp", rows, run_id, by_season=True, order=PLAY_KEY)
+        e_path = wh.write_version("core.scoring_event", events, run_id, by_season=True, order=PLAY_KEY)
         written_plays = wh.read_version(p_path, rows.schema, True)
         written_events = wh.read_version(e_path, events.schema, True)
         checks = (duplicate_key_stats(written_plays, list(PLAY_KEY)).withColumn("t", F.lit("p"))

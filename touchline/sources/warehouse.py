@@ -22,14 +22,16 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PART_COL = "_part"
+ROW_GROUP_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,14 @@ class CommitEntry:
     committed_at: str
 
 
+@dataclass(frozen=True)
+class TableVersion:
+    """A committed version with the time it was published and, if another took its place, the time of that."""
+    entry: CommitEntry
+    published_at: datetime
+    replaced_at: datetime | None = None
+
+
 def visible_entries(entries: Iterable[CommitEntry]) -> list[CommitEntry]:
     """The entries that no later one replaces: a season replaces that season, a whole table all of it."""
     tables: dict[str, dict[int | None, CommitEntry]] = {}
@@ -62,6 +72,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._commit_cache: list | None = None
+        self.written: set[str] = set()  # version folders of this handle, the only ones it may remove
         self.file_digests: dict[str, tuple[list[str], DataFrame]] = {}  # by dataset: input files and their digests
 
     # ------------------------------------------------------------------ paths
@@ -115,20 +126,46 @@ class Warehouse:
         return self.spark.read.parquet(self.path("stg", name, versions[-1])) if versions else None
 
     # ------------------------------------------------------------------ versions and commits
+    def version_path(self, table_fqn: str, run_id: str) -> str:
+        return self.path("core", table_fqn, f"run={run_id}")
+
     def write_version(self, table_fqn: str, df: DataFrame, run_id: str, by_season: bool,
-                      part_col: str = "season") -> str:
+                      part_col: str = "season", order: Sequence[str] = ()) -> str:
         """Write one run's version of a core table (not yet visible).  A partitioned
         version is laid out by ``part_col`` (the season for league tables), so that later
-        commits can replace single partitions of it."""
-        target = self.path("core", table_fqn, f"run={run_id}")
-        # rebalancing gathers a partition's rows into few files, and splits a large one over several tasks
-        w = df.withColumn(PART_COL, F.col(part_col).cast("int")).hint("rebalance", PART_COL) if by_season else df
+        commits can replace single partitions of it.
+
+        With ``order`` the rows of a partition are sorted by these columns, over its files as well as in them,
+        in row groups of `ROW_GROUP_BYTES` with a bloom filter on the first column: a reader that asks for one
+        value of it opens few row groups."""
+        target = self.version_path(table_fqn, run_id)
+        self.written.add(target)
+        w = df.withColumn(PART_COL, F.col(part_col).cast("int")) if by_season else df
+        if order:
+            layout = [PART_COL, *order] if by_season else list(order)
+            w = w.repartitionByRange(*layout).sortWithinPartitions(*layout)
+        elif by_season:
+            # rebalancing gathers a partition's rows into few files, and splits a large one over several tasks
+            w = w.hint("rebalance", PART_COL)
         writer = w.write
+        if order:
+            writer = writer.option("parquet.block.size", ROW_GROUP_BYTES).option(f"parquet.bloom.filter.enabled#{order[0]}", "true")
         if by_season:
             writer = writer.partitionBy(PART_COL)
         writer.parquet(target)
         return target
 
+    def write_versions(self, table_fqn: str, df: DataFrame, run_id: str, version_col: str) -> dict[str, str]:
+        """Write several season-partitioned versions in one job, told apart by the text in ``version_col``.  Returns their paths."""
+        target = self.version_path(table_fqn, run_id)
+        df.withColumn(PART_COL, F.col("season").cast("int")).hint("rebalance", version_col, PART_COL).write.partitionBy(
+            version_col, PART_COL).parquet(target)
+        fs, jvm = self._fs()
+        folders = [st.getPath() for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(target)) if st.isDirectory()]
+        paths = {f.getName().split("=", 1)[1]: f"{target}/{f.getName()}" for f in folders}
+        self.written.update(paths.values())
+        return paths
+
     def read_version(self, path: str, schema: T.StructType, by_season: bool) -> DataFrame:
         """One written (not necessarily committed) version, read with its declared schema so
         that an empty version reads as an empty table."""
@@ -138,10 +175,11 @@ class Warehouse:
         df = self.spark.read.schema(full).parquet(path)
         return df.drop(PART_COL) if by_season else df
 
-    def commit(self, run_id: str, entries: Iterable[tuple]) -> None:
-        self._commit_entries(run_id, list(entries))
+    def commit(self, run_id: str, entries: Iterable[tuple], at: datetime | None = None) -> None:
+        """``at`` is the time of publication in UTC, by default now."""
+        self._commit_entries(run_id, list(entries), at)
 
-    def _commit_entries(self, run_id: str, entries: list[tuple]) -> None:
+    def _commit_entries(self, run_id: str, entries: list[tuple], at: datetime | None = None) -> None:
         """Make versions visible together: one commit file for all (table, season) entries.
 
         An entry is (table_fqn, season or None for the whole table, version path, schema,
@@ -149,7 +187,7 @@ class Warehouse:
         that season.  The commit file is a few lines of JSON written under a temporary
         name and renamed into the log, so it appears whole or not at all."""
         seq = time.time_ns()
-        now = time.strftime("%Y-%m-%d %H:%M:%S", time.gmtime())
+        now = f"{at:%Y-%m-%d %H:%M:%S}" if at else time.strftime("%Y-%m-%d %H:%M:%S", time.gmtime())
         added = []
         for entry in entries:
             table_fqn, season, path, schema, by_season = entry[:5]
@@ -190,6 +228,43 @@ class Warehouse:
             self._commit_cache = entries
         return self._commit_cache
 
+    def versions(self, table_fqn: str) -> list[TableVersion]:
+        """Every version of a table that was ever committed, season by season in the order of publication.  The log has one
+        entry for each, so it is small beside the tables."""
+        log = self.spark.read.schema("seq bigint, run_id string, table_fqn string, season int, whole_table boolean, path string, "
+                                     "schema_json string, committed_at string").json(self.path("_commits"))
+        entries = sorted((CommitEntry(**row.asDict()) for row in log.filter(F.col("table_fqn") == table_fqn).distinct().collect()),
+                         key=lambda e: (e.season is not None, e.season or 0, e.seq))
+        whole = sorted((e for e in entries if e.whole_table), key=lambda e: e.seq)
+        out = []
+        for entry, following in zip(entries, [*entries[1:], None]):
+            later = [e for e in whole if e.seq > entry.seq][:1]
+            if following is not None and following.season == entry.season and not entry.whole_table:
+                later.append(following)
+            replaced = min(later, key=lambda e: e.seq, default=None)
+            out.append(TableVersion(entry, datetime.fromisoformat(entry.committed_at),
+                                    replaced and datetime.fromisoformat(replaced.committed_at)))
+        return out
+
+    def version_folder(self, entry: CommitEntry) -> str:
+        """Where the data files of a committed version lie."""
+        return entry.path if entry.season is None else f"{entry.path}/{PART_COL}={entry.season}"
+
+    def remove_version(self, entry: CommitEntry) -> bool:
+        """Remove the data files of a replaced version.  Visible versions stay, and so do those that other runs wrote."""
+        folder = self.version_folder(entry)
+        visible = {self.version_folder(e) for e in self.commits(refresh=True)}
+        if entry.path not in self.written or any(v == folder or v.startswith(f"{folder}/") for v in visible):
+            return False
+        fs, jvm = self._fs()
+        fs.delete(jvm.org.apache.hadoop.fs.Path(folder), True)
+        return True
+
+    def read_entry(self, entry: CommitEntry) -> DataFrame:
+        """The rows of one committed version, visible or not."""
+        schema = T.StructType.fromJson(json.loads(json.loads(entry.schema_json)["schema"]))
+        return self.spark.read.schema(schema).parquet(self.version_folder(entry))
+
     def read(self, table_fqn: str, only_seasons: list[int] | None = None) -> DataFrame | None:
         """The visible rows of a core table: its newest whole-table version with every
         season overridden by a newer season commit swapped for that commit's rows.
