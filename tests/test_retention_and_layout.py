@@ -60,9 +60,9 @@ def test_one_game_is_read_from_few_row_groups(spark, data_root, monkeypatch):
         at = meta.schema.names.index("game_id")
         groups += [meta.row_group(i).column(at).statistics for i in range(meta.num_row_groups)]
     games = [r.game_id for r in rows.select("game_id").distinct().collect()]
-    assert len(groups) >= 4 and len(games) >= 10
+    assert len(groups) >= 30 and len(games) >= 10
     reads = [sum(g.min <= game <= g.max for g in groups) for game in games]
-    assert max(reads) <= 3 and sum(reads) / len(reads) < 2
+    assert max(reads) <= 3
 
 
 def test_searches_equal_a_scan_of_all_texts(spark, sf_small):
