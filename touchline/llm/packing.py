@@ -217,12 +217,27 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY, block_pieces: int = BLOC
     return reduce(DataFrame.union, done)
 
 
+class _Parts(dict):
+    """Token ids of the parts of words met so far; `word.` and `Word` share one."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.merged = tokenizer.model.tokenize
+
+    def __missing__(self, part: str) -> bytes:
+        letters = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_LETTERS)
+        ids = array("I", [t.id for t in self.merged(letters)]).tobytes()
+        if len(self) < WORDS_KEPT and len(part) <= LONGEST_KEPT:
+            self[part] = ids
+        return ids
+
+
 class _Words(dict):
     """Token ids of the words met so far, as bytes of 32-bit numbers."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer, self.merged = tokenizer, tokenizer.model.tokenize
+        self.tokenizer, self.parts = tokenizer, _Parts(tokenizer)
 
     def encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -232,10 +247,7 @@ class _Words(dict):
             return b""
         if word.isprintable() and max(word) < UNCOMPOSED:  # all that the library would do with such a word
             small = word.lower()
-            parts = (small,) if small.isalpha() else WORD.findall(small)
-            if not small.isascii():
-                parts = [p.encode().decode("latin-1").translate(BYTE_LETTERS) for p in parts]
-            ids = array("I", [t.id for part in parts for t in self.merged(part)]).tobytes()
+            ids = self.parts[small] if small.isalpha() else b"".join(map(self.parts.__getitem__, WORD.findall(small)))
         else:
             ids = self.encode(word)
         if len(self) < WORDS_KEPT and len(word) <= LONGEST_KEPT:
