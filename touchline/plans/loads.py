@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.changes import change_counts
 from touchline.operators.contracts import check_required, infer_player_key, season_slice
+from touchline.operators.key_ranges import change_counts_by_range, range_digests
 from touchline.operators.latest import latest_versions, nth_newest_capture
 from touchline.operators.lineage import FINISH_EVENT_SCHEMA, START_EVENT_SCHEMA, UnknownRunError, fold_run_events
 from touchline.operators.quality import duplicate_key_stats
@@ -35,6 +36,9 @@ RESULT_SCHEMA = ("table_fqn string, incoming_rows bigint, existing_rows bigint,
 TABLE_STAT_SCHEMA = ("stat_id string, run_id string, table_fqn string, captured_at timestamp_ntz, row_count bigint, "
                      "previous_row_count bigint, delta_row_count bigint, note string")
 SCORING_KEY = ("game_id", "play_id", "scoring_type")
+# Summaries published with each season of core.pbp: a digest per game, and a sketch of the games of each week.
+PLAY_DIGESTS = "digest.pbp"
+WEEK_SKETCHES = "sketch.pbp_week"
 
 
 def _now() -> str:
@@ -280,24 +284,28 @@ def load_plays_seasons_run(wh: Warehouse, plays: DataFrame, seasons: list[int],
         wanted = staged.filter(F.col("season").isin(seasons))
         incoming = wh.stage("pbp_current", latest_versions(wanted, PLAY_KEY, "received_at"))
         inc_events = derive_scoring_events(incoming)
-        existing = wh.read("core.pbp", only_seasons=seasons)
         ex_events = wh.read("core.scoring_event", only_seasons=seasons)
-        cmp_plays = [c for c in incoming.columns if c != "received_at"]
-        metrics = season_metrics(seasons, [
-            ("core.pbp", incoming, existing, PLAY_KEY, cmp_plays),
-            ("core.scoring_event", inc_events, ex_events, SCORING_KEY, list(inc_events.columns))])
+        batch_id = new_run_id()
+        digests = range_digests(incoming, PLAY_KEY, [c for c in incoming.columns if c != "received_at"], ["season"])
+        d_path = wh.write_version(PLAY_DIGESTS, digests, batch_id, True)
+        metrics = season_metrics(seasons, {
+            "core.pbp": play_changes(wh, incoming, wh.read_version(d_path, digests.schema, True), seasons),
+            "core.scoring_event": change_counts(inc_events, ex_events, SCORING_KEY, by=["season"])})
         passing = [s for s in seasons
                    if n_feed >= min_rows and all(metrics[(s, f)].duplicate_keys == 0
                                                  for f in ("core.pbp", "core.scoring_event"))]
         if passing:
-            batch_id = new_run_id()
+            sketches = week_sketches(incoming)
+            s_path = wh.write_version(WEEK_SKETCHES, sketches, batch_id, True)
             p_path = wh.write_version("core.pbp", incoming.filter(F.col("season").isin(passing)), batch_id, True,
                                       order=PLAY_KEY)
             e_path = wh.write_version("core.scoring_event", inc_events.filter(F.col("season").isin(passing)),
                                       batch_id, True, order=PLAY_KEY)
             wh.commit(batch_id, [entry for s in passing for entry in (
                 ("core.pbp", s, p_path, incoming.schema, True, runs[s]),
-                ("core.scoring_event", s, e_path, inc_events.schema, True, runs[s]))])
+                ("core.scoring_event", s, e_path, inc_events.schema, True, runs[s]),
+                (PLAY_DIGESTS, s, d_path, digests.schema, True, runs[s]),
+                (WEEK_SKETCHES, s, s_path, sketches.schema, True, runs[s]))])
             record_season_stats(wh, runs, passing, metrics)
         finishes = []
         for s in seasons:
@@ -314,20 +322,34 @@ def load_plays_seasons_run(wh: Warehouse, plays: DataFrame, seasons: list[int],
         raise
 
 
-def season_metrics(seasons: list[int], targets: list[tuple]) -> dict:
-    """Change counts and duplicate keys per (season, table) for every target, computed as
-    one union of grouped aggregates and collected once (one small row per season and
-    table)."""
-    parts = []
-    for fqn, inc, ex, key, cmp in targets:
-        parts.append(change_counts(inc, ex, list(key), cmp, by=["season"]).withColumn("table_fqn", F.lit(fqn)))
+def play_changes(wh: Warehouse, incoming: DataFrame, digests: DataFrame, seasons: list[int]) -> DataFrame:
+    """Change counts per season between incoming plays and core.pbp.  Where core has digests of all these seasons, only
+    games whose digests differ are read."""
+    existing = wh.read("core.pbp", only_seasons=seasons)
+    compared = [c for c in incoming.columns if c != "received_at"]
+    held = {c.season for c in wh.commits() if c.table_fqn == "core.pbp" and c.season in (None, *seasons)}
+    if not held or held - wh.seasons_with("core.pbp", PLAY_DIGESTS):
+        return change_counts(incoming, existing, PLAY_KEY, compared, by=["season"])
+    stored = wh.read(PLAY_DIGESTS, only_seasons=seasons)
+    return change_counts_by_range(incoming, existing, PLAY_KEY, compared, digests, stored, by=["season"])
+
+
+def week_sketches(plays: DataFrame) -> DataFrame:
+    """Per week a HyperLogLog sketch of its games, about 10 KB each."""
+    return plays.groupBy("season", "season_type", "week").agg(F.hll_sketch_agg("game_id", 14).alias("games"))
+
+
+def season_metrics(seasons: list[int], changes: dict[str, DataFrame]) -> dict:
+    """Change counts and duplicate keys per (season, table) from each table's counts by season, collected once (one
+    small row per season and table)."""
+    parts = [counts.withColumn("table_fqn", F.lit(fqn)) for fqn, counts in changes.items()]
     allm = parts[0]
     for p in parts[1:]:
         allm = allm.unionByName(p)
     got = {(r.season, r.table_fqn): r for r in allm.collect()}
     out = {}
     for s in seasons:
-        for fqn, *_ in targets:
+        for fqn in changes:
             r = got.get((s, fqn))
             val = (lambda name: (getattr(r, name) or 0) if r is not None else 0)
             out[(s, fqn)] = TableLoad(fqn, val("incoming_rows"), val("existing_rows"), val("inserted"),

@@ -6,12 +6,15 @@ the games come from its plays, and without weekly statistics the players come fr
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.latest import newest_capture
 from touchline.plans.audit import CORE_TABLES
-from touchline.plans.loads import TABLE_STAT_SCHEMA, RunLedger, publish_snapshot_run, record_table_stats, warehouse_for
+from touchline.plans.loads import (TABLE_STAT_SCHEMA, WEEK_SKETCHES, RunLedger, publish_snapshot_run, record_table_stats,
+                                  warehouse_for, week_sketches)
 from touchline.sources.tables import RawTables
 from touchline.sources.warehouse import Warehouse
 
@@ -70,6 +73,19 @@ def list_entries(wh: Warehouse) -> DataFrame:
     return games.union(players)
 
 
+def estimated_games(wh: Warehouse, by: Sequence[str] = ("season", "season_type", "week")) -> DataFrame:
+    """Distinct games of the published plays per week, or per season with ``by=["season"]``, from the sketches that
+    were published with them.  The error stays below 5%.  Plays are read only for seasons without sketches."""
+    covered = sorted(wh.seasons_with("core.pbp", WEEK_SKETCHES))
+    sketches = wh.read(WEEK_SKETCHES, only_seasons=covered) if covered else None
+    held = [c for c in wh.commits() if c.table_fqn == "core.pbp"]
+    if len(held) > len(covered):
+        plays = wh.read("core.pbp")
+        others = week_sketches(plays.filter(F.col("season").isNull() | ~F.col("season").isin(covered)))
+        sketches = others if sketches is None else sketches.unionByName(others)
+    return sketches.groupBy(*by).agg(F.hll_sketch_estimate(F.hll_union_agg("games")).cast("double").alias("games"))
+
+
 def publish_tables(wh: Warehouse, tables: dict[str, DataFrame]) -> None:
     """Publish whole tables as they are, in one recorded run."""
     ledger = RunLedger(wh)

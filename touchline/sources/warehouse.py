@@ -228,6 +228,12 @@ class Warehouse:
             self._commit_cache = entries
         return self._commit_cache
 
+    def seasons_with(self, table_fqn: str, summary_fqn: str) -> set[int]:
+        """Seasons whose visible rows of a table were published in one commit with those of its summary table.  For
+        other seasons the summary is missing or describes older rows."""
+        seq = {fqn: {e.season: e.seq for e in self.commits() if e.table_fqn == fqn} for fqn in (table_fqn, summary_fqn)}
+        return {season for season, at in seq[table_fqn].items() if season is not None and seq[summary_fqn].get(season) == at}
+
     def versions(self, table_fqn: str) -> list[TableVersion]:
         """Every version of a table that was ever committed, season by season in the order of publication.  The log has one
         entry for each, so it is small beside the tables."""
