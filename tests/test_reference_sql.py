@@ -7,7 +7,8 @@ import os
 import pytest
 
 from tests.compare import assert_same, duck
-from touchline.plans import audit, core_loads, files, findings, games, loads, players, plays, published, search, teams
+from touchline.plans import (audit, consolidation, core_loads, files, findings, games, loads, mentions, player_ids, players, plays, published,
+                             search, teams)
 from touchline.plans.reference_sql import reference_sql_texts
 from touchline.streaming import feed
 
@@ -102,6 +103,9 @@ PLANS = {
     "league_search": search.league_search,
     "rescheduled_kickoff_weather": games.rescheduled_kickoff_weather,
     "live_scoreboard": feed.live_scoreboard,
+    "load_player_ids": player_ids.load_player_ids,
+    "consolidate_player_stats": consolidation.consolidate_player_stats,
+    "play_mentions": mentions.play_mentions,
 }
 
 MAP_COLUMNS = {"season_summary": ("weeks_by_type",)}

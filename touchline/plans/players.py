@@ -43,15 +43,29 @@ def aggregate_players(rows: DataFrame) -> DataFrame:
     One object-hash aggregate with map-side combine and a single exchange: the latest row
     is a ``min`` over a struct key, distinct seasons a per-player set (at most one entry
     per season) instead of a distinct-rewrite that would add a second shuffle."""
-    sums = [F.sum(F.coalesce(F.col(m).cast("bigint"), F.lit(0))).alias(m) for m in METRICS[:3]]
-    ppr = F.sum(F.coalesce(F.col("fantasy_points_ppr").cast("decimal(28,10)"), F.lit(0)))
-    agg = rows.groupBy("player_id").agg(
+    return listed_players(rows.groupBy("player_id").agg(
         F.size(F.collect_set("season")).cast("bigint").alias("seasons"), F.min("season").alias("first_season"),
-        F.count(F.lit(1)).alias("rows"), *sums, ppr.alias("__ppr"),
-        F.min(F.struct(_latest_row_key().alias("k"), F.col("player_name").alias("player_name"),
-                       F.col("recent_team").alias("team"), F.col("position").alias("position"),
-                       F.col("season").alias("season"), F.col("week").alias("week"))).alias("__latest"),
-        F.min("player_name").alias("__min_name"))
+        F.count(F.lit(1)).alias("rows"), *yard_sums(), ppr_sum().alias("__ppr"), latest_row().alias("__latest"),
+        F.min("player_name").alias("__min_name")))
+
+
+def yard_sums() -> list[Column]:
+    return [F.sum(F.coalesce(F.col(m).cast("bigint"), F.lit(0))).alias(m) for m in METRICS[:3]]
+
+
+def ppr_sum() -> Column:
+    return F.sum(F.coalesce(F.col("fantasy_points_ppr").cast("decimal(28,10)"), F.lit(0)))
+
+
+def latest_row() -> Column:
+    """Aggregate: what the list shows of a player's latest weekly row."""
+    return F.min(F.struct(_latest_row_key().alias("k"), F.col("player_name").alias("player_name"),
+                          F.col("recent_team").alias("team"), F.col("position").alias("position"),
+                          F.col("season").alias("season"), F.col("week").alias("week")))
+
+
+def listed_players(agg: DataFrame) -> DataFrame:
+    """The columns of the player list from the aggregates of each player."""
     return agg.select(
         "player_id", F.coalesce(F.col("__latest.player_name"), F.col("__min_name")).alias("player_name"),
         F.col("__latest.team").alias("team"), F.col("__latest.position").alias("position"),
