@@ -57,6 +57,17 @@ def test_games_are_estimated_from_sketches(spark, loaded):
         assert found.keys() == exact.keys() and all(abs(found[k] - n) <= 0.05 * n for k, n in exact.items())
 
 
+def test_rows_per_season_are_counted_from_footers(spark, loaded):
+    wh, plays, newest = loaded
+    counts = loads.core_season_counts(wh)
+    exact = {(f, r.season): r["count"] for f in ("core.pbp", "core.scoring_event") for r in wh.read(f).groupBy("season").count().collect()}
+    assert {(r.table_fqn, r.season): r.row_count for r in counts.collect()} == exact
+    plan = io.StringIO()
+    with redirect_stdout(plan):
+        counts.explain("formatted")
+    assert {line.strip() for line in plan.getvalue().splitlines() if line.startswith("ReadSchema")} == {"ReadSchema: struct<>"}
+
+
 def test_summaries_of_replaced_rows_are_not_used(spark, loaded):
     wh, plays, newest = loaded
     one_game = current_plays(plays).filter(F.col("game_id") == plays.filter(F.col("season") == newest).agg(F.min("game_id")).first()[0])

@@ -430,10 +430,11 @@ BACKFILL_TABLES = ["core.game", "core.team_season", "core.pbp", "core.scoring_ev
 
 
 def core_season_counts(wh: Warehouse) -> DataFrame:
-    """Rows visible per published core table and season (one job over a union)."""
+    """Rows visible per published core table and season (one job over a union).  Of tables with folders by season only the
+    Parquet footers are read."""
     parts = []
     for fqn in BACKFILL_TABLES:
-        df = wh.read(fqn)
+        df = wh.read(fqn, season_of_folder=True)
         if df is not None:
             parts.append(df.groupBy("season").agg(F.count(F.lit(1)).alias("row_count"))
                          .select(F.lit(fqn).alias("table_fqn"), "season", "row_count"))

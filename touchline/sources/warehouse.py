@@ -271,12 +271,16 @@ class Warehouse:
         schema = T.StructType.fromJson(json.loads(json.loads(entry.schema_json)["schema"]))
         return self.spark.read.schema(schema).parquet(self.version_folder(entry))
 
-    def read(self, table_fqn: str, only_seasons: list[int] | None = None) -> DataFrame | None:
+    def read(self, table_fqn: str, only_seasons: list[int] | None = None,
+             season_of_folder: bool = False) -> DataFrame | None:
         """The visible rows of a core table: its newest whole-table version with every
         season overridden by a newer season commit swapped for that commit's rows.
 
         ``only_seasons`` restricts the read to those seasons through the season partition
-        folders (partition pruning), so a season load never lists or scans other seasons."""
+        folders (partition pruning), so a season load never lists or scans other seasons.
+
+        With ``season_of_folder`` the season is taken from the folder and not from the files, where a version has folders
+        by season: rows are then counted per season from Parquet footers, without reading a column."""
         entries = sorted((c for c in self.commits() if c.table_fqn == table_fqn), key=lambda c: c.seq)
         if not entries:
             return None
@@ -292,6 +296,9 @@ class Warehouse:
             seasons = {k: v for k, v in seasons.items() if k in wanted}
         parts = []
 
+        def without_part(df):
+            return (df.withColumn("season", F.col(PART_COL)) if season_of_folder else df).drop(PART_COL)
+
         def load(c):
             meta = json.loads(c.schema_json)
             schema = T.StructType.fromJson(json.loads(meta["schema"]))
@@ -305,7 +312,7 @@ class Warehouse:
                 df = df.filter(F.col(PART_COL).isNull() | ~F.col(PART_COL).isin(list(seasons)))
             if only_seasons is not None:
                 df = df.filter((F.col(PART_COL) if by_season else F.col("season")).isin(list(only_seasons)))
-            parts.append(df.drop(PART_COL) if by_season else df)
+            parts.append(without_part(df) if by_season else df)
         by_path: dict[str, list] = {}
         for season, c in seasons.items():
             by_path.setdefault(c.path, []).append((season, c))
@@ -314,7 +321,7 @@ class Warehouse:
             c = entries_of_version[0][1]
             df, by_season = load(c)
             wanted_parts = [season for season, _ in entries_of_version]
-            parts.append(df.filter(F.col(PART_COL).isin(wanted_parts)).drop(PART_COL) if by_season else df)
+            parts.append(without_part(df.filter(F.col(PART_COL).isin(wanted_parts))) if by_season else df)
         if not parts:
             return None
         out = parts[0]
