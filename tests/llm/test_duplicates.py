@@ -87,6 +87,11 @@ def test_near_links_connect_what_all_pairs_connect(spark):
         assert labels == expected
 
 
+def test_fingerprints_at_their_anchors_are_not_broadcast(spark):
+    links = near_links(spark.range(50).withColumnRenamed("id", "print"), 4)
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicates_of_odd_rows(spark):
     long = " ".join(f"w{i}" for i in range(3000))
     texts = [(9, long), (4, long.replace("w77 ", "other ")), (7, None), (5, " "), (6, "alone here"), (None, long), (6, "alone here")]

@@ -129,7 +129,8 @@ def near_links(prints: DataFrame, max_bits: int, block: int = 4096) -> DataFrame
     """Links `a`, `b` that connect all distinct values of `print` within `max_bits` of each other.
 
     An anchor with more than `block` fingerprints is divided into blocks, and each pair of blocks is
-    a cell of its own, so that no task holds more than two blocks of a cell at once."""
+    a cell of its own, so that no task holds more than two blocks of a cell at once. Every fingerprint has
+    dozens of anchors, which size estimates miss; the join on anchors therefore sorts and never broadcasts."""
     reach = COVERING_RADIUS + -(-(max_bits // 2) // 2)
     mask = (1 << CODE_BITS) - 1
     low = F.col("print").bitwiseAND(F.lit(mask))
@@ -139,7 +140,7 @@ def near_links(prints: DataFrame, max_bits: int, block: int = 4096) -> DataFrame
     shared = spread.groupBy("anchor").agg(F.count("*").alias("members")).where("members > 1")
     blocks = F.ceil(F.col("members") / block).cast("int")
     own = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")
-    cells = spread.join(shared, "anchor").withColumn("blocks", blocks).withColumn("own", own).select(
+    cells = spread.join(shared.hint("merge"), "anchor").withColumn("blocks", blocks).withColumn("own", own).select(
         "anchor", "print", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     cell = F.xxhash64("anchor", F.least("own", "other"), F.greatest("own", "other"))
     dealt = cells.select(cell.alias("cell"), "print").repartition("cell").sortWithinPartitions("cell")
