@@ -156,9 +156,12 @@ class Warehouse:
         return target
 
     def write_versions(self, table_fqn: str, df: DataFrame, run_id: str, version_col: str) -> dict[str, str]:
-        """Write several season-partitioned versions in one job, told apart by the text in ``version_col``.  Returns their paths."""
+        """Write several season-partitioned versions in one job, told apart by the text in ``version_col``.  Returns their paths.
+
+        Rows are written from where they lie, as versions repeat most of them: cluster them by season or by
+        something within it, or every task adds a file to every version."""
         target = self.version_path(table_fqn, run_id)
-        df.withColumn(PART_COL, F.col("season").cast("int")).hint("rebalance", version_col, PART_COL).write.partitionBy(
+        df.withColumn(PART_COL, F.col("season").cast("int")).write.partitionBy(
             version_col, PART_COL).parquet(target)
         fs, jvm = self._fs()
         folders = [st.getPath() for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(target)) if st.isDirectory()]
