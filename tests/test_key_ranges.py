@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchline.operators.changes import change_counts
-from touchline.operators.key_ranges import change_counts_by_range, range_digests
+from touchline.operators.key_ranges import change_counts_by_range, new_rows_by_range, range_digests
 
 SCHEMA = "season int, game string, play int, text string"
 KEY, COMPARED = ["game", "play"], ["text", "season"]
@@ -42,6 +42,14 @@ def test_empty_sides(spark):
         assert by_range(incoming, existing) == in_full(incoming, existing)
 
 
+def test_digests_tell_the_counts_where_nothing_exists(spark):
+    rows = [(2020, "a", 1, "x"), (2020, "a", 1, "y"), (2020, None, None, None), (2021, "a", 1, "x")]
+    incoming = spark.createDataFrame(rows, SCHEMA)
+    for by in ((), ("season",)):
+        got = new_rows_by_range(range_digests(incoming, KEY, COMPARED, by), by)
+        assert sorted(map(tuple, got.collect())) == in_full(incoming, None, by)
+
+
 def test_unchanged_ranges_are_not_compared(spark):
     rows = spark.range(2000).select(F.lit(2020).alias("season"), F.format_string("g%03d", F.expr("id div 10")).alias("game"),
                                     (F.col("id") % 10).cast("int").alias("play"), F.lit("x").alias("text"))

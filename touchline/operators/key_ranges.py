@@ -65,6 +65,13 @@ def changed_spans(compared: DataFrame, start_col: str, by: Sequence[str] = (), s
     return reduce(or_, map(within, found)) if found else None
 
 
+def new_rows_by_range(ranges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The result of `change_counts` where nothing exists yet, from the `range_digests` of the incoming rows alone."""
+    rows, repeated = (F.coalesce(F.sum(c), F.lit(0)).cast("bigint") for c in ("row_count", "repeated_keys"))
+    found = {"incoming_rows": rows, "inserted": rows, "duplicate_keys": repeated}
+    return ranges.groupBy(*by).agg(*[found.get(c, F.lit(0).cast("bigint")).alias(c) for c in COUNTS])
+
+
 def change_counts_by_range(incoming: DataFrame, existing: DataFrame, key_cols: Sequence[str], compare_cols: Sequence[str],
                            incoming_ranges: DataFrame, existing_ranges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The result of `change_counts`, with the rows of changed ranges alone read from both sides.

@@ -26,7 +26,8 @@ def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def latest_versions(df: DataFrame, keys: Sequence[str], version_col: str,
-                    cluster_by: Sequence[str] | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+                    cluster_by: Sequence[str] | None = None, columns: Sequence[str] | None = None,
+                    in_ranges: bool = False) -> DataFrame:
     """Per key, the distinct rows carrying the greatest ``version_col``.
 
     Exact repeats collapse to one row; distinct rows that tie at the greatest version are
@@ -40,6 +41,9 @@ def latest_versions(df: DataFrame, keys: Sequence[str], version_col: str,
     window is satisfied by that partitioning, and so is any later window or aggregate
     keyed by a superset of them (for plays, everything per game).
 
+    With ``in_ranges`` every partition holds a range of keys, so that the rows can be written in the order of
+    their keys without another shuffle.
+
     ``columns`` names what the caller needs besides the keys and the version; only that is
     shuffled and returned, and the same rows are kept as without it."""
     from pyspark.sql import Window
@@ -47,6 +51,8 @@ def latest_versions(df: DataFrame, keys: Sequence[str], version_col: str,
     unique = df.distinct() if columns is None else distinct_rows(df, [*keys, version_col, *columns])
     if cluster_by:
         unique = unique.repartition(*cluster_by)
+    elif in_ranges:
+        unique = unique.repartitionByRange(*keys)
     top = F.max(version_col).over(Window.partitionBy(*keys))
     return (unique.withColumn("__top_version", top)
             .filter(F.col(version_col) == F.col("__top_version"))

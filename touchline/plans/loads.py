@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.changes import change_counts
 from touchline.operators.contracts import check_required, infer_player_key, season_slice
-from touchline.operators.key_ranges import change_counts_by_range, range_digests
+from touchline.operators.key_ranges import change_counts_by_range, new_rows_by_range, range_digests
 from touchline.operators.latest import latest_versions, nth_newest_capture
 from touchline.operators.lineage import FINISH_EVENT_SCHEMA, START_EVENT_SCHEMA, UnknownRunError, fold_run_events
 from touchline.operators.quality import duplicate_key_stats
@@ -282,10 +282,12 @@ def load_plays_seasons_run(wh: Warehouse, plays: DataFrame, seasons: list[int],
         else:
             staged, n_feed = staged
         wanted = staged.filter(F.col("season").isin(seasons))
-        incoming = wh.stage("pbp_current", latest_versions(wanted, PLAY_KEY, "received_at"))
+        batch_id = new_run_id()
+        current = latest_versions(wanted, PLAY_KEY, "received_at", in_ranges=True)
+        p_path = wh.write_version("core.pbp", current, batch_id, True, order=PLAY_KEY, in_ranges=True)
+        incoming = wh.read_version(p_path, current.schema, True)  # readers see only the seasons committed below
         inc_events = derive_scoring_events(incoming)
         ex_events = wh.read("core.scoring_event", only_seasons=seasons)
-        batch_id = new_run_id()
         digests = range_digests(incoming, PLAY_KEY, [c for c in incoming.columns if c != "received_at"], ["season"])
         d_path = wh.write_version(PLAY_DIGESTS, digests, batch_id, True)
         metrics = season_metrics(seasons, {
@@ -297,8 +299,6 @@ def load_plays_seasons_run(wh: Warehouse, plays: DataFrame, seasons: list[int],
         if passing:
             sketches = week_sketches(incoming)
             s_path = wh.write_version(WEEK_SKETCHES, sketches, batch_id, True)
-            p_path = wh.write_version("core.pbp", incoming.filter(F.col("season").isin(passing)), batch_id, True,
-                                      order=PLAY_KEY)
             e_path = wh.write_version("core.scoring_event", inc_events.filter(F.col("season").isin(passing)),
                                       batch_id, True, order=PLAY_KEY)
             wh.commit(batch_id, [entry for s in passing for entry in (
@@ -324,8 +324,10 @@ def load_plays_seasons_run(wh: Warehouse, plays: DataFrame, seasons: list[int],
 
 def play_changes(wh: Warehouse, incoming: DataFrame, digests: DataFrame, seasons: list[int]) -> DataFrame:
     """Change counts per season between incoming plays and core.pbp.  Where core has digests of all these seasons, only
-    games whose digests differ are read."""
+    games whose digests differ are read; where it has none of their plays, the digests alone tell the counts."""
     existing = wh.read("core.pbp", only_seasons=seasons)
+    if existing is None:
+        return new_rows_by_range(digests, by=["season"])
     compared = [c for c in incoming.columns if c != "received_at"]
     held = {c.season for c in wh.commits() if c.table_fqn == "core.pbp" and c.season in (None, *seasons)}
     if not held or held - wh.seasons_with("core.pbp", PLAY_DIGESTS):

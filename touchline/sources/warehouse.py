@@ -130,20 +130,20 @@ class Warehouse:
         return self.path("core", table_fqn, f"run={run_id}")
 
     def write_version(self, table_fqn: str, df: DataFrame, run_id: str, by_season: bool,
-                      part_col: str = "season", order: Sequence[str] = ()) -> str:
+                      part_col: str = "season", order: Sequence[str] = (), in_ranges: bool = False) -> str:
         """Write one run's version of a core table (not yet visible).  A partitioned
         version is laid out by ``part_col`` (the season for league tables), so that later
         commits can replace single partitions of it.
 
         With ``order`` the rows of a partition are sorted by these columns, over its files as well as in them,
         in row groups of `ROW_GROUP_BYTES` with a bloom filter on the first column: a reader that asks for one
-        value of it opens few row groups."""
+        value of it opens few row groups.  ``in_ranges`` says that each partition of ``df`` already holds a range of them."""
         target = self.version_path(table_fqn, run_id)
         self.written.add(target)
         w = df.withColumn(PART_COL, F.col(part_col).cast("int")) if by_season else df
         if order:
             layout = [PART_COL, *order] if by_season else list(order)
-            w = w.repartitionByRange(*layout).sortWithinPartitions(*layout)
+            w = (w if in_ranges else w.repartitionByRange(*layout)).sortWithinPartitions(*layout)
         elif by_season:
             # rebalancing gathers a partition's rows into few files, and splits a large one over several tasks
             w = w.hint("rebalance", PART_COL)
