@@ -71,6 +71,8 @@ def test_searches_equal_a_scan_of_all_texts(spark, sf_small):
               "core.pbp": current_plays(t.plays, [*PLAY_KEY, "season", "desc"])}
     search.publish_with_index(wh, tables)
     assert len({c.seq for c in wh.commits()}) == 1  # the tables and their index became visible together
+    ids = wh.read("search.text").groupBy(F.input_file_name()).agg((F.max("text_id") - F.min("text_id") + 1 - F.count("*")).alias("gaps"))
+    assert {r.gaps for r in ids.collect()} == {0}  # numbered as they were written, without a shuffle by id
     searches = ["a", "é", "%", "_", "  Dome ", "o'", "pass to", "s pa", "TOUCHDOWN", "2024_01", "zzzz", "", " ", "jo jo jo", "aaaa", "."]
     texts = search.search_texts(tables["core.game"], team_names(t.team_seasons), t.players, tables["core.pbp"]).collect()
     expected = {(s, r.kind, r.entry_id, r.play_id) for s in searches if s.strip() for r in texts if s.strip().lower() in r.text}

@@ -44,13 +44,17 @@ def pieces(word: Column) -> Column:
     return F.array_distinct(F.concat(*[of_length(n) for n in range(1, PIECE_LETTERS + 1)]))
 
 
-def build_index(texts: DataFrame) -> dict[str, DataFrame]:
-    """The index tables by name, each ordered by what it is searched by, so that a search reads few row groups."""
-    numbered = texts.withColumn("text_id", F.xxhash64("kind", "entry_id", "play_id", "text"))
+def with_text_ids(texts: DataFrame) -> DataFrame:
+    """Texts numbered in the order in which they are written, so that the table is ordered by `text_id` without a
+    shuffle and neighbouring ids compress well.  The ids hold for the written table alone, not for another run."""
+    return texts.withColumn("text_id", F.monotonically_increasing_id())
+
+
+def build_index(numbered: DataFrame) -> dict[str, DataFrame]:
+    """The index tables over written texts by name, each ordered by what it is searched by, so that a search reads few row groups."""
     words = numbered.select("text_id", F.explode(F.array_distinct(F.split("text", " "))).alias("word")).filter("word != ''")
     in_words = words.select("word").distinct().select(F.explode(pieces(F.col("word"))).alias("piece"), "word")
-    return {"search.text": numbered.repartitionByRange("text_id").sortWithinPartitions("text_id"),
-            "search.word": words.repartitionByRange("word", "text_id").sortWithinPartitions("word"),
+    return {"search.word": words.repartitionByRange("word", "text_id").sortWithinPartitions("word", "text_id"),
             "search.piece": in_words.repartitionByRange("piece", "word").sortWithinPartitions("piece")}
 
 
@@ -61,12 +65,15 @@ def publish_with_index(wh: Warehouse, tables: dict[str, DataFrame]) -> None:
     run_id = ledger.start("publish_with_index", ",".join(tables), {})
     try:
         written = {}
-        for fqn, rows in tables.items():
-            written[fqn] = wh.read_version(wh.write_version(fqn, rows, run_id, by_season=False), rows.schema, by_season=False)
-        texts = wh.stage("search_texts", search_texts(
-            written["core.game"], team_names(written["core.team_season"]), written["core.player"], written["core.pbp"]))
-        for fqn, rows in build_index(texts).items():
-            written[fqn] = wh.read_version(wh.write_version(fqn, rows, run_id, by_season=False), rows.schema, by_season=False)
+
+        def write(new: dict[str, DataFrame]) -> None:
+            for fqn, rows in new.items():
+                written[fqn] = wh.read_version(wh.write_version(fqn, rows, run_id, by_season=False), rows.schema, by_season=False)
+
+        write(tables)
+        write({"search.text": with_text_ids(search_texts(
+            written["core.game"], team_names(written["core.team_season"]), written["core.player"], written["core.pbp"]))})
+        write(build_index(written["search.text"]))
         wh.commit(run_id, [(fqn, None, wh.version_path(fqn, run_id), rows.schema, False) for fqn, rows in written.items()])
         record_table_stats(wh, run_id, [(fqn, rows, "whole table") for fqn, rows in written.items()])
     except Exception as error:
@@ -76,7 +83,10 @@ def publish_with_index(wh: Warehouse, tables: dict[str, DataFrame]) -> None:
 
 
 def search(wh: Warehouse, searches: Sequence[str]) -> DataFrame:
-    """Every entry that contains a search: `search`, `kind`, `entry_id`, `play_id`.  Blank searches find nothing."""
+    """Every entry that contains a search: `search`, `kind`, `entry_id`, `play_id`.  Blank searches find nothing.
+
+    The words and the texts found are staged before they are looked up.  Their size is then known, and
+    where it is small the index is read in place and not shuffled."""
     needle = F.lower(F.trim("search"))
     asked = wh.spark.createDataFrame([(s,) for s in dict.fromkeys(searches)], "search string").withColumn("needle", needle)
     longest = F.element_at(F.array_sort(F.transform(F.split("needle", " "), lambda w: F.struct(F.char_length(w).alias("n"), w.alias("word")))), -1)
@@ -86,7 +96,8 @@ def search(wh: Warehouse, searches: Sequence[str]) -> DataFrame:
     wanted = asked.withColumn("needed", needed).select("search", "needle", "part", F.size("needed").alias("n"), F.explode("needed").alias("piece"))
     words = (wh.read("search.piece").join(F.broadcast(wanted), "piece").groupBy("search", "needle", "part", "n", "word")
              .agg(F.count(F.lit(1)).alias("there")).filter((F.col("there") == F.col("n")) & F.contains("word", "part")))
-    likely = words.select("search", "needle", "word").join(wh.read("search.word"), "word").select("search", "needle", "text_id").distinct()
+    words = wh.stage("found_words", words.select("search", "needle", "word"))
+    likely = wh.stage("found_texts", words.join(wh.read("search.word"), "word").select("search", "needle", "text_id").distinct())
     return (likely.join(wh.read("search.text"), "text_id").filter(F.contains("text", "needle"))
             .select("search", "kind", "entry_id", "play_id").distinct())
 
