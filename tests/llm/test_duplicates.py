@@ -92,6 +92,12 @@ def test_fingerprints_at_their_anchors_are_not_broadcast(spark):
     assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
 
 
+def test_documents_get_their_groups_by_sorting(spark):
+    found = near_duplicates(docs_of(spark, [(1, "one text"), (2, "one text"), (3, "another")]))
+    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+    assert "SortMergeJoin" in joins[0]
+
+
 def test_near_duplicates_of_odd_rows(spark):
     long = " ".join(f"w{i}" for i in range(3000))
     texts = [(9, long), (4, long.replace("w77 ", "other ")), (7, None), (5, " "), (6, "alone here"), (None, long), (6, "alone here")]

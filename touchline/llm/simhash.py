@@ -163,6 +163,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
         "print", "first", F.coalesce("label", "print").alias("label"))
     smallest = labelled.groupBy("label").agg(F.min("first").alias("component_id"))
     named = labelled.join(smallest, "label").select("print", "component_id")
+    named = named.hint("merge")  # both sides grow with the documents, whose ids may be wide, so neither is broadcast
     return prints.join(named, "print").select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
